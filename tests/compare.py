@@ -41,6 +41,8 @@ def _norm(v, digits: int):
         return round(float(v), digits)
     if isinstance(v, datetime.datetime):
         return v.replace(tzinfo=None).isoformat()
+    if isinstance(v, dict):
+        return tuple(_norm(x, digits) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
     if hasattr(v, "asDict"):
