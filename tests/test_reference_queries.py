@@ -3,7 +3,7 @@
 import pytest
 
 from compare import assert_same, data_root
-from revlens.plans import quality, ratings, reviewers, tables
+from revlens.plans import quality, ratings, reviewers, tables, training
 
 CASES = {
     "curate_income": (tables.curate_income_at, tables.CURATE_INCOME_SQL),
@@ -40,6 +40,18 @@ CASES = {
     "profile_count_drift": (quality.profile_count_drift_at, quality.PROFILE_COUNT_DRIFT_SQL),
     "unmatched_restaurant_zips": (quality.unmatched_restaurant_zips_at, quality.UNMATCHED_RESTAURANT_ZIPS_SQL),
     "county_income_collisions": (quality.county_income_collisions_at, quality.COUNTY_INCOME_COLLISIONS_SQL),
+    "parse_label_lines": (training.parse_label_lines_at, training.PARSE_LABEL_LINES_SQL),
+    "parse_content_lines": (training.parse_content_lines_at, training.PARSE_CONTENT_LINES_SQL),
+    "parse_lemma_dictionary": (training.parse_lemma_dictionary_at, training.PARSE_LEMMA_DICTIONARY_SQL),
+    "lemma_conflicts": (training.lemma_conflicts_at, training.LEMMA_CONFLICTS_SQL),
+    "training_line_rejects": (training.training_line_rejects_at, training.TRAINING_LINE_REJECTS_SQL),
+    "training_examples": (training.training_examples_at, training.TRAINING_EXAMPLES_SQL),
+    "training_examples_by_product": (training.training_examples_by_product_at,
+                                     training.TRAINING_EXAMPLES_BY_PRODUCT_SQL),
+    "train_test_split": (training.train_test_split_at, training.TRAIN_TEST_SPLIT_SQL),
+    "oversample_train": (training.oversample_train_at, training.OVERSAMPLE_TRAIN_SQL),
+    "label_join_conflicts": (training.label_join_conflicts_at, training.LABEL_JOIN_CONFLICTS_SQL),
+    "label_rating_profile": (training.label_rating_profile_at, training.LABEL_RATING_PROFILE_SQL),
 }
 
 
