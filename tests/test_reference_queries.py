@@ -3,7 +3,7 @@
 import pytest
 
 from compare import assert_same, data_root
-from revlens.plans import quality, ratings, reviewers, tables, training
+from revlens.plans import quality, ratings, reviewers, tables, terms, training
 
 CASES = {
     "curate_income": (tables.curate_income_at, tables.CURATE_INCOME_SQL),
@@ -52,6 +52,16 @@ CASES = {
     "oversample_train": (training.oversample_train_at, training.OVERSAMPLE_TRAIN_SQL),
     "label_join_conflicts": (training.label_join_conflicts_at, training.LABEL_JOIN_CONFLICTS_SQL),
     "label_rating_profile": (training.label_rating_profile_at, training.LABEL_RATING_PROFILE_SQL),
+    "clean_review_text": (terms.clean_review_text_at, terms.CLEAN_REVIEW_TEXT_SQL),
+    "tokenize_reviews": (terms.tokenize_reviews_at, terms.TOKENIZE_REVIEWS_SQL),
+    "tfidf_terms": (terms.tfidf_terms_at, terms.TFIDF_TERMS_SQL),
+    "business_corpus": (terms.business_corpus_at, terms.BUSINESS_CORPUS_SQL),
+    "term_counts_all": (terms.term_counts_all_at, terms.TERM_COUNTS_ALL_SQL),
+    "top_terms_all": (terms.top_terms_all_at, terms.TOP_TERMS_ALL_SQL),
+    "top_terms_business": (terms.top_terms_business_at, terms.TOP_TERMS_BUSINESS_SQL),
+    "lemmatize_terms": (terms.lemmatize_terms_at, terms.LEMMATIZE_TERMS_SQL),
+    "approx_top_terms": (terms.approx_top_terms_at, terms.APPROX_TOP_TERMS_SQL),
+    "near_duplicate_reviews": (terms.near_duplicate_reviews_at, terms.NEAR_DUPLICATE_REVIEWS_SQL),
 }
 
 
