@@ -16,6 +16,8 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from revlens.session import work_dir
+
 
 def similar_pairs(docs: DataFrame, id_col: str, words_col: str, threshold: float = 0.9,
                   min_words: int = 1, carry: tuple[str, ...] = ()) -> DataFrame:
@@ -27,8 +29,11 @@ def similar_pairs(docs: DataFrame, id_col: str, words_col: str, threshold: float
     """
     t = Fraction(threshold).limit_denominator(1_000_000)
     num, den = t.numerator, t.denominator
+    work_dir(docs.sparkSession)
+    # The word sets feed four branches (frequencies, prefixes, both sides of
+    # the verification), so they are computed once and checkpointed.
     sets = (docs.select(F.col(id_col).alias("id"), F.array_distinct(words_col).alias("w"), *carry)
-            .withColumn("n", F.size("w")).where(F.col("n") >= min_words))
+            .withColumn("n", F.size("w")).where(F.col("n") >= min_words)).checkpoint()
     tokens = sets.select("id", "n", F.explode("w").alias("tok"))
     freq = tokens.groupBy("tok").agg(F.count(F.lit(1)).alias("df"))
     # Overlap needed for Jaccard >= t given |a| = n is ceil(t n); keep n - ceil(t n) + 1 words.

@@ -212,6 +212,7 @@ def train_deception_model_at(spark: SparkSession, root: str, model_path: str | N
     split = Training(spark, root).split
     path = model_path or fresh_dir(spark, "deception-model")
     train(split, path)
+    _MODELS[(spark.sparkContext.applicationId, root)] = path
     return test_predictions(load_model(path), split)
 
 

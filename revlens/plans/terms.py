@@ -19,7 +19,6 @@ from revlens.functions.columns import sanitize, whitespace_words, word_runs
 from revlens.operators import text
 from revlens.operators.similarity import similar_pairs
 from revlens.plans.inputs import Curated, curated_sql
-from revlens.session import work_dir
 from revlens.sources import lines
 
 
@@ -30,18 +29,22 @@ def clean_review_text(reviews: DataFrame) -> DataFrame:
 
 def tokenize_reviews(reviews: DataFrame) -> DataFrame:
     """The classifier's words of each review: sanitised, lower-cased, split at single spaces."""
-    return reviews.select("review_id", whitespace_words(sanitize("review")).alias("words"))
+    # Two projections, so the sanitised text is computed once per review.
+    clean = reviews.select("review_id", sanitize("review").alias("_clean"))
+    return clean.select("review_id", whitespace_words("_clean").alias("words"))
 
 
 def tfidf_terms(reviews: DataFrame, min_doc_freq: int = MIN_DOC_FREQ) -> DataFrame:
     """TF-IDF of plain words per review: idf = ln((N + 1) / (df + 1)), 0 below ``min_doc_freq``."""
     words = tokenize_reviews(reviews)
-    n_docs = reviews.count()
+    # N as a scalar subquery: planned with the main query, so the curated
+    # reviews feed both without a separate action.
+    n_docs = reviews.agg(F.count(F.lit(1))).scalar()
     tf = (words.select("review_id", F.explode("words").alias("term"))
           .groupBy("review_id", "term").agg(F.count(F.lit(1)).alias("tf")))
     df = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     idf = F.when(F.col("df") >= min_doc_freq,
-                 F.log((F.lit(n_docs) + 1) / (F.col("df") + 1))).otherwise(F.lit(0.0))
+                 F.log((n_docs + 1) / (F.col("df") + 1))).otherwise(F.lit(0.0))
     return (tf.join(df, "term").withColumn("idf", idf)
             .select("review_id", "term", "tf", "df", "idf", (F.col("tf") * F.col("idf")).alias("tfidf")))
 
@@ -108,11 +111,9 @@ def approx_top_terms(reviews: DataFrame, dictionary: DataFrame, support: float =
     the heavy-hitter guarantees (all terms at or above the support, none
     below half of it, zero count error) in one pass over the reviews.
     """
-    work_dir(reviews.sparkSession)
     counts = text.term_rows(reviews, dictionary, keep=()).groupBy("term").agg(F.count(F.lit(1)).alias("n"))
-    counts = counts.checkpoint()
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    return counts.where(F.col("n") >= F.lit(support * total)).select("term", F.col("n").alias("n_est"))
+    total = counts.agg(F.sum("n")).scalar()
+    return counts.where(F.col("n") >= F.lit(support) * total).select("term", F.col("n").alias("n_est"))
 
 
 def near_duplicate_reviews(reviews: DataFrame, threshold: float = 0.9, min_words: int = 5) -> DataFrame:

@@ -55,16 +55,22 @@ class KeyedTable:
         self.key = [key] if isinstance(key, str) else list(key)
         self.schema = schema
         self.order = list(order)
+        self._commits: list[Row] | None = None
 
     # -- commit log ---------------------------------------------------------
-    def commits(self) -> list[Row]:
-        """Committed segments, oldest first (one small row per write)."""
-        try:
-            log = self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.path}/commits")
-            rows = log.dropDuplicates(["seq"]).orderBy("seq").collect()
-        except AnalysisException:
-            return []
-        return rows
+    def commits(self, refresh: bool = False) -> list[Row]:
+        """Committed segments, oldest first (one small row per write).
+
+        The log is read once and then kept up to date by this object's own
+        writes; one writer per table is assumed.
+        """
+        if self._commits is None or refresh:
+            try:
+                log = self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.path}/commits")
+                self._commits = log.dropDuplicates(["seq"]).orderBy("seq").collect()
+            except AnalysisException:
+                self._commits = []
+        return list(self._commits)
 
     def last_progress(self) -> str | None:
         """Progress recorded by the latest commit that recorded one."""
@@ -120,6 +126,7 @@ class KeyedTable:
                      committed_at=datetime.now(timezone.utc).isoformat())
         (self.spark.createDataFrame([record], COMMIT_SCHEMA).coalesce(1)
          .write.mode("append").json(f"{self.path}/commits"))
+        self._commits = self.commits() + [record]
         return seq
 
     def upsert(self, batch_df: DataFrame, batch: str | None = None, progress: str | None = None,
