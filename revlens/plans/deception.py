@@ -100,19 +100,25 @@ SCORED_SCHEMA = ("review_id string, business_id string, zip_code string, user_id
 def export_csv(scored: DataFrame, path: str) -> None:
     """Write scored reviews as a CSV folder with a header, replacing earlier output.
 
-    Text is always quoted and inner quotes doubled, so multi-line parsing reads
-    the same values back; empty text is written as "" and null as nothing.
+    Text holding a separator, quote or line break is quoted with inner quotes
+    doubled, so multi-line parsing reads the same values back; empty text is
+    written as "" and null as nothing, so the two stay apart.
     """
     (scored.write.mode("overwrite")
-     .option("header", True).option("quoteAll", True).option("escape", '"')
+     .option("header", True).option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
-    """Read a scored-review CSV folder back with its schema."""
+    """Read a scored-review CSV folder back with its schema.
+
+    An unquoted empty field is null and a quoted one the empty string: the
+    reader's null marker is set to a character no exported value contains,
+    so only truly missing fields map to it.
+    """
     return (spark.read.schema(SCORED_SCHEMA).option("header", True).option("multiLine", True)
-            .option("escape", '"').option("ignoreLeadingWhiteSpace", False)
+            .option("escape", '"').option("nullValue", "\u0000").option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False).csv(path))
 
 

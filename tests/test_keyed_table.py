@@ -1,0 +1,102 @@
+"""Keyed-table storage: upserts are idempotent, order-free, restartable and reject null keys."""
+
+import datetime as dt
+
+import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from pyspark.sql import types as T
+
+from revlens.sources.tables import KeyedTable
+
+SCHEMA = T.StructType([
+    T.StructField("k", T.StringType()),
+    T.StructField("v", T.LongType()),
+    T.StructField("at", T.TimestampType()),
+])
+
+
+def ts(i):
+    return dt.datetime(2020, 1, 1) + dt.timedelta(hours=i)
+
+
+def table(spark, path):
+    return KeyedTable(spark, str(path), "k", SCHEMA, order=["at"])
+
+
+def rows_of(t):
+    return sorted((r.k, r.v, r.at) for r in t.read().collect())
+
+
+def test_missing_table_reads_empty(spark, tmp_path):
+    assert table(spark, tmp_path / "none").read().count() == 0
+
+
+def test_upsert_latest_wins_and_rerun_changes_nothing(spark, tmp_path):
+    t = table(spark, tmp_path / "t")
+    t.upsert(spark.createDataFrame([("a", 1, ts(1)), ("b", 1, ts(1))], SCHEMA))
+    t.upsert(spark.createDataFrame([("a", 2, ts(2)), ("b", 0, ts(0))], SCHEMA))
+    first = rows_of(t)
+    assert first == [("a", 2, ts(2)), ("b", 1, ts(1))]
+    t.upsert(spark.createDataFrame([("a", 2, ts(2)), ("b", 0, ts(0))], SCHEMA))
+    assert rows_of(t) == first
+    t.compact()
+    assert rows_of(t) == first
+    assert len(t.commits()) == 4
+
+
+def test_named_batch_is_written_once(spark, tmp_path):
+    t = table(spark, tmp_path / "t")
+    df = spark.createDataFrame([("a", 1, ts(1))], SCHEMA)
+    assert t.upsert(df, batch="b0")
+    assert not t.upsert(df, batch="b0")
+    # A fresh handle sees the same log.
+    assert table(spark, tmp_path / "t").has_batch("b0")
+
+
+def test_uncommitted_segment_is_ignored(spark, tmp_path):
+    t = table(spark, tmp_path / "t")
+    t.upsert(spark.createDataFrame([("a", 1, ts(1))], SCHEMA))
+    # A write that stopped before its commit record: data files, no log entry.
+    spark.createDataFrame([("a", 9, ts(9))], SCHEMA).write.parquet(str(tmp_path / "t" / "data" / "seg=1"))
+    fresh = table(spark, tmp_path / "t")
+    assert rows_of(fresh) == [("a", 1, ts(1))]
+    fresh.upsert(spark.createDataFrame([("b", 2, ts(2))], SCHEMA))
+    assert rows_of(fresh) == [("a", 1, ts(1)), ("b", 2, ts(2))]
+
+
+def test_null_key_is_rejected(spark, tmp_path):
+    t = table(spark, tmp_path / "t")
+    with pytest.raises(ValueError):
+        t.upsert(spark.createDataFrame([(None, 1, ts(1))], SCHEMA))
+    assert t.read().count() == 0
+
+
+def test_progress_is_recorded(spark, tmp_path):
+    t = table(spark, tmp_path / "t")
+    assert t.last_progress() is None
+    t.upsert(spark.createDataFrame([("a", 1, ts(1))], SCHEMA), progress="2016-01-01 00:00:00")
+    assert table(spark, tmp_path / "t").last_progress() == "2016-01-01 00:00:00"
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from("abcd"), st.integers(0, 5), st.integers(0, 20)), min_size=1, max_size=12),
+       st.integers(1, 4))
+def test_any_batching_gives_the_same_table(spark, tmp_path_factory, deliveries, n_batches):
+    # Times are unique per key here, as a key's deliveries never share a delivery time unless they are copies.
+    seen, rows = set(), []
+    for k, v, t in deliveries:
+        if (k, t) not in seen:
+            seen.add((k, t))
+            rows.append((k, v, ts(t)))
+    expected = {}
+    for k, v, t in rows:
+        if k not in expected or t > expected[k][1]:
+            expected[k] = (v, t)
+    path = tmp_path_factory.mktemp("batches")
+    t = table(spark, path)
+    for i in range(n_batches):
+        part = rows[i::n_batches]
+        if part:
+            t.upsert(spark.createDataFrame(part, SCHEMA))
+    assert rows_of(t) == sorted((k, v, at) for k, (v, at) in expected.items())
