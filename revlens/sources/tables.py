@@ -2,12 +2,12 @@
 
 A keyed table is a folder of immutable segments plus a commit log:
 
-    {path}/data/seg=<n>/part-*.parquet   one segment per write
-    {path}/commits/part-*.json           one record per committed segment
+    {path}/data/seg=<n>/run=<id>/part-*.parquet   one segment per write
+    {path}/commits/part-*.json                    one record per committed segment
 
 A segment counts only once its commit record exists, so a write that is
-stopped part-way leaves nothing visible and the next write simply takes the
-segment number again. Reading unions the committed segments since the last
+stopped part-way leaves nothing visible; the next write takes the segment
+number again under a new run id, so nothing is ever overwritten or deleted. Reading unions the committed segments since the last
 full ("base") segment and keeps the latest row per key, so upserting the same
 rows twice, or in another batching, gives the same table. Appends cost only
 the size of the batch; ``compact`` folds the deltas into a new base. Both the
@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+import uuid
 from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
@@ -35,9 +36,11 @@ COMMIT_SCHEMA = T.StructType([
     T.StructField("progress", T.StringType()),
     T.StructField("rows", T.LongType()),
     T.StructField("committed_at", T.StringType()),
+    T.StructField("run", T.StringType()),
 ])
 
 SEGMENT_COLUMN = "seg"
+RUN_COLUMN = "run"
 
 
 class KeyedTable:
@@ -88,14 +91,17 @@ class KeyedTable:
             return self.spark.createDataFrame([], self.schema)
         bases = [c.seq for c in commits if c.kind == "base"]
         start = max(bases) if bases else commits[0].seq
-        live = [c.seq for c in commits if c.seq >= start]
-        stored = T.StructType(self.schema.fields + [T.StructField(SEGMENT_COLUMN, T.LongType())])
+        live = [c for c in commits if c.seq >= start]
+        stored = T.StructType(self.schema.fields + [T.StructField(SEGMENT_COLUMN, T.LongType()),
+                                                    T.StructField(RUN_COLUMN, T.StringType())])
+        # Filters on the partition columns only, so the scan lists and reads just the live segments.
         segs = (self.spark.read.schema(stored).parquet(f"{self.path}/data")
-                .where(F.col(SEGMENT_COLUMN).isin(live)))
+                .where(F.col(SEGMENT_COLUMN).isin([c.seq for c in live])
+                       & F.col(RUN_COLUMN).isin([c.run for c in live])))
         if len(live) == 1:
-            return segs.drop(SEGMENT_COLUMN)
+            return segs.drop(SEGMENT_COLUMN, RUN_COLUMN)
         order = self.order + [SEGMENT_COLUMN]
-        return latest_by_key(segs, self.key, order).drop(SEGMENT_COLUMN)
+        return latest_by_key(segs.drop(RUN_COLUMN), self.key, order).drop(SEGMENT_COLUMN)
 
     # -- writing ------------------------------------------------------------
     def _next_seq(self) -> int:
@@ -111,8 +117,9 @@ class KeyedTable:
         if partitions:
             rows = rows.repartition(partitions, *self.key)
         seq = self._next_seq()
-        target = f"{self.path}/data/{SEGMENT_COLUMN}={seq}"
-        rows.write.mode("overwrite").parquet(target)
+        run = uuid.uuid4().hex
+        target = f"{self.path}/data/{SEGMENT_COLUMN}={seq}/{RUN_COLUMN}={run}"
+        rows.write.mode("errorifexists").parquet(target)
         # Validate the written files (a cheap scan of the key columns) before
         # committing, so a segment with a null key never becomes visible.
         check = self.spark.read.schema(self.schema).parquet(target).agg(
@@ -123,7 +130,7 @@ class KeyedTable:
             raise ValueError(f"{check.null_keys} rows with a null key in a write to {self.path}")
         written = check.rows
         record = Row(seq=seq, kind=kind, batch=batch, progress=progress, rows=written,
-                     committed_at=datetime.now(timezone.utc).isoformat())
+                     committed_at=datetime.now(timezone.utc).isoformat(), run=run)
         (self.spark.createDataFrame([record], COMMIT_SCHEMA).coalesce(1)
          .write.mode("append").json(f"{self.path}/commits"))
         self._commits = self.commits() + [record]

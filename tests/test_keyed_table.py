@@ -58,7 +58,7 @@ def test_uncommitted_segment_is_ignored(spark, tmp_path):
     t = table(spark, tmp_path / "t")
     t.upsert(spark.createDataFrame([("a", 1, ts(1))], SCHEMA))
     # A write that stopped before its commit record: data files, no log entry.
-    spark.createDataFrame([("a", 9, ts(9))], SCHEMA).write.parquet(str(tmp_path / "t" / "data" / "seg=1"))
+    spark.createDataFrame([("a", 9, ts(9))], SCHEMA).write.parquet(str(tmp_path / "t" / "data" / "seg=1" / "run=x"))
     fresh = table(spark, tmp_path / "t")
     assert rows_of(fresh) == [("a", 1, ts(1))]
     fresh.upsert(spark.createDataFrame([("b", 2, ts(2))], SCHEMA))
