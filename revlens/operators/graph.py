@@ -63,16 +63,18 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
 
 
 def hits_hubs(edges: DataFrame, hub: str = "hub", authority: str = "authority", rounds: int = 50,
-              partitions: int | None = None) -> DataFrame:
+              partitions: int | None = None, checkpoint_every: int = 5) -> DataFrame:
     """Hub scores after ``rounds`` of the HITS iteration (Kleinberg, 1999) on distinct edges.
 
     Each round sets every authority to the sum of its hubs' scores and every
     hub to the sum of its authorities' scores, then scales each vector to
-    unit Euclidean norm. Scaling the authority vector does not change the
-    direction of the next hub vector, so only the hub vector is normalised;
-    its norm is a scalar computed on the checkpointed round. The edge list is
-    cached twice, hash-partitioned by hub and by authority, so each round
-    shuffles only partial sums, never the edges.
+    unit Euclidean norm. A positive scale never changes the direction of the
+    next vector, so scaling only every ``checkpoint_every`` rounds (when the
+    hub vector is also checkpointed to cut the lineage, and its norm read as
+    one scalar) and once at the end gives the same unit vectors, while
+    values stay far inside double range in between. The edge list is cached
+    twice, hash-partitioned by hub and by authority, so each round shuffles
+    only partial sums, never the edges.
     """
     spark = edges.sparkSession
     work_dir(spark)
@@ -82,11 +84,13 @@ def hits_hubs(edges: DataFrame, hub: str = "hub", authority: str = "authority",
     by_auth = e.repartition(n, "a").persist()
     scores = by_hub.select("h").distinct().withColumn("s", F.lit(1.0))
     try:
-        for _ in range(rounds):
+        for i in range(1, rounds + 1):
             auth = by_hub.join(scores, "h").groupBy("a").agg(F.sum("s").alias("t"))
-            raw = by_auth.join(auth, "a").groupBy("h").agg(F.sum("t").alias("s")).checkpoint()
-            norm = raw.agg(F.sqrt(F.sum(F.col("s") * F.col("s")))).first()[0] or 1.0
-            scores = raw.select("h", (F.col("s") / F.lit(norm)).alias("s"))
+            scores = by_auth.join(auth, "a").groupBy("h").agg(F.sum("t").alias("s"))
+            if i % checkpoint_every == 0 or i == rounds:
+                raw = scores.checkpoint()
+                norm = raw.agg(F.sqrt(F.sum(F.col("s") * F.col("s")))).first()[0] or 1.0
+                scores = raw.select("h", (F.col("s") / F.lit(norm)).alias("s"))
         return scores.select(F.col("h").alias(hub), F.col("s").alias("score"))
     finally:
         by_hub.unpersist()

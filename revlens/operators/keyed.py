@@ -9,30 +9,26 @@ from pyspark.sql import functions as F
 
 
 def latest_by_key(df: DataFrame, keys: str | Sequence[str], order: Sequence[Column | str] = ("ingested_at",),
-                  ) -> DataFrame:
+                  tie_break: Sequence[str] = ()) -> DataFrame:
     """One row per key: the row greatest in ``order`` (nulls last), other columns kept whole.
 
-    Ties are broken by every remaining column, descending, so the choice never
-    depends on partitioning; exact repeats collapse to one row. Spark plans the
-    ``row_number() = 1`` filter with a partial window group limit before the
-    shuffle, so repeats are dropped map-side.
+    Rows of a key that tie on ``order`` must be exact copies (as the landing
+    tables promise for key and delivery time) unless ``tie_break`` names more
+    columns to decide; keeping the ordering narrow lets Catalyst prune every
+    column a query does not use, such as review text, from the scan. Spark
+    plans the ``row_number() = 1`` filter with a partial window group limit
+    before the shuffle, so repeats are dropped map-side.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    ordered = {c for c in order if isinstance(c, str)}
-    rest = [c for c in df.columns if c not in keys and c not in ordered]
-    sort = [c.desc_nulls_last() for c in order_cols]
-    sort += [F.col(c).desc_nulls_last() for c in rest if _orderable(df, c)]
+    sort = [c.desc_nulls_last() for c in order_cols] + [F.col(c).desc_nulls_last() for c in tie_break]
+    if not sort:
+        sort = [F.col(keys[0])]
     w = Window.partitionBy(*keys).orderBy(*sort)
     return (df.withColumn("_rn", F.row_number().over(w))
               .where(F.col("_rn") == 1).drop("_rn"))
 
 
-def _orderable(df: DataFrame, name: str) -> bool:
-    dtype = df.schema[name].dataType.typeName()
-    return dtype not in ("map", "udt")
-
-
 def bounded(df: DataFrame, max_rows: int) -> bool:
     """Whether ``df`` has at most ``max_rows`` rows; reads no more than ``max_rows + 1``."""
     return df.limit(max_rows + 1).count() <= max_rows

@@ -120,7 +120,7 @@ def curate_income(county_income_raw: DataFrame, zip_county_raw: DataFrame,
     matched = join_small(zips, income, ["county_key", "state"], "inner", LOOKUP_ROWS)
     order = (["county", "avg_income"] if county_match == "full" else ["avg_income", "county"])
     return latest_by_key(matched.select("zip_code", "state", "county", "avg_income"),
-                         "zip_code", order).select([f.name for f in INCOME.fields])
+                         "zip_code", order, tie_break=["state"]).select([f.name for f in INCOME.fields])
 
 
 # -- business ---------------------------------------------------------------

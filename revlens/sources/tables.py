@@ -146,7 +146,11 @@ class KeyedTable:
         """
         if batch is not None and self.has_batch(batch):
             return False
-        deduped = latest_by_key(batch_df, self.key, self.order)
+        # A write carries every column anyway, so ties are broken on all of them.
+        rest = [f.name for f in self.schema.fields
+                if f.name not in self.key and f.name not in self.order
+                and f.dataType.typeName() not in ("map", "udt") and f.name in batch_df.columns]
+        deduped = latest_by_key(batch_df, self.key, self.order, tie_break=rest)
         self._write(deduped, "delta", batch, progress, partitions)
         return True
 
