@@ -237,6 +237,30 @@ def run_curation(spark: SparkSession, biz_raw: DataFrame, member_raw: DataFrame,
     return curated_counts(spark, tables)
 
 
+def run_curation_from(spark: SparkSession, business: str, user: str, review: str, income: str, zips: str,
+                      out: str, source_format: str = "parquet", **options) -> DataFrame:
+    """Curate from the five input locations, each read with its fixed schema.
+
+    ``source_format='parquet'`` reads landing tables; ``'original'`` reads the
+    original deliveries: JSON lines for business, user and review, a
+    headerless CSV for county income and a CSV with a header for ZIP codes.
+    """
+    from revlens.sources import raw
+
+    if source_format == "parquet":
+        pairs = [(business, raw.BIZ_RAW), (user, raw.MEMBER_RAW), (review, raw.REVIEW_RAW),
+                 (income, raw.COUNTY_INCOME_RAW), (zips, raw.ZIP_COUNTY_RAW)]
+        inputs = [spark.read.schema(schema).parquet(path) for path, schema in pairs]
+    elif source_format == "original":
+        inputs = [raw.scan_json_lines(spark, business, raw.BIZ_RAW),
+                  raw.scan_json_lines(spark, user, raw.MEMBER_RAW),
+                  raw.scan_json_lines(spark, review, raw.REVIEW_RAW),
+                  raw.scan_headerless_csv(spark, income), raw.scan_header_csv(spark, zips)]
+    else:
+        raise ValueError(f"source_format must be 'parquet' or 'original', not {source_format!r}")
+    return run_curation(spark, *inputs, out, **options)
+
+
 def curated_counts(spark: SparkSession, tables: dict[str, KeyedTable]) -> DataFrame:
     counts = [
         ("business", tables["business"].read().count()),

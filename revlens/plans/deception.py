@@ -97,13 +97,16 @@ SCORED_SCHEMA = ("review_id string, business_id string, zip_code string, user_id
                  "r_stars int, r_date date, prediction double")
 
 
-def export_csv(scored: DataFrame, path: str) -> None:
+def export_csv(scored: DataFrame, path: str, ordered: bool = False) -> None:
     """Write scored reviews as a CSV folder with a header, replacing earlier output.
 
     Text holding a separator, quote or line break is quoted with inner quotes
     doubled, so multi-line parsing reads the same values back; empty text is
-    written as "" and null as nothing, so the two stay apart.
+    written as "" and null as nothing, so the two stay apart. ``ordered``
+    range-partitions the rows by review_id, so the files read in key order.
     """
+    if ordered:
+        scored = scored.orderBy("review_id")
     (scored.write.mode("overwrite")
      .option("header", True).option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
@@ -222,10 +225,16 @@ def train_deception_model_at(spark: SparkSession, root: str, model_path: str | N
     return test_predictions(load_model(path), split)
 
 
-def score_reviews_at(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Score curated reviews, export them as CSV to ``out`` and return the exported rows."""
+def score_reviews_at(spark: SparkSession, root: str, out: str | None = None,
+                     model_path: str | None = None) -> DataFrame:
+    """Score curated reviews with the model saved at ``model_path``, export CSV to ``out``, return the export.
+
+    Without ``model_path`` the model is trained from the landing folder's
+    training lines (once per session) and saved under the work folder.
+    """
     out = out or fresh_dir(spark, "scored-reviews")
-    export_csv(scored_reviews(spark, root), out)
+    path = model_path or trained_model_path(spark, root)
+    export_csv(score_reviews(Curated(spark, root).reviews, load_model(path)), out)
     return read_export(spark, out)
 
 

@@ -36,3 +36,27 @@ def test_json_csv_and_text_readers(spark, tmp_path):
     labels.write_text("7 1 5.0 -1 2014-01-05\njunk\n")
     parsed = lines.parse_label_lines(raw.scan_text_lines(spark, str(labels))).collect()
     assert [tuple(r) for r in parsed] == [(7, 1, 5.0, -1, dt.date(2014, 1, 5))]
+
+
+def test_curation_from_original_files(spark, tmp_path):
+    biz = tmp_path / "business.json"
+    biz.write_text(json.dumps({"business_id": "b1", "city": "X", "state": "NV", "postal_code": "89101",
+                               "stars": 4.0, "is_open": 1, "categories": "Restaurants",
+                               "ingested_at": "2018-01-01T00:00:00Z"}) + "\n")
+    user = tmp_path / "user.json"
+    user.write_text(json.dumps({"user_id": "u1", "review_count": 2, "member_since": "2015-01-01",
+                                "ingested_at": "2018-01-01T00:00:00Z"}) + "\n")
+    rev = tmp_path / "review.json"
+    rev.write_text(json.dumps({"review_id": "r1", "business_id": "b1", "user_id": "u1", "stars": 5.0,
+                               "date": "2016-01-05", "text": "fine", "ingested_at": "2018-01-01T00:00:00Z"}) + "\n")
+    inc = tmp_path / "income.csv"
+    inc.write_text('a,1,"Clark County, Nevada",1,2,3,4,52000\n')
+    zips = tmp_path / "zips.csv"
+    zips.write_text("zip_code,latitude,longitude,city,state,county\n89101,36.1,-115.1,Las Vegas,NV,Clark\n")
+    out = str(tmp_path / "curated")
+    counts = curation.run_curation_from(spark, str(biz), str(user), str(rev), str(inc), str(zips), out,
+                                        source_format="original")
+    assert {r.table_name: r.n_rows for r in counts.collect()} == {"business": 1, "user": 1, "review": 1, "income": 1}
+    again = curation.run_curation_from(spark, str(biz), str(user), str(rev), str(inc), str(zips), out,
+                                       source_format="original")
+    assert sorted(again.collect()) == sorted(counts.collect())
