@@ -34,6 +34,37 @@ def local_session(app: str = "revlens", cores: int | str = "*", shuffle_partitio
     return spark
 
 
+def scale_settings(input_bytes: int, cores: int, partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Settings for a cluster job reading about ``input_bytes`` on ``cores`` executor cores.
+
+    Scan splits and shuffle partitions target ``partition_bytes`` each (so a
+    task's data fits executor memory with room for sorting and spilling),
+    the initial shuffle partition count covers the input at that size and at
+    least three waves of tasks, and adaptive execution merges partitions that
+    come out smaller and splits skewed ones five times the median.
+    """
+    partitions = max(3 * cores, -(-input_bytes // partition_bytes))
+    return {
+        **SESSION_SETTINGS,
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(partition_bytes),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 << 20),
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    }
+
+
+def apply_settings(spark: SparkSession, settings: dict[str, str]) -> None:
+    """Set each runtime SQL setting that the session does not already set."""
+    for key, value in settings.items():
+        if spark.conf.get(key, None) is None and not key.startswith("spark.ui."):
+            spark.conf.set(key, value)
+
+
 def work_dir(spark: SparkSession) -> str:
     """Shared folder for checkpoints, saved models and intermediate tables.
 
