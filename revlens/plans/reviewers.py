@@ -1,8 +1,8 @@
-"""Reviewer analytics over curated users and reviews: activity, cohorts, bias, bursts, repeats."""
+"""Reviewer analytics over curated users and reviews: activity, cohorts, bias, bursts, repeats, overlap."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revlens.plans.inputs import Curated, curated_sql
@@ -152,3 +152,76 @@ def repeat_reviewers_at(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_distinct_reviewers_at(spark: SparkSession, root: str) -> DataFrame:
     return approx_distinct_reviewers(Curated(spark, root).reviews)
+
+
+def review_bursts(reviews: DataFrame, weeks: int = 8, factor: float = 3.0, min_reviews: int = 5) -> DataFrame:
+    """Weeks in which a restaurant got at least ``factor`` times its trailing weekly average.
+
+    Weeks start on Monday. The trailing average covers the ``weeks`` calendar
+    weeks before, counting weeks without reviews as zero, so a first burst
+    after a quiet spell stands out. Only weeks with at least ``min_reviews``
+    reviews are reported. The window runs over one row per (business, week).
+    """
+    weekly = (reviews.where(F.col("r_date").isNotNull())
+              .groupBy("business_id", F.date_trunc("week", "r_date").cast("date").alias("week"))
+              .agg(F.count(F.lit(1)).alias("n_reviews")))
+    idx = F.floor(F.unix_date("week") / 7)
+    w = Window.partitionBy("business_id").orderBy(idx).rangeBetween(-weeks, -1)
+    trailing = F.coalesce(F.sum("n_reviews").over(w), F.lit(0)) / F.lit(float(weeks))
+    scored = weekly.withColumn("trailing_avg", trailing)
+    return (scored.where((F.col("n_reviews") >= min_reviews)
+                         & (F.col("n_reviews") >= F.lit(factor) * F.col("trailing_avg")))
+            .select("business_id", "week", "n_reviews", "trailing_avg",
+                    F.when(F.col("trailing_avg") > 0, F.col("n_reviews") / F.col("trailing_avg")).alias("ratio")))
+
+
+REVIEW_BURSTS_SQL = curated_sql("""
+, weekly AS (
+  SELECT business_id, CAST(date_trunc('week', r_date) AS DATE) AS week, count(*) AS n_reviews
+  FROM reviews WHERE r_date IS NOT NULL GROUP BY 1, 2
+), scored AS (
+  SELECT *, coalesce(sum(n_reviews) OVER (PARTITION BY business_id
+              ORDER BY CAST(floor((week - DATE '1970-01-01') / 7) AS BIGINT)
+              RANGE BETWEEN 8 PRECEDING AND 1 PRECEDING), 0) / 8.0 AS trailing_avg
+  FROM weekly
+)
+SELECT business_id, week, n_reviews, trailing_avg,
+       CASE WHEN trailing_avg > 0 THEN n_reviews / trailing_avg END AS ratio
+FROM scored WHERE n_reviews >= 5 AND n_reviews >= 3.0 * trailing_avg
+""")
+
+
+def reviewer_overlap(reviews: DataFrame, threshold: float = 0.8, min_restaurants: int = 3) -> DataFrame:
+    """Pairs of reviewers whose sets of reviewed restaurants have Jaccard similarity >= ``threshold``.
+
+    Review rings often post to the same handful of restaurants; this finds
+    them with the exact prefix-filtered similarity join, never comparing all
+    pairs of reviewers.
+    """
+    from revlens.operators.similarity import similar_pairs
+
+    sets = (reviews.where(F.col("user_id").isNotNull()).groupBy("user_id")
+            .agg(F.collect_set("business_id").alias("restaurants")))
+    pairs = similar_pairs(sets.withColumn("n", F.size("restaurants")), "user_id", "restaurants", threshold,
+                          min_restaurants, carry=("n",))
+    return pairs.select(F.col("id_a").alias("user_id_a"), F.col("id_b").alias("user_id_b"),
+                        F.col("n_a").alias("n_restaurants_a"), F.col("n_b").alias("n_restaurants_b"), "jaccard")
+
+
+REVIEWER_OVERLAP_SQL = curated_sql("""
+, sets AS (
+  SELECT user_id, list_distinct(list(business_id)) AS w FROM reviews WHERE user_id IS NOT NULL GROUP BY 1
+), sized AS (SELECT *, len(w) AS n FROM sets WHERE len(w) >= 3)
+SELECT a.user_id AS user_id_a, b.user_id AS user_id_b, a.n AS n_restaurants_a, b.n AS n_restaurants_b,
+       len(list_intersect(a.w, b.w)) / (a.n + b.n - len(list_intersect(a.w, b.w))) AS jaccard
+FROM sized a JOIN sized b ON a.user_id < b.user_id
+WHERE len(list_intersect(a.w, b.w)) * 5 >= 4 * (a.n + b.n - len(list_intersect(a.w, b.w)))
+""")
+
+
+def review_bursts_at(spark: SparkSession, root: str) -> DataFrame:
+    return review_bursts(Curated(spark, root).reviews)
+
+
+def reviewer_overlap_at(spark: SparkSession, root: str) -> DataFrame:
+    return reviewer_overlap(Curated(spark, root).reviews)

@@ -31,6 +31,8 @@ CASES = {
     "user_rating_bias": (reviewers.user_rating_bias_at, reviewers.USER_RATING_BIAS_SQL),
     "same_day_reviewers": (reviewers.same_day_reviewers_at, reviewers.SAME_DAY_REVIEWERS_SQL),
     "repeat_reviewers": (reviewers.repeat_reviewers_at, reviewers.REPEAT_REVIEWERS_SQL),
+    "review_bursts": (reviewers.review_bursts_at, reviewers.REVIEW_BURSTS_SQL),
+    "reviewer_overlap": (reviewers.reviewer_overlap_at, reviewers.REVIEWER_OVERLAP_SQL),
     "review_rejects": (quality.review_rejects_at, quality.REVIEW_REJECTS_SQL),
     "business_drop_reasons": (quality.business_drop_reasons_at, quality.BUSINESS_DROP_REASONS_SQL),
     "referential_integrity": (quality.referential_integrity_at, quality.REFERENTIAL_INTEGRITY_SQL),
