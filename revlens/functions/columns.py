@@ -40,13 +40,18 @@ def loose_date(col: Column | str) -> Column:
 
 
 def event_time(col: Column | str) -> Column:
-    """Timestamp from 'yyyy-MM-dd HH:mm:ss' or 'yyyy-MM-dd' (midnight), else null."""
+    """UTC timestamp from 'yyyy-MM-dd HH:mm:ss' or 'yyyy-MM-dd' (midnight), else null.
+
+    The text carries no zone, so an explicit UTC offset is appended: the
+    result does not depend on the session time zone.
+    """
     c = _c(col)
+    utc = F.lit("+00:00")
     return F.coalesce(
         F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"),
-               F.try_to_timestamp(c, F.lit("yyyy-MM-dd HH:mm:ss"))),
+               F.try_to_timestamp(F.concat(c, utc), F.lit("yyyy-MM-dd HH:mm:ssXXX"))),
         F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
-               F.try_to_timestamp(c, F.lit("yyyy-MM-dd"))),
+               F.try_to_timestamp(F.concat(c, F.lit(" 00:00:00"), utc), F.lit("yyyy-MM-dd HH:mm:ssXXX"))),
     )
 
 

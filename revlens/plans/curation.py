@@ -9,7 +9,7 @@ broadcast are the income and ZIP reference lists, after a size check.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -277,18 +277,30 @@ def curate_reviews_incremental(spark: SparkSession, review_raw: DataFrame, busin
     """Merge the review deliveries not yet read into ``table`` and record progress.
 
     Reads rows with ``ingested_at`` from the recorded progress mark (inclusive)
-    up to ``until`` (exclusive; all when None), merges them by review_id so the
-    latest delivery wins wherever it falls, and records ``until`` as the new
-    mark. Running a step again once its mark is recorded writes nothing.
+    up to ``until`` (exclusive; all when None; a naive time is taken as UTC),
+    merges them by review_id so the latest delivery wins wherever it falls,
+    and records ``until`` as the new mark. Running a step again once its mark
+    is recorded writes nothing.
     """
     start = table.last_progress()
-    mark = until.isoformat(sep=" ") if until is not None else "end"
-    if start == "end" or (start is not None and until is not None and start >= mark):
+    if start == "end":
+        return False
+    stop = None
+    if until is not None:
+        stop = until if until.tzinfo else until.replace(tzinfo=timezone.utc)
+    mark = stop.isoformat() if stop is not None else "end"
+    if start is not None and stop is not None and datetime.fromisoformat(start) >= stop:
         return False
     batch = review_raw
+    micros = F.unix_micros("ingested_at")
     if start is not None:
-        batch = batch.where(F.col("ingested_at") >= F.to_timestamp(F.lit(start)))
-    if until is not None:
-        batch = batch.where(F.col("ingested_at") < F.to_timestamp(F.lit(mark)))
+        batch = batch.where(micros >= F.lit(_epoch_micros(datetime.fromisoformat(start))))
+    if stop is not None:
+        batch = batch.where(micros < F.lit(_epoch_micros(stop)))
     targets = review_targets(business, income)
     return table.upsert(shape_review(batch, targets), batch=f"until:{mark}", progress=mark)
+
+
+def _epoch_micros(t: datetime) -> int:
+    delta = t - datetime(1970, 1, 1, tzinfo=timezone.utc)
+    return (delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds

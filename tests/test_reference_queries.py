@@ -73,3 +73,15 @@ def test_matches_reference(spark, name, scale):
     job, sql = CASES[name]
     root = data_root(scale)
     assert_same(job(spark, root), root, sql)
+
+
+def test_event_times_do_not_depend_on_session_time_zone(spark):
+    root = data_root("sf0.01")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        lags = sorted((r.review_id, r.lag_days) for r in quality.late_arrivals_at(spark, root).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    utc = sorted((r.review_id, r.lag_days) for r in quality.late_arrivals_at(spark, root).collect())
+    assert lags == utc and lags
