@@ -74,8 +74,8 @@ def income_by_county(county_income_raw: DataFrame, county_match: str = "full") -
     """County income rows of the served states: (county_key, state, avg_income).
 
     ``county_match='full'`` keys a county by its whole lower-cased name minus a
-    trailing ' county'; ``'first_word'`` keys it by its first word only, as the
-    original job did.
+    trailing ' county'; ``'first_word'`` keys it by its first word only, the legacy
+    rule kept for comparison (multi-word counties miss, shared first words collide).
     """
     label = F.col("_c2")
     head = F.substring_index(label, ",", 1)
@@ -241,8 +241,8 @@ def run_curation_from(spark: SparkSession, business: str, user: str, review: str
                       out: str, source_format: str = "parquet", **options) -> DataFrame:
     """Curate from the five input locations, each read with its fixed schema.
 
-    ``source_format='parquet'`` reads landing tables; ``'original'`` reads the
-    original deliveries: JSON lines for business, user and review, a
+    ``source_format='parquet'`` reads landing tables; ``'delivered'`` reads the
+    files as delivered: JSON lines for business, user and review, a
     headerless CSV for county income and a CSV with a header for ZIP codes.
     """
     from revlens.sources import raw
@@ -251,13 +251,13 @@ def run_curation_from(spark: SparkSession, business: str, user: str, review: str
         pairs = [(business, raw.BIZ_RAW), (user, raw.MEMBER_RAW), (review, raw.REVIEW_RAW),
                  (income, raw.COUNTY_INCOME_RAW), (zips, raw.ZIP_COUNTY_RAW)]
         inputs = [spark.read.schema(schema).parquet(path) for path, schema in pairs]
-    elif source_format == "original":
+    elif source_format == "delivered":
         inputs = [raw.scan_json_lines(spark, business, raw.BIZ_RAW),
                   raw.scan_json_lines(spark, user, raw.MEMBER_RAW),
                   raw.scan_json_lines(spark, review, raw.REVIEW_RAW),
                   raw.scan_headerless_csv(spark, income), raw.scan_header_csv(spark, zips)]
     else:
-        raise ValueError(f"source_format must be 'parquet' or 'original', not {source_format!r}")
+        raise ValueError(f"source_format must be 'parquet' or 'delivered', not {source_format!r}")
     return run_curation(spark, *inputs, out, **options)
 
 

@@ -1,6 +1,6 @@
 """Training set for the deception model: labels attached to review texts, split and balanced.
 
-Label and text lines are matched on (user, date) as the original job did.
+Label and text lines are matched on (user, date), ignoring the product.
 Instead of pairing every label line with every text line of a busy
 (user, date) and reducing afterwards, each side is reduced per key first:
 the smallest pair of a key is its smallest text paired with its smallest

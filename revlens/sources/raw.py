@@ -3,7 +3,7 @@
 Every input is read with a declared schema, never inferred, so undeclared
 fields are ignored and column pruning reaches the file scan. Landing tables
 are Parquet by default; the JSON-lines, CSV and text readers cover the same
-inputs as delivered by the original sources.
+inputs in the formats they are delivered in.
 """
 
 from __future__ import annotations

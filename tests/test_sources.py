@@ -38,7 +38,7 @@ def test_json_csv_and_text_readers(spark, tmp_path):
     assert [tuple(r) for r in parsed] == [(7, 1, 5.0, -1, dt.date(2014, 1, 5))]
 
 
-def test_curation_from_original_files(spark, tmp_path):
+def test_curation_from_delivered_files(spark, tmp_path):
     biz = tmp_path / "business.json"
     biz.write_text(json.dumps({"business_id": "b1", "city": "X", "state": "NV", "postal_code": "89101",
                                "stars": 4.0, "is_open": 1, "categories": "Restaurants",
@@ -55,8 +55,8 @@ def test_curation_from_original_files(spark, tmp_path):
     zips.write_text("zip_code,latitude,longitude,city,state,county\n89101,36.1,-115.1,Las Vegas,NV,Clark\n")
     out = str(tmp_path / "curated")
     counts = curation.run_curation_from(spark, str(biz), str(user), str(rev), str(inc), str(zips), out,
-                                        source_format="original")
+                                        source_format="delivered")
     assert {r.table_name: r.n_rows for r in counts.collect()} == {"business": 1, "user": 1, "review": 1, "income": 1}
     again = curation.run_curation_from(spark, str(biz), str(user), str(rev), str(inc), str(zips), out,
-                                       source_format="original")
+                                       source_format="delivered")
     assert sorted(again.collect()) == sorted(counts.collect())
