@@ -18,6 +18,7 @@ def biz(bid, state="PA", is_open=1, categories="Restaurants, Pizza", price="2",
 
 
 def test_business_filter_and_price(spark):
+    # Listings made up for the test, including deliberately malformed fields.
     rows = [
         biz("kept"),
         biz("closed", is_open=0),
@@ -52,6 +53,7 @@ def test_business_filter_and_price(spark):
 
 
 def income_rows():
+    # Income sheet rows made up for the test, header lines and bad numbers included.
     return [
         ("GEO.id", "x", "GEO.display-label", "", "", "", "", "HH.median"),
         ("Id", "x", "Geography", "", "", "", "", "median"),
@@ -97,6 +99,7 @@ def review(rid, bid, stars=4.0, date="2016-01-05 10:00:00", text="good", user="u
 
 
 def test_reviews_latest_and_parsing(spark):
+    # Reviews below are made up for the test; several carry deliberately bad dates and stars.
     business = spark.createDataFrame([biz("b1", postal="89101"), biz("b2", postal="00000")], BIZ_RAW)
     inc = spark.createDataFrame(income_rows(), COUNTY_INCOME_RAW)
     zips = spark.createDataFrame(zip_rows(), ZIP_COUNTY_RAW)

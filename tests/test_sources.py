@@ -17,6 +17,7 @@ def test_json_csv_and_text_readers(spark, tmp_path):
         {"business_id": "b2", "state": "AZ", "is_open": 1, "categories": "Restaurants", "attributes": None,
          "ingested_at": "2018-01-01T00:00:00Z"},
     ]
+    # Records made up for the test; the last line is deliberately corrupt JSON.
     biz.write_text("\n".join(json.dumps(r) for r in records) + "\n{not json\n")
     df = raw.scan_json_lines(spark, str(biz), raw.BIZ_RAW)
     out = {r.b_id: r for r in curation.curate_business(df.where("business_id IS NOT NULL")).collect()}

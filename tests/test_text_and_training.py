@@ -68,6 +68,7 @@ def test_lemma_dictionary_parsing(spark):
 
 
 def _training_inputs(spark):
+    # Training lines made up for the test; 'junk', blank and impossible-date lines are deliberately corrupt.
     labels = spark.createDataFrame(
         [("7 1 5.0 -1 2014-01-05",), ("7 2 2.0 1 2014-01-05",), ("8 1 4.0 1 2014-1-6",), ("junk",),
          ("9\t3\t3.5\t1\t2014-02-31",), ("  10 4 2.0 1 2015-03-03 extra fields",), ("",)], "line string")
