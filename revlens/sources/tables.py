@@ -7,12 +7,14 @@ A keyed table is a folder of immutable segments plus a commit log:
 
 A segment counts only once its commit record exists, so a write that is
 stopped part-way leaves nothing visible; the next write takes the segment
-number again under a new run id, so nothing is ever overwritten or deleted. Reading unions the committed segments since the last
-full ("base") segment and keeps the latest row per key, so upserting the same
-rows twice, or in another batching, gives the same table. Appends cost only
-the size of the batch; ``compact`` folds the deltas into a new base. Both the
-data and the log are written by Spark itself, so any file system the cluster
-reads works, and no transaction service is needed.
+number again under a new run id, so nothing is ever overwritten or deleted.
+Each segment holds one row per key. Reading starts from the last full
+("base") segment and merges only the keys that later segments touch, keeping
+the latest row per key, so upserting the same rows twice, or in another
+batching, gives the same table. Appends cost only the size of the batch;
+``compact`` folds the deltas into a new base. Both the data and the log are
+written by Spark itself, so any file system the cluster reads works, and no
+transaction service is needed.
 """
 
 from __future__ import annotations
@@ -92,16 +94,28 @@ class KeyedTable:
         bases = [c.seq for c in commits if c.kind == "base"]
         start = max(bases) if bases else commits[0].seq
         live = [c for c in commits if c.seq >= start]
+        base = self._segments(live[:1])
+        if len(live) == 1:
+            return base.drop(SEGMENT_COLUMN)
+        # Every segment holds one row per key. Only keys that later segments
+        # touch need merging; the rest of the base passes through an anti-join
+        # against those keys, which adaptive execution broadcasts while the
+        # deltas are small, so the base is scanned but not shuffled.
+        deltas = self._segments(live[1:])
+        touched = deltas.select(*self.key).distinct()
+        merged = latest_by_key(base.join(touched, self.key, "left_semi").unionByName(deltas), self.key,
+                               self.order + [SEGMENT_COLUMN])
+        return base.join(touched, self.key, "left_anti").unionByName(merged).drop(SEGMENT_COLUMN)
+
+    def _segments(self, commits: list[Row]) -> DataFrame:
+        """Rows of the given committed segments, with their segment number."""
         stored = T.StructType(self.schema.fields + [T.StructField(SEGMENT_COLUMN, T.LongType()),
                                                     T.StructField(RUN_COLUMN, T.StringType())])
-        # Filters on the partition columns only, so the scan lists and reads just the live segments.
-        segs = (self.spark.read.schema(stored).parquet(f"{self.path}/data")
-                .where(F.col(SEGMENT_COLUMN).isin([c.seq for c in live])
-                       & F.col(RUN_COLUMN).isin([c.run for c in live])))
-        if len(live) == 1:
-            return segs.drop(SEGMENT_COLUMN, RUN_COLUMN)
-        order = self.order + [SEGMENT_COLUMN]
-        return latest_by_key(segs.drop(RUN_COLUMN), self.key, order).drop(SEGMENT_COLUMN)
+        # Filters on partition columns only, so the scan lists and reads just these segments.
+        return (self.spark.read.schema(stored).parquet(f"{self.path}/data")
+                .where(F.col(SEGMENT_COLUMN).isin([c.seq for c in commits])
+                       & F.col(RUN_COLUMN).isin([c.run for c in commits]))
+                .drop(RUN_COLUMN))
 
     # -- writing ------------------------------------------------------------
     def _next_seq(self) -> int:

@@ -100,3 +100,13 @@ def test_any_batching_gives_the_same_table(spark, tmp_path_factory, deliveries,
         if part:
             t.upsert(spark.createDataFrame(part, SCHEMA))
     assert rows_of(t) == sorted((k, v, at) for k, (v, at) in expected.items())
+
+
+def test_compaction_keeps_rows_and_later_deltas_still_merge(spark, tmp_path):
+    t = table(spark, tmp_path / "t")
+    t.upsert(spark.createDataFrame([("a", 1, ts(1)), ("b", 1, ts(1))], SCHEMA))
+    t.upsert(spark.createDataFrame([("a", 2, ts(2))], SCHEMA))
+    t.compact()
+    # An older delivery arriving after compaction must not win.
+    t.upsert(spark.createDataFrame([("a", 0, ts(0)), ("c", 3, ts(3))], SCHEMA))
+    assert rows_of(t) == [("a", 2, ts(2)), ("b", 1, ts(1)), ("c", 3, ts(3))]
