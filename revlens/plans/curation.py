@@ -183,6 +183,21 @@ def shape_review(deliveries: DataFrame, targets: DataFrame) -> DataFrame:
         F.col("ingested_at").alias("_ingested_at"), F.col("zip_code").isNotNull().alias("_keep"))
 
 
+def review_changes(deliveries: DataFrame, targets: DataFrame, table: KeyedTable) -> DataFrame:
+    """Rows to merge into a stored review table for a batch of deliveries.
+
+    The latest delivery of each review in the batch is kept when it passes
+    the curation filters, or when the table already holds that review (a
+    failing delivery then replaces it as a tombstone). Failing deliveries of
+    reviews the table never held are not stored, so the table grows with the
+    curated reviews, not with every delivery.
+    """
+    shaped = latest_by_key(shape_review(deliveries, targets), "review_id", ["_ingested_at"])
+    stored = table.read().select("review_id")
+    failing_known = shaped.where(~F.col("_keep")).join(stored, "review_id", "left_semi")
+    return shaped.where(F.col("_keep")).unionByName(failing_known)
+
+
 def curate_reviews(review_raw: DataFrame, business: DataFrame, income: DataFrame) -> DataFrame:
     """Latest delivery of each review, kept when its restaurant is curated and its ZIP has income."""
     current = latest_reviews(review_raw)
@@ -232,7 +247,7 @@ def run_curation(spark: SparkSession, biz_raw: DataFrame, member_raw: DataFrame,
     # Reviews are matched against the stored income and business tables, so
     # they are not recomputed from the raw inputs a second time.
     targets = review_targets(tables["business"].read(), tables["income"].read())
-    tables["review"].upsert(shape_review(review_raw, targets))
+    tables["review"].upsert(review_changes(review_raw, targets, tables["review"]))
     tables["user"].upsert(curate_users(member_raw))
     return curated_counts(spark, tables)
 
@@ -298,7 +313,7 @@ def curate_reviews_incremental(spark: SparkSession, review_raw: DataFrame, busin
     if stop is not None:
         batch = batch.where(micros < F.lit(_epoch_micros(stop)))
     targets = review_targets(business, income)
-    return table.upsert(shape_review(batch, targets), batch=f"until:{mark}", progress=mark)
+    return table.upsert(review_changes(batch, targets, table), batch=f"until:{mark}", progress=mark)
 
 
 def _epoch_micros(t: datetime) -> int:

@@ -163,3 +163,18 @@ def test_shape_and_incremental_merge_match_batch(spark, tmp_path):
     assert merged == batch
     assert {r.review_id for r in merged} == {"r2", "r3"}
     assert [r.review for r in merged if r.review_id == "r3"] == ["first"]
+
+
+def test_failing_delivery_removes_a_stored_review(spark, tmp_path):
+    business = curation.curate_business(spark.createDataFrame([biz("b1", postal="89101"), biz("b2")], BIZ_RAW))
+    income = curation.curate_income(spark.createDataFrame(income_rows(), COUNTY_INCOME_RAW),
+                                    spark.createDataFrame(zip_rows(), ZIP_COUNTY_RAW))
+    table = curation.keyed_tables(spark, str(tmp_path / "out"))["review"]
+    first = spark.createDataFrame([review("r1", "b1", ingested=T0), review("r2", "b2", ingested=T0)], REVIEW_RAW)
+    table.upsert(curation.review_changes(first, curation.review_targets(business, income), table))
+    # Only the curated review is stored; the failing one never was.
+    assert sorted(r.review_id for r in table.read().collect()) == ["r1"]
+    later = spark.createDataFrame([review("r1", "b2", ingested=T1), review("r3", "b2", ingested=T1)], REVIEW_RAW)
+    table.upsert(curation.review_changes(later, curation.review_targets(business, income), table))
+    assert [r.review_id for r in table.read().collect()] == ["r1"]
+    assert curation.read_reviews(table).count() == 0
