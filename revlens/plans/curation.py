@@ -257,8 +257,10 @@ def run_curation_from(spark: SparkSession, business: str, user: str, review: str
     """Curate from the five input locations, each read with its fixed schema.
 
     ``source_format='parquet'`` reads landing tables; ``'delivered'`` reads the
-    files as delivered: JSON lines for business, user and review, a
-    headerless CSV for county income and a CSV with a header for ZIP codes.
+    files as delivered: JSON lines for business, user (join date named
+    ``yelping_since``) and review, a headerless CSV for county income and a
+    CSV with a header for ZIP codes; records without a delivery time take
+    their file's modification time.
     """
     from revlens.sources import raw
 
@@ -268,7 +270,7 @@ def run_curation_from(spark: SparkSession, business: str, user: str, review: str
         inputs = [spark.read.schema(schema).parquet(path) for path, schema in pairs]
     elif source_format == "delivered":
         inputs = [raw.scan_json_lines(spark, business, raw.BIZ_RAW),
-                  raw.scan_json_lines(spark, user, raw.MEMBER_RAW),
+                  raw.scan_user_export(spark, user),
                   raw.scan_json_lines(spark, review, raw.REVIEW_RAW),
                   raw.scan_headerless_csv(spark, income), raw.scan_header_csv(spark, zips)]
     else:

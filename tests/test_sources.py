@@ -45,11 +45,11 @@ def test_curation_from_delivered_files(spark, tmp_path):
                                "stars": 4.0, "is_open": 1, "categories": "Restaurants",
                                "ingested_at": "2018-01-01T00:00:00Z"}) + "\n")
     user = tmp_path / "user.json"
-    user.write_text(json.dumps({"user_id": "u1", "review_count": 2, "member_since": "2015-01-01",
-                                "ingested_at": "2018-01-01T00:00:00Z"}) + "\n")
+    user.write_text(json.dumps({"user_id": "u1", "review_count": 2, "yelping_since": "2015-01-01",
+                                "average_stars": 4.5}) + "\n")
     rev = tmp_path / "review.json"
-    rev.write_text(json.dumps({"review_id": "r1", "business_id": "b1", "user_id": "u1", "stars": 5.0,
-                               "date": "2016-01-05", "text": "fine", "ingested_at": "2018-01-01T00:00:00Z"}) + "\n")
+    rev.write_text(json.dumps({"review_id": "r1", "business_id": "b1", "user_id": "u1", "stars": 5,
+                               "date": "2016-01-05", "text": "fine"}) + "\n")
     inc = tmp_path / "income.csv"
     inc.write_text('a,1,"Clark County, Nevada",1,2,3,4,52000\n')
     zips = tmp_path / "zips.csv"
@@ -61,3 +61,7 @@ def test_curation_from_delivered_files(spark, tmp_path):
     again = curation.run_curation_from(spark, str(biz), str(user), str(rev), str(inc), str(zips), out,
                                        source_format="delivered")
     assert sorted(again.collect()) == sorted(counts.collect())
+    users = curation.keyed_tables(spark, out)["user"].read().collect()
+    assert [(u.user_id, u.member_since) for u in users] == [("u1", dt.date(2015, 1, 1))]
+    stored = curation.read_reviews(curation.keyed_tables(spark, out)["review"]).collect()
+    assert [(r.review_id, r.r_stars) for r in stored] == [("r1", 5)]
