@@ -26,32 +26,51 @@ def similar_pairs(docs: DataFrame, id_col: str, words_col: str, threshold: float
     ``words_col`` holds each document's words; repeats are ignored. Documents
     with fewer than ``min_words`` distinct words are skipped. Columns named in
     ``carry`` are returned for both sides with ``_a`` / ``_b`` suffixes.
+
+    Documents with identical word sets (copies) are collapsed to one set
+    first, so the prefix join and its verification run once per distinct
+    set; the pairs are then expanded back to documents.
     """
     t = Fraction(threshold).limit_denominator(1_000_000)
     num, den = t.numerator, t.denominator
     work_dir(docs.sparkSession)
-    # The word sets feed four branches (frequencies, prefixes, both sides of
-    # the verification), so they are computed once and checkpointed.
-    sets = (docs.select(F.col(id_col).alias("id"), F.array_distinct(words_col).alias("w"), *carry)
-            .withColumn("n", F.size("w")).where(F.col("n") >= min_words)).checkpoint()
-    tokens = sets.select("id", "n", F.explode("w").alias("tok"))
+    # Documents keyed by their sorted word set; checkpointed because both the
+    # set-level join and the expansion read them.
+    members = (docs.select(F.col(id_col).alias("id"), F.array_sort(F.array_distinct(words_col)).alias("w"), *carry)
+               .where(F.size("w") >= min_words)).checkpoint()
+    sets = members.select("w").distinct().withColumn("n", F.size("w"))
+    tokens = sets.select("w", "n", F.explode("w").alias("tok"))
     freq = tokens.groupBy("tok").agg(F.count(F.lit(1)).alias("df"))
     # Overlap needed for Jaccard >= t given |a| = n is ceil(t n); keep n - ceil(t n) + 1 words.
     need = F.expr(f"CAST((n * {num} + {den} - 1) DIV {den} AS INT)")
     ranked = tokens.join(freq, "tok").withColumn(
-        "pos", F.row_number().over(Window.partitionBy("id").orderBy("df", "tok")))
-    prefix = ranked.where(F.col("pos") <= F.col("n") - need + 1).select("id", "n", "tok")
+        "pos", F.row_number().over(Window.partitionBy("w").orderBy("df", "tok")))
+    prefix = ranked.where(F.col("pos") <= F.col("n") - need + 1).select("w", "n", "tok")
     a, b = prefix.alias("a"), prefix.alias("b")
-    cand = (a.join(b, (F.col("a.tok") == F.col("b.tok")) & (F.col("a.id") < F.col("b.id"))
+    cand = (a.join(b, (F.col("a.tok") == F.col("b.tok")) & (F.col("a.w") < F.col("b.w"))
                    & (F.col("b.n") * den >= F.col("a.n") * num) & (F.col("a.n") * den >= F.col("b.n") * num))
-            .select(F.col("a.id").alias("id_a"), F.col("b.id").alias("id_b")).distinct())
-    left = sets.select(F.col("id").alias("id_a"), F.col("w").alias("w_a"),
-                       *[F.col(c).alias(f"{c}_a") for c in carry])
-    right = sets.select(F.col("id").alias("id_b"), F.col("w").alias("w_b"),
-                        *[F.col(c).alias(f"{c}_b") for c in carry])
-    pairs = cand.join(left, "id_a").join(right, "id_b")
+            .select(F.col("a.w").alias("w_a"), F.col("b.w").alias("w_b")).distinct())
     inter = F.size(F.array_intersect("w_a", "w_b"))
     union = F.size(F.array_union("w_a", "w_b"))
-    return (pairs.where(inter * den >= union * num)
-            .select("id_a", "id_b", *[f"{c}_{s}" for c in carry for s in "ab"],
-                    (inter / union).alias("jaccard")))
+    close = (cand.where(inter * den >= union * num)
+             .select("w_a", "w_b", (inter / union).alias("jaccard")))
+    # Identical sets are pairs of their own (Jaccard 1).
+    same = sets.select(F.col("w").alias("w_a"), F.col("w").alias("w_b"), F.lit(1.0).alias("jaccard"))
+    set_pairs = close.unionByName(same)
+    left = members.select(F.col("id").alias("id_a"), F.col("w").alias("w_a"),
+                          *[F.col(c).alias(f"{c}_a") for c in carry])
+    right = members.select(F.col("id").alias("id_b"), F.col("w").alias("w_b"),
+                           *[F.col(c).alias(f"{c}_b") for c in carry])
+    both = (set_pairs.join(left, "w_a").join(right, "w_b")
+            .where((F.col("w_a") != F.col("w_b")) | (F.col("id_a") < F.col("id_b"))))
+    ordered = both.select(
+        F.least("id_a", "id_b").alias("lo"), F.greatest("id_a", "id_b").alias("hi"),
+        *[F.when(F.col("id_a") < F.col("id_b"), F.col(f"{c}_a")).otherwise(F.col(f"{c}_b")).alias(f"{c}_lo")
+          for c in carry],
+        *[F.when(F.col("id_a") < F.col("id_b"), F.col(f"{c}_b")).otherwise(F.col(f"{c}_a")).alias(f"{c}_hi")
+          for c in carry],
+        "jaccard")
+    return (ordered.where(F.col("lo") < F.col("hi"))
+            .select(F.col("lo").alias("id_a"), F.col("hi").alias("id_b"),
+                    *[F.col(f"{c}_{s}").alias(f"{c}_{o}") for c in carry for s, o in (("lo", "a"), ("hi", "b"))],
+                    "jaccard"))

@@ -93,12 +93,15 @@ def test_similar_pairs_match_all_pairs(spark):
     for i in range(80):
         words = rng.sample(vocab, rng.randint(5, 14))
         if i % 4 == 0 and docs:
+            # Copies of the previous document, several of the same set in a row.
             words = list(docs[-1][1])
             if i % 8 == 0:
                 words.append(rng.choice(vocab))
         docs.append((f"d{i:03d}", words))
     df = spark.createDataFrame(docs, "id string, words array<string>")
-    got = {(r.id_a, r.id_b): r.jaccard for r in similar_pairs(df, "id", "words", 0.9, 5).collect()}
+    rows = similar_pairs(df, "id", "words", 0.9, 5).collect()
+    got = {(r.id_a, r.id_b): r.jaccard for r in rows}
+    assert len(rows) == len(got)
     expected = {}
     for (ia, wa), (ib, wb) in itertools.combinations(sorted(docs), 2):
         sa, sb = set(wa), set(wb)
