@@ -34,35 +34,40 @@ def similar_pairs(docs: DataFrame, id_col: str, words_col: str, threshold: float
     t = Fraction(threshold).limit_denominator(1_000_000)
     num, den = t.numerator, t.denominator
     work_dir(docs.sparkSession)
-    # Documents keyed by their sorted word set; checkpointed because both the
+    # Documents keyed by a SHA-256 digest of their sorted word set (collisions
+    # are not a practical concern at 256 bits); checkpointed because both the
     # set-level join and the expansion read them.
-    members = (docs.select(F.col(id_col).alias("id"), F.array_sort(F.array_distinct(words_col)).alias("w"), *carry)
-               .where(F.size("w") >= min_words)).checkpoint()
-    sets = members.select("w").distinct().withColumn("n", F.size("w"))
-    tokens = sets.select("w", "n", F.explode("w").alias("tok"))
+    sorted_words = F.array_sort(F.array_distinct(words_col))
+    members = (docs.select(F.col(id_col).alias("id"), sorted_words.alias("w"), *carry)
+               .where(F.size("w") >= min_words)
+               .withColumn("g", F.sha2(F.array_join("w", "\u0001"), 256))).checkpoint()
+    sets = members.groupBy("g").agg(F.first("w").alias("w")).withColumn("n", F.size("w"))
+    tokens = sets.select("g", "n", F.explode("w").alias("tok"))
     freq = tokens.groupBy("tok").agg(F.count(F.lit(1)).alias("df"))
     # Overlap needed for Jaccard >= t given |a| = n is ceil(t n); keep n - ceil(t n) + 1 words.
     need = F.expr(f"CAST((n * {num} + {den} - 1) DIV {den} AS INT)")
     ranked = tokens.join(freq, "tok").withColumn(
-        "pos", F.row_number().over(Window.partitionBy("w").orderBy("df", "tok")))
-    prefix = ranked.where(F.col("pos") <= F.col("n") - need + 1).select("w", "n", "tok")
+        "pos", F.row_number().over(Window.partitionBy("g").orderBy("df", "tok")))
+    prefix = ranked.where(F.col("pos") <= F.col("n") - need + 1).select("g", "n", "tok")
     a, b = prefix.alias("a"), prefix.alias("b")
-    cand = (a.join(b, (F.col("a.tok") == F.col("b.tok")) & (F.col("a.w") < F.col("b.w"))
+    cand = (a.join(b, (F.col("a.tok") == F.col("b.tok")) & (F.col("a.g") < F.col("b.g"))
                    & (F.col("b.n") * den >= F.col("a.n") * num) & (F.col("a.n") * den >= F.col("b.n") * num))
-            .select(F.col("a.w").alias("w_a"), F.col("b.w").alias("w_b")).distinct())
+            .select(F.col("a.g").alias("g_a"), F.col("b.g").alias("g_b")).distinct())
+    words_a = sets.select(F.col("g").alias("g_a"), F.col("w").alias("w_a"))
+    words_b = sets.select(F.col("g").alias("g_b"), F.col("w").alias("w_b"))
     inter = F.size(F.array_intersect("w_a", "w_b"))
     union = F.size(F.array_union("w_a", "w_b"))
-    close = (cand.where(inter * den >= union * num)
-             .select("w_a", "w_b", (inter / union).alias("jaccard")))
+    close = (cand.join(words_a, "g_a").join(words_b, "g_b").where(inter * den >= union * num)
+             .select("g_a", "g_b", (inter / union).alias("jaccard")))
     # Identical sets are pairs of their own (Jaccard 1).
-    same = sets.select(F.col("w").alias("w_a"), F.col("w").alias("w_b"), F.lit(1.0).alias("jaccard"))
+    same = sets.select(F.col("g").alias("g_a"), F.col("g").alias("g_b"), F.lit(1.0).alias("jaccard"))
     set_pairs = close.unionByName(same)
-    left = members.select(F.col("id").alias("id_a"), F.col("w").alias("w_a"),
+    left = members.select(F.col("id").alias("id_a"), F.col("g").alias("g_a"),
                           *[F.col(c).alias(f"{c}_a") for c in carry])
-    right = members.select(F.col("id").alias("id_b"), F.col("w").alias("w_b"),
+    right = members.select(F.col("id").alias("id_b"), F.col("g").alias("g_b"),
                            *[F.col(c).alias(f"{c}_b") for c in carry])
-    both = (set_pairs.join(left, "w_a").join(right, "w_b")
-            .where((F.col("w_a") != F.col("w_b")) | (F.col("id_a") < F.col("id_b"))))
+    both = (set_pairs.join(left, "g_a").join(right, "g_b")
+            .where((F.col("g_a") != F.col("g_b")) | (F.col("id_a") < F.col("id_b"))))
     ordered = both.select(
         F.least("id_a", "id_b").alias("lo"), F.greatest("id_a", "id_b").alias("hi"),
         *[F.when(F.col("id_a") < F.col("id_b"), F.col(f"{c}_a")).otherwise(F.col(f"{c}_b")).alias(f"{c}_lo")
