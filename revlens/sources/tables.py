@@ -42,6 +42,7 @@ COMMIT_SCHEMA = T.StructType([
 ])
 
 SEGMENT_COLUMN = "seg"
+NULL_KEY = "keyed table rejects a null key"
 RUN_COLUMN = "run"
 
 
@@ -127,22 +128,23 @@ class KeyedTable:
         missing = [f.name for f in self.schema.fields if f.name not in df.columns]
         if missing:
             raise ValueError(f"missing columns for {self.path}: {missing}")
-        rows = df.select([F.col(f.name).cast(f.dataType) for f in self.schema.fields])
+        # A null key fails the write itself, so its segment is never committed.
+        checked = {k: F.when(F.col(k).isNull(), F.raise_error(F.lit(f"{NULL_KEY}: {k} in {self.path}")))
+                      .otherwise(F.col(k)) for k in self.key}
+        rows = df.select([checked.get(f.name, F.col(f.name)).cast(f.dataType).alias(f.name)
+                          for f in self.schema.fields])
         if partitions:
             rows = rows.repartition(partitions, *self.key)
         seq = self._next_seq()
         run = uuid.uuid4().hex
         target = f"{self.path}/data/{SEGMENT_COLUMN}={seq}/{RUN_COLUMN}={run}"
-        rows.write.mode("errorifexists").parquet(target)
-        # Validate the written files (a cheap scan of the key columns) before
-        # committing, so a segment with a null key never becomes visible.
-        check = self.spark.read.schema(self.schema).parquet(target).agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count_if(reduce(lambda a, b: a | b, [F.col(k).isNull() for k in self.key])).alias("null_keys"),
-        ).first()
-        if check.null_keys:
-            raise ValueError(f"{check.null_keys} rows with a null key in a write to {self.path}")
-        written = check.rows
+        try:
+            rows.write.mode("errorifexists").parquet(target)
+        except Exception as exc:
+            if NULL_KEY in str(exc):
+                raise ValueError(f"null key in a write to {self.path}") from exc
+            raise
+        written = None
         record = Row(seq=seq, kind=kind, batch=batch, progress=progress, rows=written,
                      committed_at=datetime.now(timezone.utc).isoformat(), run=run)
         (self.spark.createDataFrame([record], COMMIT_SCHEMA).coalesce(1)
