@@ -70,12 +70,13 @@ def term_counts(reviews: DataFrame, dictionary: DataFrame, stop_words: Sequence[
             .groupBy("business_id", "term").agg(F.count(F.lit(1)).alias("n")))
 
 
-def top_terms(counts: DataFrame, k: int = TOP_TERMS) -> DataFrame:
-    """The ``k`` most frequent terms per restaurant (ties by term), with weight = n / top n."""
-    w = Window.partitionBy("business_id").orderBy(F.desc("n"), F.asc("term"))
+def top_terms(counts: DataFrame, k: int = TOP_TERMS, by: Sequence[str] = ("business_id",)) -> DataFrame:
+    """The ``k`` most frequent terms per group (ties by term), with weight = n / the group's top n."""
+    by = list(by)
+    w = Window.partitionBy(*by).orderBy(F.desc("n"), F.asc("term"))
     top = counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    return top.select("business_id", F.col("rank").cast("int"), "term", "n",
-                      (F.col("n") / F.max("n").over(Window.partitionBy("business_id"))).alias("weight"))
+    return top.select(*by, F.col("rank").cast("int"), "term", "n",
+                      (F.col("n") / F.max("n").over(Window.partitionBy(*by))).alias("weight"))
 
 
 def busiest_business(reviews: DataFrame) -> DataFrame:
@@ -96,6 +97,21 @@ def top_terms_for(reviews: DataFrame, dictionary: DataFrame, business_ids: Seque
     return top_terms(term_counts(chosen, dictionary), k)
 
 
+def top_terms_by_state(business: DataFrame, reviews: DataFrame, dictionary: DataFrame, k: int = TOP_TERMS,
+                       ) -> DataFrame:
+    """Term profile per served state and review year: the ``k`` most frequent terms, for regional word clouds.
+
+    Terms are made exactly as for restaurant profiles; reviews without a date
+    are left out. Counting is a partial aggregation on (state, year, term).
+    """
+    states = business.select(F.col("b_id").alias("business_id"), "state")
+    dated = (reviews.where(F.col("r_date").isNotNull()).join(states, "business_id")
+             .withColumn("year", F.year("r_date")))
+    counts = (text.term_rows(dated, dictionary, keep=("state", "year"))
+              .groupBy("state", "year", "term").agg(F.count(F.lit(1)).alias("n")))
+    return top_terms(counts, k, by=("state", "year"))
+
+
 def lemmatize_terms(reviews: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Every distinct token of curated reviews with its lemma, dictionary hit and occurrences."""
     counts = (text.token_rows(reviews, keep=()).groupBy("token")
@@ -184,6 +200,23 @@ TOP_TERMS_BUSINESS_SQL = curated_sql(_TERMS_SQL + """
 SELECT * FROM ranked WHERE rank <= 100 AND business_id = (
   SELECT business_id FROM reviews GROUP BY 1 ORDER BY count(*) DESC, business_id LIMIT 1)
 """)
+TOP_TERMS_BY_STATE_SQL = curated_sql(_TERMS_SQL + f"""
+, state_toks AS (
+  SELECT b.state, CAST(year(r.r_date) AS INTEGER) AS year, unnest(regexp_extract_all(
+           regexp_replace(coalesce(r.review, ''), '[^0-9A-Za-z ,]', '', 'g'), '[0-9A-Za-z]+')) AS token
+  FROM reviews r JOIN business b ON r.business_id = b.b_id WHERE r.r_date IS NOT NULL
+), state_terms AS (
+  SELECT state, year, coalesce(l.lemma, t.token) AS term FROM state_toks t LEFT JOIN lookup l ON t.token = l.form
+), state_counts AS (
+  SELECT state, year, term, count(*) AS n FROM state_terms
+  WHERE lower(term) NOT IN ({_STOP_WORDS_SQL}) GROUP BY 1, 2, 3
+)
+SELECT * FROM (
+  SELECT state, year,
+         CAST(row_number() OVER (PARTITION BY state, year ORDER BY n DESC, term) AS INTEGER) AS rank,
+         term, n, n / max(n) OVER (PARTITION BY state, year) AS weight
+  FROM state_counts) WHERE rank <= 100
+""")
 LEMMATIZE_TERMS_SQL = curated_sql(_TERMS_SQL + """
 SELECT t.token, coalesce(l.lemma, t.token) AS lemma, l.form IS NOT NULL AS in_dictionary, count(*) AS n
 FROM toks t LEFT JOIN lookup l ON t.token = l.form GROUP BY 1, 2, 3
@@ -243,6 +276,11 @@ def top_terms_business_at(spark: SparkSession, root: str, business_ids: Sequence
     return top_terms_for(c.reviews, _dictionary(c), business_ids)
 
 
+def top_terms_by_state_at(spark: SparkSession, root: str) -> DataFrame:
+    c = Curated(spark, root)
+    return top_terms_by_state(c.business, c.reviews, _dictionary(c))
+
+
 def lemmatize_terms_at(spark: SparkSession, root: str) -> DataFrame:
     c = Curated(spark, root)
     return lemmatize_terms(c.reviews, _dictionary(c))

@@ -62,6 +62,7 @@ CASES = {
     "top_terms_all": (terms.top_terms_all_at, terms.TOP_TERMS_ALL_SQL),
     "top_terms_business": (terms.top_terms_business_at, terms.TOP_TERMS_BUSINESS_SQL),
     "lemmatize_terms": (terms.lemmatize_terms_at, terms.LEMMATIZE_TERMS_SQL),
+    "top_terms_by_state": (terms.top_terms_by_state_at, terms.TOP_TERMS_BY_STATE_SQL),
     "approx_top_terms": (terms.approx_top_terms_at, terms.APPROX_TOP_TERMS_SQL),
     "near_duplicate_reviews": (terms.near_duplicate_reviews_at, terms.NEAR_DUPLICATE_REVIEWS_SQL),
 }
