@@ -20,7 +20,6 @@ transaction service is needed.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 import uuid
 from datetime import datetime, timezone
 
