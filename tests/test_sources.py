@@ -65,3 +65,14 @@ def test_curation_from_delivered_files(spark, tmp_path):
     assert [(u.user_id, u.member_since) for u in users] == [("u1", dt.date(2015, 1, 1))]
     stored = curation.read_reviews(curation.keyed_tables(spark, out)["review"]).collect()
     assert [(r.review_id, r.r_stars) for r in stored] == [("r1", 5)]
+
+
+def test_command_line_runs_an_analysis(spark, tmp_path, capsys):
+    from compare import data_root
+    from revlens.__main__ import analyses, main
+
+    assert {"curate_reviews", "top_terms_all", "score_reviews"} <= set(analyses())
+    out = str(tmp_path / "rejects")
+    assert main(["run", "business_drop_reasons", data_root("sf0.01"), out]) == 0
+    counts = {r.reason: r.n_businesses for r in spark.read.parquet(out).collect()}
+    assert counts["kept"] == 61
