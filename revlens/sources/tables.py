@@ -86,14 +86,21 @@ class KeyedTable:
         return any(c.batch == batch for c in self.commits())
 
     # -- reading ------------------------------------------------------------
-    def read(self) -> DataFrame:
-        """Current rows: one per key. A table never written reads as empty."""
+    def read(self, merge: bool = True) -> DataFrame:
+        """Current rows: one per key. A table never written reads as empty.
+
+        ``merge=False`` returns the live segments' rows as they are, for
+        append-only tables whose writes never share a key (such as per-batch
+        deltas keyed by batch id), skipping the merge.
+        """
         commits = self.commits()
         if not commits:
             return self.spark.createDataFrame([], self.schema)
         bases = [c.seq for c in commits if c.kind == "base"]
         start = max(bases) if bases else commits[0].seq
         live = [c for c in commits if c.seq >= start]
+        if not merge:
+            return self._segments(live).drop(SEGMENT_COLUMN)
         base = self._segments(live[:1])
         if len(live) == 1:
             return base.drop(SEGMENT_COLUMN)
