@@ -50,14 +50,24 @@ def training_rows(split: DataFrame) -> DataFrame:
     return oversample(split).where(F.col("split") == "train").select("user_id", F.col("text").alias(TEXT), "label")
 
 
+# Rows per partition of the fit input: each L-BFGS iteration is one pass with
+# one task per partition, so small training sets use few partitions.
+FIT_ROWS_PER_PARTITION = 50_000
+
+
 def fit_model(split: DataFrame, **params) -> PipelineModel:
     """Fit the pipeline on the oversampled train rows of ``split`` (rows of train_test_split with text).
 
-    The fit rows are persisted while the iterative fit runs, then released.
+    The fit rows are persisted while the iterative fit runs, then released;
+    their partition count follows their size (never more than they arrive in).
     """
     rows = training_rows(split).persist()
     try:
-        return deception_pipeline(**params).fit(rows)
+        n = rows.count()
+        parts = rows.rdd.getNumPartitions()
+        wanted = max(1, min(parts, -(-n // FIT_ROWS_PER_PARTITION)))
+        fit_rows = rows.coalesce(wanted) if wanted < parts else rows
+        return deception_pipeline(**params).fit(fit_rows)
     finally:
         rows.unpersist()
 
