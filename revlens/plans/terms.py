@@ -63,6 +63,28 @@ def business_corpus(reviews: DataFrame) -> DataFrame:
                           F.array_join(texts, ", ").alias("document"))
 
 
+def business_corpus_pages(reviews: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Each restaurant's non-null texts in review_id order, in pages of bounded size.
+
+    Reviews are range-partitioned on (business_id, review_id): Spark samples
+    the keys to cut balanced ranges, so a restaurant with millions of reviews
+    spans many partitions. Every (restaurant, partition) becomes one page;
+    pages are numbered from 1 in key order, so joining the documents of a
+    restaurant's pages with ', ' gives its whole ``business_corpus`` document
+    while no row or task holds more than one partition's share.
+    """
+    n = partitions or int(reviews.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    texts = reviews.where(F.col("review").isNotNull()).select("business_id", "review_id", "review")
+    ranged = texts.repartitionByRange(n, "business_id", "review_id").withColumn("_part", F.spark_partition_id())
+    pages = ranged.groupBy("business_id", "_part").agg(
+        F.array_sort(F.collect_list(F.struct("review_id", "review"))).alias("_r"))
+    order = Window.partitionBy("business_id").orderBy("_part")
+    texts_col = F.transform("_r", lambda r: r["review"])
+    return pages.select("business_id", F.row_number().over(order).alias("page"),
+                        F.size("_r").alias("n_texts"), texts_col.alias("reviews"),
+                        F.array_join(texts_col, ", ").alias("document"))
+
+
 def term_counts(reviews: DataFrame, dictionary: DataFrame, stop_words: Sequence[str] | None = None,
                 ) -> DataFrame:
     """(business_id, term, n): lemmatised, non-stop-word term counts per restaurant."""
@@ -260,6 +282,10 @@ def business_corpus_at(spark: SparkSession, root: str) -> DataFrame:
     return business_corpus(Curated(spark, root).reviews)
 
 
+def business_corpus_pages_at(spark: SparkSession, root: str) -> DataFrame:
+    return business_corpus_pages(Curated(spark, root).reviews)
+
+
 def term_counts_all_at(spark: SparkSession, root: str) -> DataFrame:
     c = Curated(spark, root)
     return term_counts(c.reviews, _dictionary(c))

@@ -117,3 +117,16 @@ def test_split_is_stable_under_repartitioning(spark):
     # The documented bucket of a known key.
     one = spark.createDataFrame([("r1",)], "user_id string")
     assert one.select(training.split_bucket("user_id")).first()[0] == 1848487711
+
+
+def test_corpus_pages_concatenate_to_the_corpus(spark):
+    # Review texts made up for the test; one restaurant holds most of them.
+    rows = [(f"r{i:04d}", "hot" if i % 5 else f"b{i % 3}", None if i % 17 == 0 else f"text {i}") for i in range(400)]
+    reviews = spark.createDataFrame(rows, "review_id string, business_id string, review string")
+    whole = {r.business_id: r.document for r in terms.business_corpus(reviews).collect()}
+    pages = terms.business_corpus_pages(reviews, partitions=7).collect()
+    assert max(r.page for r in pages if r.business_id == "hot") > 1
+    joined = {}
+    for r in sorted(pages, key=lambda r: (r.business_id, r.page)):
+        joined.setdefault(r.business_id, []).append(r.document)
+    assert {b: ", ".join(d) for b, d in joined.items()} == {b: d for b, d in whole.items() if d}
