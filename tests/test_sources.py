@@ -76,3 +76,18 @@ def test_command_line_runs_an_analysis(spark, tmp_path, capsys):
     assert main(["run", "business_drop_reasons", data_root("sf0.01"), out]) == 0
     counts = {r.reason: r.n_businesses for r in spark.read.parquet(out).collect()}
     assert counts["kept"] == 61
+
+
+def test_command_line_trains_and_scores(spark, tmp_path):
+    from compare import data_root
+    from revlens.__main__ import main
+    from revlens.plans import deception
+
+    root = data_root("sf0.01")
+    model = str(tmp_path / "model")
+    out = str(tmp_path / "scored")
+    assert main(["train", root, model]) == 0
+    assert main(["score", root, model, out]) == 0
+    scored = deception.read_export(spark, out)
+    assert scored.count() == 1801
+    assert {r.prediction for r in scored.select("prediction").distinct().collect()} <= {0.0, 1.0}
