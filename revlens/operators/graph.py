@@ -50,10 +50,11 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
     current = oriented.checkpoint()
     for _ in range(max_rounds):
         current = _small_star(_large_star(current)).checkpoint()
-        # A forest of stars: no node is both the larger end of one edge and the smaller end of another.
-        centres = current.select(F.col("b").alias("n"))
-        leaves = current.select(F.col("a").alias("n"))
-        if centres.join(leaves, "n", "left_semi").limit(1).count() == 0:
+        # A forest of stars: every larger end has one edge, and none is also the smaller end of an edge.
+        ends = current.select(F.col("a").alias("n"), F.lit(1).alias("edges")).unionByName(
+            current.select(F.col("b").alias("n"), F.lit(0).alias("edges")).distinct())
+        crowded = ends.groupBy("n").agg(F.sum("edges").alias("up"), F.min("edges").alias("centre"))
+        if crowded.where((F.col("up") > 1) | ((F.col("up") == 1) & (F.col("centre") == 0))).isEmpty():
             break
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
