@@ -13,9 +13,9 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from revlens.llm.inputs import table
 from revlens.llm.tokens import slices
@@ -92,23 +92,25 @@ def learn(labelled: DataFrame, text: str = "text", language: str = "lang") -> di
     return dict(sorted(profiles.items()))
 
 
-def identify(docs: DataFrame, profiles: dict[str, np.ndarray], key: str = "doc_id", text: str = "text") -> DataFrame:
-    """(key, lang_pred, score) for each row, from its whole text.
+def identify(docs: DataFrame, profiles: dict[str, np.ndarray], text: str = "text",
+             keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The columns ``keep`` of each row with lang_pred and score, from its whole text.
 
     ``score`` is the cosine with the language's profile, 0 if negative. A text
     without letters, a null text, or any text if there are no profiles, is
-    ``und`` with score 0. Equal cosines go to the first language by name. Null
-    and repeated keys are kept; other columns are not read.
+    ``und`` with score 0. Equal cosines go to the first language by name. Nulls
+    and repeated rows are kept, columns named like the two new ones are left
+    out, and columns not in ``keep`` are not read.
     """
     names = list(profiles)
     units = np.stack([v / max(np.linalg.norm(v), 1e-12) for v in profiles.values()]) if names else None
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for whole in slices(batch, 1):
+            for whole in slices(batch, 0):
                 for i in range(0, len(whole), GROUP_TEXTS):
                     part = whole.slice(i, GROUP_TEXTS)
-                    codes = [trigrams(t) for t in part.column(1).to_pylist()]
+                    codes = [trigrams(t) for t in part.column(0).to_pylist()]
                     found, scores = [UNKNOWN] * len(part), np.zeros(len(part))
                     if names:
                         vectors = bundle(codes, list(range(len(part))), len(part))
@@ -117,11 +119,13 @@ def identify(docs: DataFrame, profiles: dict[str, np.ndarray], key: str = "doc_i
                         some = np.array([len(c) > 0 for c in codes])
                         found = [names[b] if s else UNKNOWN for b, s in zip(best, some)]
                         scores = np.where(some, cosines.max(1).clip(0, 1), 0)
-                    yield pa.RecordBatch.from_arrays([part.column(0), pc.cast(pa.array(found), pa.string()),
-                                                      pa.array(scores)], names=["key", "lang_pred", "score"])
+                    yield pa.RecordBatch.from_arrays([*part.columns[1:], pa.array(found, pa.string()), pa.array(scores)],
+                                                     names=[*carried, "lang_pred", "score"])
 
-    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    return rows.mapInArrow(run, f"key {rows.schema['key'].dataType.simpleString()}, lang_pred string, score double")
+    carried = [c for c in keep if c not in ("lang_pred", "score")]
+    kept = docs.select(*carried)
+    return docs.select(F.col(text).alias("_text"), *carried).mapInArrow(
+        run, StructType([*kept.schema, StructField("lang_pred", StringType()), StructField("score", DoubleType())]))
 
 
 def held_out(key: Column) -> Column:
@@ -133,4 +137,4 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     """Predicted language of all documents, learned from two thirds of them."""
     docs = table(spark, root, "documents")
     found = identify(docs, learn(docs.where(~held_out(F.col("doc_id")))))
-    return found.select(F.col("key").alias("doc_id"), held_out(F.col("key")).alias("held_out"), "lang_pred", "score")
+    return found.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")

@@ -249,20 +249,22 @@ def repeated(rows: DataFrame, window: int = WINDOW) -> DataFrame:
     return out
 
 
-def without_repeats(docs: DataFrame, window: int = WINDOW, key: str = "doc_id", text: str = "text") -> DataFrame:
+def without_repeats(docs: DataFrame, window: int = WINDOW, key: str = "doc_id", text: str = "text",
+                    keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """Cut every byte that lies in a repeated string of ``window`` bytes.
 
-    Returns a row for each input row: ``key``, n_bytes, n_removed, n_spans
-    (maximal stretches cut) and kept (binary, what is left). Strings are judged
+    Returns the columns ``keep`` of each input row with n_bytes, n_removed,
+    n_spans (maximal stretches cut) and kept (binary, what is left). Strings are judged
     on the input, within and across documents, and all their occurrences go. A
     null text is empty. Repeated rows repeat each other's text. Null keys are
-    like others, an empty table gives an empty result, and other columns are
-    not read.
+    like others, an empty table gives an empty result, columns named like the
+    new ones are left out, and columns not in ``keep`` are not read.
     """
     raw = F.coalesce(F.col(text), F.lit("")).cast("binary")
-    rows = docs.select(F.col(key).alias("id"), raw.alias("raw")).select(
-        F.struct("id", F.xxhash64("raw").alias("seal")).alias("key"), "raw")
-    spans = repeated(rows, window).groupBy("key").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
+    carried = [c for c in keep if c not in ("n_bytes", "n_removed", "n_spans", "kept")]
+    rows = docs.select(F.struct(F.col(key).alias("id"), F.xxhash64(raw).alias("seal")).alias("key"), raw.alias("raw"),
+                       F.struct(*carried).alias("rest"))
+    spans = repeated(rows.select("key", "raw"), window).groupBy("key").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -271,11 +273,12 @@ def without_repeats(docs: DataFrame, window: int = WINDOW, key: str = "doc_id",
                 columns = list(zip(*cut)) if cut else [[]] * 4
                 kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
                 yield pa.RecordBatch.from_arrays([part.column(0), *(pa.array(c, k) for c, k in zip(columns, kinds))],
-                                                 names=["key", "n_bytes", "n_removed", "n_spans", "kept"])
+                                                 names=["rest", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    joined = rows.join(spans, "key", "left").select(F.col("key.id").alias("key"), "raw", "spans")
-    kind = docs.schema[key].dataType.simpleString()
-    return joined.mapInArrow(run, f"key {kind}, n_bytes long, n_removed long, n_spans long, kept binary").withColumnRenamed("key", key)
+    kind = rows.schema["rest"].dataType.simpleString()
+    return (rows.join(spans, "key", "left").select("rest", "raw", "spans")
+            .mapInArrow(run, f"rest {kind}, n_bytes long, n_removed long, n_spans long, kept binary")
+            .select("rest.*", "n_bytes", "n_removed", "n_spans", "kept"))
 
 
 def cut_spans(raw: bytes, spans: list[dict]) -> tuple[int, int, int, bytes]:
