@@ -236,19 +236,21 @@ def run_curation(spark: SparkSession, biz_raw: DataFrame, member_raw: DataFrame,
                  states: Sequence[str] = SERVED_STATES, county_match: str = "full") -> DataFrame:
     """Curate all five inputs into the four keyed tables under ``out``.
 
-    Each table is upserted by key, so rerunning, or restarting a stopped run,
-    leaves the same tables. Returns (table_name, n_rows) read back from storage.
+    Each table is replaced as a whole, so a rerun follows changed inputs: a
+    restaurant that has closed leaves the tables with its reviews. Returns
+    (table_name, n_rows) read back from storage.
     """
     tables = keyed_tables(spark, out)
     income = curate_income(county_income_raw, zip_county_raw, states, county_match)
     business = curate_business(biz_raw, states)
-    tables["income"].upsert(income)
-    tables["business"].upsert(business)
+    tables["income"].replace(income)
+    tables["business"].replace(business)
     # Reviews are matched against the stored income and business tables, so
     # they are not recomputed from the raw inputs a second time.
     targets = review_targets(tables["business"].read(), tables["income"].read())
-    tables["review"].upsert(review_changes(review_raw, targets, tables["review"]))
-    tables["user"].upsert(curate_users(member_raw))
+    current = latest_by_key(shape_review(review_raw, targets), "review_id", ["_ingested_at"])
+    tables["review"].replace(current.where("_keep"))
+    tables["user"].replace(curate_users(member_raw))
     return curated_counts(spark, tables)
 
 

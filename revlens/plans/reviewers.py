@@ -116,15 +116,15 @@ GROUP BY 1, 2 HAVING count(DISTINCT r.review_id) >= 2
 """)
 
 
-def approx_distinct_reviewers(reviews: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per restaurant: exact review count and a HyperLogLog++ estimate of distinct reviewers.
+def approx_distinct_reviewers(reviews: DataFrame) -> DataFrame:
+    """Per restaurant: its reviews and its distinct reviewers, both counted exactly.
 
-    Each group keeps a fixed-size sketch (a few kilobytes at ``rsd`` 0.01)
-    that merges across partitions, so memory per business does not grow
-    with its reviews.
+    A sketch would be far off where a restaurant has only a few reviewers.
+    Spark first reduces to (restaurant, user) pairs, spread over all tasks, so
+    memory does not grow with a restaurant's reviews.
     """
     return reviews.groupBy("business_id").agg(
-        F.count(F.lit(1)).alias("n_reviews"), F.approx_count_distinct("user_id", rsd).alias("n_users_est"))
+        F.count(F.lit(1)).alias("n_reviews"), F.count_distinct("user_id").alias("n_users_est"))
 
 
 # -- runners -----------------------------------------------------------------

@@ -84,9 +84,11 @@ def resume_curation_at(spark: SparkSession, root: str, cut: datetime = RESUME_CU
                        out: str | None = None) -> DataFrame:
     """Curate reviews up to ``cut``, stop, then resume from the recorded progress."""
     c = Curated(spark, root)
-    tables = curation.keyed_tables(spark, out or fresh_dir(spark, "resumed"))
+    out = out or fresh_dir(spark, "resumed")
     business, income = c.business, c.income
-    curation.curate_reviews_incremental(spark, c.raw.review_raw, business, income, tables["review"], until=cut)
-    # The second run starts from nothing but the table folder.
-    curation.curate_reviews_incremental(spark, c.raw.review_raw, business, income, tables["review"])
-    return curation.read_reviews(tables["review"])
+    curation.curate_reviews_incremental(spark, c.raw.review_raw, business, income,
+                                        curation.keyed_tables(spark, out)["review"], until=cut)
+    # The second run opens the table anew and knows nothing but what its folder holds.
+    table = curation.keyed_tables(spark, out)["review"]
+    curation.curate_reviews_incremental(spark, c.raw.review_raw, business, income, table)
+    return curation.read_reviews(table)

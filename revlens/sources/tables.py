@@ -73,7 +73,9 @@ class KeyedTable:
             try:
                 log = self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.path}/commits")
                 self._commits = log.dropDuplicates(["seq"]).orderBy("seq").collect()
-            except AnalysisException:
+            except AnalysisException as error:
+                if error.getCondition() != "PATH_NOT_FOUND":
+                    raise
                 self._commits = []
         return list(self._commits)
 

@@ -10,6 +10,13 @@ from revlens.plans import ratings, reviewers
 from revlens.plans.inputs import Curated
 
 
+def test_distinct_reviewers_of_restaurants_with_few(spark):
+    rows = spark.range(3000).selectExpr("id as business_id", "explode(sequence(0, id % 20)) as n").selectExpr(
+        "business_id", "business_id * 100 + n as user_id")
+    found = reviewers.approx_distinct_reviewers(rows)
+    assert found.where("abs(n_users_est - (business_id % 20 + 1)) > 0.1 * (business_id % 20 + 1)").isEmpty()
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_distinct_reviewer_estimates_within_ten_percent(spark, scale):
     root = data_root(scale)

@@ -39,6 +39,16 @@ def test_components_match_union_find(spark):
     assert got == {n: c for n, c in expected.items()}
 
 
+def test_components_of_sparse_two_sided_graphs(spark):
+    graphs = [[("u1", "v1"), ("u3", "v1"), ("u2", "v2"), ("u3", "v2")]]
+    for seed in range(4):
+        rng = random.Random(seed)
+        graphs.append([(f"u{rng.randrange(60):02d}", f"v{rng.randrange(50):02d}") for _ in range(55)])
+    for edges in graphs:
+        df = spark.createDataFrame(edges, "src string, dst string")
+        assert {r.node: r.component for r in connected_components(df).collect()} == union_find(edges)
+
+
 def test_hits_matches_power_iteration(spark):
     rng = random.Random(3)
     edges = sorted({(f"u{rng.randrange(30)}", f"b{rng.randrange(8)}") for _ in range(70)})

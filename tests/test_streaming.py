@@ -4,7 +4,7 @@ import datetime as dt
 from collections import defaultdict
 
 from revlens.plans import curation
-from revlens.sources.raw import BIZ_RAW, COUNTY_INCOME_RAW, REVIEW_RAW, ZIP_COUNTY_RAW
+from revlens.sources.raw import BIZ_RAW, COUNTY_INCOME_RAW, MEMBER_RAW, REVIEW_RAW, ZIP_COUNTY_RAW
 from revlens.streaming import reviews as streams
 
 
@@ -64,6 +64,33 @@ def test_curation_stream_survives_a_restart_and_equals_batch(spark, tmp_path):
     assert [r[4] for r in streamed if r[0] == "r1"] == ["good, edited"]
 
 
+def test_a_new_checkpoint_loses_no_deliveries(spark, tmp_path):
+    business, income = setup(spark)
+    for landing, rows in (("one", FIRST), ("two", SECOND)):
+        land(spark, str(tmp_path / landing), rows)
+        table = curation.keyed_tables(spark, str(tmp_path / "tables"))["review"]
+        streams.curate_stream(streams.review_stream(spark, str(tmp_path / landing)), business, income, table,
+                              str(tmp_path / f"check-{landing}"))
+    table = curation.keyed_tables(spark, str(tmp_path / "tables"))["review"]
+    assert {r.review_id: r.review for r in curation.read_reviews(table).collect()} == {
+        "r1": "good, edited", "r2": "moved", "r3": "fine", "r5": "bad"}
+
+
+def test_a_closed_restaurant_leaves_the_curated_tables(spark, tmp_path):
+    open_now = ("b1", "A", "X", "NV", "89101", 36.1, -115.1, 4.0, 3, 1, None, "Restaurants", t(1))
+    other = ("b2", "B", *open_now[2:])
+    closed = (*open_now[:9], 0, None, "Restaurants", t(9))
+    users = spark.createDataFrame([], MEMBER_RAW)
+    income = spark.createDataFrame([("a", "1", "Clark County, Nevada", "", "", "", "", "52000")], COUNTY_INCOME_RAW)
+    zips = spark.createDataFrame([("89101", "", "", "", "NV", "Clark")], ZIP_COUNTY_RAW)
+    counts = []
+    for listings in ([open_now, other], [open_now, other, closed]):
+        found = curation.run_curation(spark, spark.createDataFrame(listings, BIZ_RAW), users,
+                                      spark.createDataFrame(FIRST, REVIEW_RAW), income, zips, str(tmp_path / "out"))
+        counts.append({r.table_name: r.n_rows for r in found.collect()})
+    assert [(c["business"], c["review"]) for c in counts] == [(2, 3), (1, 1)]
+
+
 def test_daily_counts_follow_late_and_changed_deliveries(spark, tmp_path):
     landing = str(tmp_path / "landing")
     deltas = streams.day_delta_table(spark, str(tmp_path / "deltas"))
