@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revlens.llm import range_coder
-from revlens.llm.inputs import table
+from revlens.llm.inputs import stored, table
 from revlens.llm.tokens import encode_texts, slices, tokenizer_file, word_memory
 from revlens.session import fresh_dir
 
@@ -66,7 +66,8 @@ def read_token_file(spark: SparkSession, path: str) -> DataFrame:
     segments = spark.read.parquet(path)
     kind = segments.schema["keys"].dataType.elementType
     before = Window.orderBy("segment").rowsBetween(Window.unboundedPreceding, -1)  # one small row for each segment
-    starts = segments.select("segment", F.coalesce(F.sum(F.col("n").cast("long")).over(before), F.lit(0)).alias("base"))
+    starts = stored(segments.select("segment", F.coalesce(F.sum(F.col("n").cast("long")).over(before), F.lit(0)).alias("base")),
+                    "segment-starts")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -78,11 +79,10 @@ def read_token_file(spark: SparkSession, path: str) -> DataFrame:
                 packed = pa.Array.from_buffers(pa.binary(), len(ends), [
                     None, pa.py_buffer((4 * offsets).astype(np.int32)), pa.py_buffer(ids)])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(ends), one["segment"].as_py())), one["keys"].values, pa.array(offsets[:-1]), packed],
-                    names=["segment", "key", "place", "ids"])
+                    [one["keys"].values, pa.array(one["base"].as_py() + offsets[:-1]), packed], names=["key", "start", "ids"])
 
-    documents = segments.mapInArrow(read, f"segment long, key {kind.simpleString()}, place long, ids binary")
-    return documents.join(starts, "segment").select("key", (F.col("base") + F.col("place")).alias("start"), "ids")
+    # Joined while still coded, so that decoded ids are never shuffled.
+    return segments.join(starts, "segment").mapInArrow(read, f"key {kind.simpleString()}, start long, ids binary")
 
 
 def token_file_documents(spark: SparkSession, root: str) -> DataFrame:
