@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revlens.config import RESTAURANT_MARK, SERVED_STATES
@@ -10,6 +10,7 @@ from revlens.functions.columns import event_time, iso_date_prefix, whole_stars
 from revlens.operators.keyed import join_small
 from revlens.plans import curation
 from revlens.plans.inputs import Curated, curated_sql
+from revlens.sources.tables import quarantined
 
 LOOKUP_ROWS = curation.LOOKUP_ROWS
 
@@ -86,18 +87,16 @@ def referential_integrity(review_raw: DataFrame, biz_raw: DataFrame, member_raw:
     matched = income.select(F.col("zip_code").alias("_m"))
     income_check = (served_zips.join(matched, F.col("zip_code") == F.col("_m"), "left")
                     .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("_m").isNull()).alias("bad")))
-    return (review_checks.select(F.lit("review_business").alias("check"), F.col("n").alias("n_checked"),
-                                 F.col("bad_business").alias("n_failed"))
-            .unionByName(review_checks.select(F.lit("review_user").alias("check"),
-                                              F.col("n_user").alias("n_checked"),
-                                              F.col("bad_user").alias("n_failed")))
-            .unionByName(review_checks.select(F.lit("review_null_user").alias("check"),
-                                              F.col("n").alias("n_checked"),
-                                              F.col("null_user").alias("n_failed")))
-            .unionByName(zip_check.select(F.lit("business_zip").alias("check"), F.col("n").alias("n_checked"),
-                                          F.col("bad").alias("n_failed")))
-            .unionByName(income_check.select(F.lit("zip_income").alias("check"), F.col("n").alias("n_checked"),
-                                             F.col("bad").alias("n_failed"))))
+
+    def check(name: str, checked: str, failed: str) -> Column:
+        return F.struct(F.lit(name).alias("check"), F.col(checked).alias("n_checked"), F.col(failed).alias("n_failed"))
+
+    # Exploding the one row of review counts keeps the reviews to a single scan.
+    of_reviews = review_checks.select(F.inline(F.array(
+        check("review_business", "n", "bad_business"), check("review_user", "n_user", "bad_user"),
+        check("review_null_user", "n", "null_user"))))
+    return (of_reviews.unionByName(zip_check.select(check("business_zip", "n", "bad").alias("c")).select("c.*"))
+            .unionByName(income_check.select(check("zip_income", "n", "bad").alias("c")).select("c.*")))
 
 
 REFERENTIAL_INTEGRITY_SQL = curated_sql("""
@@ -267,7 +266,7 @@ WHERE f.zip_code IS NULL OR w.zip_code IS NULL OR f.avg_income IS DISTINCT FROM
 # -- runners -----------------------------------------------------------------
 def review_rejects_at(spark: SparkSession, root: str) -> DataFrame:
     raw = Curated(spark, root).raw
-    return review_rejects(raw.review_raw, raw.biz_raw, raw.member_raw)
+    return quarantined(review_rejects(raw.review_raw, raw.biz_raw, raw.member_raw), "review-rejects")
 
 
 def business_drop_reasons_at(spark: SparkSession, root: str) -> DataFrame:

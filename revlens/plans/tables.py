@@ -1,7 +1,8 @@
 """Curation jobs over a folder of landing tables, and their reference queries.
 
-``curate_all_at`` writes the four keyed tables to a fresh folder under the
-session's work folder; ``resume_curation_at`` curates reviews in two runs cut
+Each curated table is written as a keyed table in a fresh folder under the
+session's work folder and read back. ``curate_all_at`` writes all four to one
+folder; ``resume_curation_at`` curates reviews in two runs cut
 by delivery time, the second resuming from the progress the first recorded.
 """
 
@@ -34,24 +35,31 @@ UNION ALL SELECT 'income', count(*) FROM income
 RESUME_CUT = datetime(2016, 1, 1)
 
 
+def keyed(df: DataFrame, name: str, key: str) -> DataFrame:
+    """Write ``df``, one row per ``key``, as a new keyed table and read it back."""
+    table = KeyedTable(df.sparkSession, fresh_dir(df.sparkSession, name), key, df.schema)
+    table.replace(df)
+    return table.read()
+
+
 def curate_income_at(spark: SparkSession, root: str) -> DataFrame:
-    return Curated(spark, root).income
+    return keyed(Curated(spark, root).income, "income", "zip_code")
 
 
 def curate_income_first_word_at(spark: SparkSession, root: str) -> DataFrame:
-    return Curated(spark, root).income_first_word
+    return keyed(Curated(spark, root).income_first_word, "income-first-word", "zip_code")
 
 
 def curate_business_at(spark: SparkSession, root: str) -> DataFrame:
-    return Curated(spark, root).business
+    return keyed(Curated(spark, root).business, "business", "b_id")
 
 
 def curate_users_at(spark: SparkSession, root: str) -> DataFrame:
-    return Curated(spark, root).users
+    return keyed(Curated(spark, root).users, "user", "user_id")
 
 
 def curate_reviews_at(spark: SparkSession, root: str) -> DataFrame:
-    return Curated(spark, root).reviews
+    return keyed(Curated(spark, root).reviews, "review", "review_id")
 
 
 def latest_business_listings_at(spark: SparkSession, root: str) -> DataFrame:

@@ -42,7 +42,8 @@ def tfidf_terms(reviews: DataFrame, min_doc_freq: int = MIN_DOC_FREQ) -> DataFra
     n_docs = reviews.agg(F.count(F.lit(1))).scalar()
     tf = (words.select("review_id", F.explode("words").alias("term"))
           .groupBy("review_id", "term").agg(F.count(F.lit(1)).alias("tf")))
-    df = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    df = (words.select(F.explode(F.array_distinct("words")).alias("term"))
+          .groupBy("term").agg(F.count(F.lit(1)).alias("df")))
     idf = F.when(F.col("df") >= min_doc_freq,
                  F.log((n_docs + 1) / (F.col("df") + 1))).otherwise(F.lit(0.0))
     return (tf.join(df, "term").withColumn("idf", idf)

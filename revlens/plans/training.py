@@ -16,6 +16,7 @@ from revlens.config import DECEPTIVE, DECEPTIVE_COPIES, GENUINE, SPLIT_BUCKETS,
 from revlens.plans.inputs import curated_sql
 from revlens.sources import lines
 from revlens.sources.raw import Landing
+from revlens.sources.tables import quarantined
 
 
 def label_value(label: str = "label"):
@@ -240,7 +241,7 @@ def lemma_conflicts_at(spark: SparkSession, root: str) -> DataFrame:
 
 def training_line_rejects_at(spark: SparkSession, root: str) -> DataFrame:
     t = Training(spark, root)
-    return lines.line_rejects(t.label_lines, t.content_lines)
+    return quarantined(lines.line_rejects(t.label_lines, t.content_lines), "line-rejects")
 
 
 def training_examples_at(spark: SparkSession, root: str) -> DataFrame:

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from revlens.operators.keyed import latest_by_key
+from revlens.session import fresh_dir
 
 COMMIT_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()),
@@ -45,6 +46,14 @@ NULL_KEY = "keyed table rejects a null key"
 RUN_COLUMN = "run"
 
 
+def quarantined(rejects: DataFrame, name: str) -> DataFrame:
+    """Write rejected rows to a new quarantine table under the session's work folder and read it back."""
+    spark = rejects.sparkSession
+    path = fresh_dir(spark, name)
+    rejects.write.parquet(path)
+    return spark.read.schema(rejects.schema).parquet(path)
+
+
 class KeyedTable:
     """A primary-key table stored as Parquet segments; see the module docstring.
 

@@ -4,6 +4,8 @@ import pytest
 
 from compare import data_root
 from revlens.plans import deception, network, quality, ratings, reviewers, tables, terms, training
+from revlens.plans.inputs import Curated
+from revlens.sources import lines
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
 
@@ -25,6 +27,25 @@ def test_plan_has_no_forbidden_operators(spark, job):
         assert op not in plan, op
 
 
+@pytest.mark.parametrize("name", ["income", "income_first_word", "business", "users", "reviews"])
+def test_plan_of_written_tables(spark, name):
+    plan = plan_text(getattr(Curated(spark, data_root("sf0.01")), name))
+    assert not [op for op in FORBIDDEN if op in plan]
+
+
+def test_plan_of_quarantined_rows(spark):
+    raw = Curated(spark, data_root("sf0.01")).raw
+    lined = training.Training(spark, data_root("sf0.01"))
+    for rejects in (quality.review_rejects(raw.review_raw, raw.biz_raw, raw.member_raw),
+                    lines.line_rejects(lined.label_lines, lined.content_lines)):
+        assert not [op for op in FORBIDDEN if op in plan_text(rejects)]
+
+
+def test_reviews_are_scanned_once_for_reference_checks(spark):
+    plan = plan_text(quality.referential_integrity_at(spark, data_root("sf0.01")))
+    assert plan.count("review_raw.parquet") == 1
+
+
 def test_scans_read_only_needed_columns(spark):
     plan = plan_text(ratings.monthly_review_volume_at(spark, data_root("sf0.01")))
     review_scan = [line for line in plan.split("\n") if "review_raw" in line]
