@@ -1,4 +1,4 @@
-"""Keyed-row operators: latest delivery per key and size-checked joins."""
+"""Keyed-row operators: the latest delivery per key."""
 
 from __future__ import annotations
 
@@ -27,20 +27,3 @@ def latest_by_key(df: DataFrame, keys: str | Sequence[str], order: Sequence[Colu
     w = Window.partitionBy(*keys).orderBy(*sort)
     return (df.withColumn("_rn", F.row_number().over(w))
               .where(F.col("_rn") == 1).drop("_rn"))
-
-
-def bounded(df: DataFrame, max_rows: int) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows; reads no more than ``max_rows + 1``."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
-               max_rows: int = 2_000_000) -> DataFrame:
-    """Join with ``small`` broadcast when it is proven to hold at most ``max_rows`` rows.
-
-    Beyond the bound the join is planned normally (shuffle join, re-planned by
-    adaptive execution), so a lookup table that grows never overloads the
-    executors' memory.
-    """
-    side = F.broadcast(small) if bounded(small, max_rows) else small
-    return big.join(side, on, how)

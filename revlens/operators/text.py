@@ -15,12 +15,8 @@ from pyspark.sql import functions as F
 
 from revlens.config import ENGLISH_STOP_WORDS
 from revlens.functions.columns import sanitize, word_runs
-from revlens.operators.keyed import join_small
 from revlens.sources.lines import lemma_lookup
 
-# Dictionaries are broadcast only below this many forms.
-DICTIONARY_ROWS = 5_000_000
-
 
 def token_rows(reviews: DataFrame, keep: Sequence[str] = ("business_id",), text: str = "review") -> DataFrame:
     """One row per token: maximal runs of ASCII letters and digits of the sanitised text."""
@@ -30,7 +26,7 @@ def token_rows(reviews: DataFrame, keep: Sequence[str] = ("business_id",), text:
 def lemmatize(tokens: DataFrame, dictionary: DataFrame, token: str = "token") -> DataFrame:
     """Add ``lemma`` (smallest lemma of a matching form, else the token) and ``in_dictionary``."""
     lookup = lemma_lookup(dictionary).withColumnRenamed("form", token).withColumn("_hit", F.lit(True))
-    joined = join_small(tokens, lookup, token, "left", DICTIONARY_ROWS)
+    joined = tokens.join(lookup, token, "left")
     return (joined.withColumn("in_dictionary", F.coalesce(F.col("_hit"), F.lit(False)))
             .withColumn("lemma", F.coalesce(F.col("lemma"), F.col(token))).drop("_hit"))
 

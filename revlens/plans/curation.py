@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from revlens.config import INCOME_HEADER_LABELS, RESTAURANT_MARK, SERVED_STATES, STATE_NAME_CODES
 from revlens.functions.columns import digits_int, iso_date_prefix, price_range, state_code, whole_stars
-from revlens.operators.keyed import join_small, latest_by_key
+from revlens.operators.keyed import latest_by_key
 from revlens.sources.tables import KeyedTable
 
 BUSINESS = T.StructType([
@@ -65,9 +65,6 @@ REVIEW_STORED = T.StructType(REVIEW.fields + [
     T.StructField("_keep", T.BooleanType()),
 ])
 
-# Reference lists (counties, ZIP codes) are broadcast only below this many rows.
-LOOKUP_ROWS = 2_000_000
-
 
 # -- income -----------------------------------------------------------------
 def income_by_county(county_income_raw: DataFrame, county_match: str = "full") -> DataFrame:
@@ -117,7 +114,7 @@ def curate_income(county_income_raw: DataFrame, zip_county_raw: DataFrame,
         raise ValueError(f"no state name known for {sorted(unknown)}")
     income = income_by_county(county_income_raw, county_match).where(F.col("state").isin(sorted(wanted)))
     zips = zip_counties(zip_county_raw, states)
-    matched = join_small(zips, income, ["county_key", "state"], "inner", LOOKUP_ROWS)
+    matched = zips.join(income, ["county_key", "state"])
     order = (["county", "avg_income"] if county_match == "full" else ["avg_income", "county"])
     return latest_by_key(matched.select("zip_code", "state", "county", "avg_income"),
                          "zip_code", order, tie_break=["state"]).select([f.name for f in INCOME.fields])
@@ -166,7 +163,7 @@ def latest_reviews(review_raw: DataFrame) -> DataFrame:
 def review_targets(business: DataFrame, income: DataFrame) -> DataFrame:
     """Curated restaurants whose postal code has an income row: (business_id, zip_code)."""
     zips = income.select(F.col("zip_code").alias("postal_code")).distinct()
-    return (join_small(business.select("b_id", "postal_code"), zips, "postal_code", "left_semi", LOOKUP_ROWS)
+    return (business.select("b_id", "postal_code").join(zips, "postal_code", "left_semi")
             .select(F.col("b_id").alias("business_id"), F.col("postal_code").alias("zip_code")))
 
 
@@ -290,6 +287,10 @@ def curated_counts(spark: SparkSession, tables: dict[str, KeyedTable]) -> DataFr
     return spark.createDataFrame(counts, "table_name string, n_rows bigint")
 
 
+# Names of incremental writes: this and the delivery time they reach, in microseconds, or "end".
+UNTIL = "until-"
+
+
 def curate_reviews_incremental(spark: SparkSession, review_raw: DataFrame, business: DataFrame,
                                income: DataFrame, table: KeyedTable, until: datetime | None = None,
                                ) -> bool:
@@ -298,26 +299,26 @@ def curate_reviews_incremental(spark: SparkSession, review_raw: DataFrame, busin
     Reads rows with ``ingested_at`` from the recorded progress mark (inclusive)
     up to ``until`` (exclusive; all when None; a naive time is taken as UTC),
     merges them by review_id so the latest delivery wins wherever it falls,
-    and records ``until`` as the new mark. Running a step again once its mark
+    and records ``until`` as the new mark, in the write's name. Running a step again once its mark
     is recorded writes nothing.
     """
-    start = table.last_progress()
-    if start == "end":
+    marks = [w.name.removeprefix(UNTIL) for w in table.writes() if w.name.startswith(UNTIL)]
+    if "end" in marks:
         return False
+    start = max(map(int, marks), default=None)
     stop = None
     if until is not None:
-        stop = until if until.tzinfo else until.replace(tzinfo=timezone.utc)
-    mark = stop.isoformat() if stop is not None else "end"
-    if start is not None and stop is not None and datetime.fromisoformat(start) >= stop:
+        stop = _epoch_micros(until if until.tzinfo else until.replace(tzinfo=timezone.utc))
+    if start is not None and stop is not None and start >= stop:
         return False
     batch = review_raw
     micros = F.unix_micros("ingested_at")
     if start is not None:
-        batch = batch.where(micros >= F.lit(_epoch_micros(datetime.fromisoformat(start))))
+        batch = batch.where(micros >= F.lit(start))
     if stop is not None:
-        batch = batch.where(micros < F.lit(_epoch_micros(stop)))
+        batch = batch.where(micros < F.lit(stop))
     targets = review_targets(business, income)
-    return table.upsert(review_changes(batch, targets, table), batch=f"until:{mark}", progress=mark)
+    return table.upsert(review_changes(batch, targets, table), name=f"{UNTIL}{'end' if stop is None else stop}")
 
 
 def _epoch_micros(t: datetime) -> int:

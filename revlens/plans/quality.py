@@ -7,13 +7,10 @@ from pyspark.sql import functions as F
 
 from revlens.config import RESTAURANT_MARK, SERVED_STATES
 from revlens.functions.columns import event_time, iso_date_prefix, whole_stars
-from revlens.operators.keyed import join_small
 from revlens.plans import curation
 from revlens.plans.inputs import Curated, curated_sql
 from revlens.sources.tables import quarantined
 
-LOOKUP_ROWS = curation.LOOKUP_ROWS
-
 
 def review_rejects(review_raw: DataFrame, biz_raw: DataFrame, member_raw: DataFrame) -> DataFrame:
     """Latest review deliveries that fail a check, with the first failed check as reason."""
@@ -80,7 +77,7 @@ def referential_integrity(review_raw: DataFrame, biz_raw: DataFrame, member_raw:
                           F.count_if(F.col("user_id").isNotNull() & F.col("_u").isNull()).alias("bad_user"),
                           F.count_if(F.col("user_id").isNull()).alias("null_user")))
     zips = listings.where(F.col("postal_code").isNotNull() & (F.col("postal_code") != ""))
-    zip_check = (join_small(zips, zip_ids, F.col("postal_code") == F.col("_z"), "left", LOOKUP_ROWS)
+    zip_check = (zips.join(zip_ids, F.col("postal_code") == F.col("_z"), "left")
                  .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("_z").isNull()).alias("bad")))
     served = [s.lower() for s in SERVED_STATES]
     served_zips = zip_county_raw.where(F.lower("state").isin(served)).select("zip_code").distinct()
@@ -221,10 +218,9 @@ def unmatched_restaurant_zips(business: DataFrame, zip_county_raw: DataFrame, in
     """Curated restaurants whose ZIP has no income row, with the cause."""
     zips = zip_county_raw.select(F.col("zip_code").alias("_z")).distinct()
     matched = income.select(F.col("zip_code").alias("_m"))
-    joined = (join_small(business.select("b_id", "postal_code"), matched,
-                         F.col("postal_code") == F.col("_m"), "left", LOOKUP_ROWS)
+    joined = (business.select("b_id", "postal_code").join(matched, F.col("postal_code") == F.col("_m"), "left")
               .where(F.col("_m").isNull()))
-    joined = join_small(joined, zips, F.col("postal_code") == F.col("_z"), "left", LOOKUP_ROWS)
+    joined = joined.join(zips, F.col("postal_code") == F.col("_z"), "left")
     reason = (F.when(F.col("postal_code").isNull() | (F.col("postal_code") == ""), "no_postal_code")
               .when(F.col("_z").isNull(), "unknown_zip").otherwise("no_income"))
     return joined.select("b_id", "postal_code", reason.alias("reason"))

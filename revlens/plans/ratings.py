@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from revlens.operators.keyed import join_small
 from revlens.plans.inputs import Curated, curated_sql
 
 
@@ -56,7 +55,7 @@ def per_business_stars(reviews: DataFrame) -> DataFrame:
 def ratings_by_income_band(reviews: DataFrame, income: DataFrame) -> DataFrame:
     """Reviews by income band (avg_income rounded down to 10,000) of their ZIP code."""
     bands = income.select("zip_code", (F.floor(F.col("avg_income") / 10000) * 10000).cast("int").alias("band"))
-    joined = join_small(reviews, bands, "zip_code", "left")
+    joined = reviews.join(bands, "zip_code", "left")
     return joined.groupBy("band").agg(
         F.countDistinct("business_id").alias("n_businesses"), F.count(F.lit(1)).alias("n_reviews"),
         F.avg("r_stars").alias("avg_stars"))
@@ -253,8 +252,7 @@ def income_rating_correlation(business: DataFrame, reviews: DataFrame, income: D
     """Pearson correlation of ZIP income with restaurant mean review stars, per state and overall."""
     incomes = income.where(F.col("avg_income").isNotNull()).select(
         F.col("zip_code").alias("postal_code"), F.col("avg_income").cast("double").alias("x"))
-    points = (join_small(business.select(F.col("b_id").alias("business_id"), "state", "postal_code"),
-                         incomes, "postal_code")
+    points = (business.select(F.col("b_id").alias("business_id"), "state", "postal_code").join(incomes, "postal_code")
               .join(rated_means(reviews), "business_id")
               .select("state", "x", F.col("review_mean").alias("y")))
     n = F.count(F.lit(1))

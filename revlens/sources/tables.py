@@ -1,49 +1,29 @@
-"""Keyed tables on plain Parquet, with idempotent upserts and recorded progress.
-
-A keyed table is a folder of immutable segments plus a commit log:
-
-    {path}/data/seg=<n>/run=<id>/part-*.parquet   one segment per write
-    {path}/commits/part-*.json                    one record per committed segment
-
-A segment counts only once its commit record exists, so a write that is
-stopped part-way leaves nothing visible; the next write takes the segment
-number again under a new run id, so nothing is ever overwritten or deleted.
-Each segment holds one row per key. Reading starts from the last full
-("base") segment and merges only the keys that later segments touch, keeping
-the latest row per key, so upserting the same rows twice, or in another
-batching, gives the same table. Appends cost only the size of the batch;
-``compact`` folds the deltas into a new base. Both the data and the log are
-written by Spark itself, so any file system the cluster reads works, and no
-transaction service is needed.
+"""Keyed tables on plain Parquet: one folder per write, merged by key when read.
+
+A write adds the folder ``{path}/{number}-{kind}-{name}``. It counts once Spark
+has put its ``_SUCCESS`` file there, so a write that is stopped part-way stays
+invisible, and its repetition takes the next number. Nothing is overwritten or
+deleted. Reading starts from the last whole table ("full") and merges only the
+keys that later writes ("part") touch, so upserting the same rows twice, or in
+another batching, gives the same table. One writer per table is assumed.
 """
 
 from __future__ import annotations
 
-import uuid
+import re
 from collections.abc import Sequence
-from datetime import datetime, timezone
+from typing import NamedTuple
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from revlens.operators.keyed import latest_by_key
 from revlens.session import fresh_dir
 
-COMMIT_SCHEMA = T.StructType([
-    T.StructField("seq", T.LongType()),
-    T.StructField("kind", T.StringType()),
-    T.StructField("batch", T.StringType()),
-    T.StructField("progress", T.StringType()),
-    T.StructField("rows", T.LongType()),
-    T.StructField("committed_at", T.StringType()),
-    T.StructField("run", T.StringType()),
-])
-
-SEGMENT_COLUMN = "seg"
 NULL_KEY = "keyed table rejects a null key"
-RUN_COLUMN = "run"
+WRITE_COLUMN = "_write"
+FOLDER = re.compile(r"(\d+)-(full|part)-(.*)")
 
 
 def quarantined(rejects: DataFrame, name: str) -> DataFrame:
@@ -54,12 +34,21 @@ def quarantined(rejects: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(rejects.schema).parquet(path)
 
 
+class Write(NamedTuple):
+    """One finished write: its number, whether it holds the whole table, its name and its folder."""
+
+    number: int
+    full: bool
+    name: str
+    path: str
+
+
 class KeyedTable:
-    """A primary-key table stored as Parquet segments; see the module docstring.
+    """A primary-key table stored as Parquet; see the module docstring.
 
     ``order`` names the columns that decide which row of a key is current
-    (greatest first); the segment number breaks remaining ties, so a later
-    write wins. ``schema`` fixes the stored columns and types.
+    (greatest first); among ties a later write wins. ``schema`` fixes the
+    stored columns and types.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: str | Sequence[str], schema: T.StructType,
@@ -69,129 +58,96 @@ class KeyedTable:
         self.key = [key] if isinstance(key, str) else list(key)
         self.schema = schema
         self.order = list(order)
-        self._commits: list[Row] | None = None
 
-    # -- commit log ---------------------------------------------------------
-    def commits(self, refresh: bool = False) -> list[Row]:
-        """Committed segments, oldest first (one small row per write).
+    def _folders(self, pattern: str) -> list[Write]:
+        """Write folders whose content matches ``pattern``, oldest first."""
+        files = self.spark._jvm.org.apache.hadoop.fs
+        glob = files.Path(f"{self.path}/{pattern}")
+        found = glob.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(glob) or []
+        paths = [f.getPath() for f in found]
+        folders = [p.getParent() if p.getName() == "_SUCCESS" else p for p in paths]
+        parsed = [(FOLDER.fullmatch(p.getName()), p.toString()) for p in folders]
+        return sorted(Write(int(m[1]), m[2] == "full", m[3], path) for m, path in parsed if m)
 
-        The log is read once and then kept up to date by this object's own
-        writes; one writer per table is assumed.
-        """
-        if self._commits is None or refresh:
-            try:
-                log = self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.path}/commits")
-                self._commits = log.dropDuplicates(["seq"]).orderBy("seq").collect()
-            except AnalysisException as error:
-                if error.getCondition() != "PATH_NOT_FOUND":
-                    raise
-                self._commits = []
-        return list(self._commits)
-
-    def last_progress(self) -> str | None:
-        """Progress recorded by the latest commit that recorded one."""
-        marks = [c.progress for c in self.commits() if c.progress is not None]
-        return marks[-1] if marks else None
-
-    def has_batch(self, batch: str) -> bool:
-        return any(c.batch == batch for c in self.commits())
+    def writes(self) -> list[Write]:
+        """Finished writes, oldest first."""
+        return self._folders("*/_SUCCESS")
+
+    def has_write(self, name: str) -> bool:
+        return any(w.name == name for w in self.writes())
 
     # -- reading ------------------------------------------------------------
     def read(self, merge: bool = True) -> DataFrame:
         """Current rows: one per key. A table never written reads as empty.
 
-        ``merge=False`` returns the live segments' rows as they are, for
-        append-only tables whose writes never share a key (such as per-batch
-        deltas keyed by batch id), skipping the merge.
+        ``merge=False`` skips the merge, for tables whose writes never share a key.
         """
-        commits = self.commits()
-        if not commits:
+        writes = self.writes()
+        if not writes:
             return self.spark.createDataFrame([], self.schema)
-        bases = [c.seq for c in commits if c.kind == "base"]
-        start = max(bases) if bases else commits[0].seq
-        live = [c for c in commits if c.seq >= start]
+        start = max((i for i, w in enumerate(writes) if w.full), default=0)
         if not merge:
-            return self._segments(live).drop(SEGMENT_COLUMN)
-        base = self._segments(live[:1])
-        if len(live) == 1:
-            return base.drop(SEGMENT_COLUMN)
-        # Every segment holds one row per key. Only keys that later segments
+            return self._stored(writes[start:]).drop(WRITE_COLUMN)
+        base = self._stored(writes[start:start + 1])
+        if start == len(writes) - 1:
+            return base.drop(WRITE_COLUMN)
+        # Every write holds one row per key. Only keys that later writes
         # touch need merging; the rest of the base passes through an anti-join
-        # against those keys, which adaptive execution broadcasts while the
-        # deltas are small, so the base is scanned but not shuffled.
-        deltas = self._segments(live[1:])
-        touched = deltas.select(*self.key).distinct()
-        merged = latest_by_key(base.join(touched, self.key, "left_semi").unionByName(deltas), self.key,
-                               self.order + [SEGMENT_COLUMN])
-        return base.join(touched, self.key, "left_anti").unionByName(merged).drop(SEGMENT_COLUMN)
-
-    def _segments(self, commits: list[Row]) -> DataFrame:
-        """Rows of the given committed segments, with their segment number."""
-        stored = T.StructType(self.schema.fields + [T.StructField(SEGMENT_COLUMN, T.LongType()),
-                                                    T.StructField(RUN_COLUMN, T.StringType())])
-        # Filters on partition columns only, so the scan lists and reads just these segments.
-        return (self.spark.read.schema(stored).parquet(f"{self.path}/data")
-                .where(F.col(SEGMENT_COLUMN).isin([c.seq for c in commits])
-                       & F.col(RUN_COLUMN).isin([c.run for c in commits]))
-                .drop(RUN_COLUMN))
+        # against those keys, which adaptive execution broadcasts while they
+        # are few, so the base is scanned but not shuffled.
+        later = self._stored(writes[start + 1:])
+        touched = later.select(*self.key).distinct()
+        merged = latest_by_key(base.join(touched, self.key, "left_semi").unionByName(later), self.key,
+                               self.order + [WRITE_COLUMN])
+        return base.join(touched, self.key, "left_anti").unionByName(merged).drop(WRITE_COLUMN)
+
+    def _stored(self, writes: list[Write]) -> DataFrame:
+        stored = T.StructType(self.schema.fields + [T.StructField(WRITE_COLUMN, T.LongType())])
+        return self.spark.read.schema(stored).parquet(*[w.path for w in writes])
 
     # -- writing ------------------------------------------------------------
-    def _next_seq(self) -> int:
-        commits = self.commits()
-        return (commits[-1].seq + 1) if commits else 0
-
-    def _write(self, df: DataFrame, kind: str, batch: str | None, progress: str | None,
-               partitions: int | None) -> int:
+    def _write(self, df: DataFrame, kind: str, name: str, partitions: int | None) -> None:
         missing = [f.name for f in self.schema.fields if f.name not in df.columns]
         if missing:
             raise ValueError(f"missing columns for {self.path}: {missing}")
-        # A null key fails the write itself, so its segment is never committed.
+        if not re.fullmatch(r"[\w.-]*", name):
+            raise ValueError(f"a write's name takes letters, digits, '_', '.' and '-' only, not {name!r}")
+        # A null key fails the write itself, so it never counts.
         checked = {k: F.when(F.col(k).isNull(), F.raise_error(F.lit(f"{NULL_KEY}: {k} in {self.path}")))
                       .otherwise(F.col(k)) for k in self.key}
         rows = df.select([checked.get(f.name, F.col(f.name)).cast(f.dataType).alias(f.name)
                           for f in self.schema.fields])
         if partitions:
             rows = rows.repartition(partitions, *self.key)
-        seq = self._next_seq()
-        run = uuid.uuid4().hex
-        target = f"{self.path}/data/{SEGMENT_COLUMN}={seq}/{RUN_COLUMN}={run}"
+        number = max((w.number for w in self._folders("*")), default=-1) + 1
         try:
-            rows.write.mode("errorifexists").parquet(target)
+            (rows.withColumn(WRITE_COLUMN, F.lit(number).cast("long"))
+             .write.parquet(f"{self.path}/{number:08d}-{kind}-{name}"))
         except Exception as exc:
             if NULL_KEY in str(exc):
                 raise ValueError(f"null key in a write to {self.path}") from exc
             raise
-        written = None
-        record = Row(seq=seq, kind=kind, batch=batch, progress=progress, rows=written,
-                     committed_at=datetime.now(timezone.utc).isoformat(), run=run)
-        (self.spark.createDataFrame([record], COMMIT_SCHEMA).coalesce(1)
-         .write.mode("append").json(f"{self.path}/commits"))
-        self._commits = self.commits() + [record]
-        return seq
-
-    def upsert(self, batch_df: DataFrame, batch: str | None = None, progress: str | None = None,
-               partitions: int | None = None) -> bool:
-        """Append ``batch_df`` as a delta: its rows replace current rows of the same key.
-
-        With a ``batch`` name the write happens at most once, so replaying a
-        stream batch or rerunning a stopped job is harmless. Returns whether
-        anything was written.
+
+    def upsert(self, df: DataFrame, name: str = "", partitions: int | None = None) -> bool:
+        """Add ``df``: its rows replace current rows of the same key.
+
+        A write with a ``name`` happens at most once, so replaying a stream
+        batch or rerunning a stopped job is harmless. Returns whether anything
+        was written.
         """
-        if batch is not None and self.has_batch(batch):
+        if name and self.has_write(name):
             return False
         # A write carries every column anyway, so ties are broken on all of them.
         rest = [f.name for f in self.schema.fields
                 if f.name not in self.key and f.name not in self.order
-                and f.dataType.typeName() not in ("map", "udt") and f.name in batch_df.columns]
-        deduped = latest_by_key(batch_df, self.key, self.order, tie_break=rest)
-        self._write(deduped, "delta", batch, progress, partitions)
+                and f.dataType.typeName() not in ("map", "udt") and f.name in df.columns]
+        self._write(latest_by_key(df, self.key, self.order, tie_break=rest), "part", name, partitions)
         return True
 
-    def replace(self, df: DataFrame, batch: str | None = None, progress: str | None = None,
-                partitions: int | None = None) -> None:
+    def replace(self, df: DataFrame, partitions: int | None = None) -> None:
         """Write ``df`` as the whole table (one row per key is the caller's duty)."""
-        self._write(df, "base", batch, progress, partitions)
+        self._write(df, "full", "", partitions)
 
     def compact(self, partitions: int | None = None) -> None:
-        """Fold all segments into one new base segment, keeping the last progress mark."""
-        self._write(self.read(), "base", None, self.last_progress(), partitions)
+        """Write the current rows as the whole table, so that reading merges less."""
+        self._write(self.read(), "full", "", partitions)

@@ -42,23 +42,25 @@ def test_upsert_latest_wins_and_rerun_changes_nothing(spark, tmp_path):
     assert rows_of(t) == first
     t.compact()
     assert rows_of(t) == first
-    assert len(t.commits()) == 4
+    assert [w.full for w in t.writes()] == [False, False, False, True]
 
 
 def test_named_batch_is_written_once(spark, tmp_path):
     t = table(spark, tmp_path / "t")
     df = spark.createDataFrame([("a", 1, ts(1))], SCHEMA)
-    assert t.upsert(df, batch="b0")
-    assert not t.upsert(df, batch="b0")
-    # A fresh handle sees the same log.
-    assert table(spark, tmp_path / "t").has_batch("b0")
+    assert t.upsert(df, name="b0")
+    assert not t.upsert(df, name="b0")
+    # A newly opened table sees the same writes.
+    assert table(spark, tmp_path / "t").has_write("b0")
 
 
-def test_uncommitted_segment_is_ignored(spark, tmp_path):
+def test_an_unfinished_write_is_ignored(spark, tmp_path):
     t = table(spark, tmp_path / "t")
     t.upsert(spark.createDataFrame([("a", 1, ts(1))], SCHEMA))
-    # A write that stopped before its commit record: data files, no log entry.
-    spark.createDataFrame([("a", 9, ts(9))], SCHEMA).write.parquet(str(tmp_path / "t" / "data" / "seg=1" / "run=x"))
+    # A write that stopped part-way: data files, but no mark of success.
+    stopped = tmp_path / "t" / "00000001-part-"
+    spark.createDataFrame([("a", 9, ts(9))], SCHEMA).write.parquet(str(stopped))
+    (stopped / "_SUCCESS").unlink()
     fresh = table(spark, tmp_path / "t")
     assert rows_of(fresh) == [("a", 1, ts(1))]
     fresh.upsert(spark.createDataFrame([("b", 2, ts(2))], SCHEMA))
@@ -72,11 +74,13 @@ def test_null_key_is_rejected(spark, tmp_path):
     assert t.read().count() == 0
 
 
-def test_progress_is_recorded(spark, tmp_path):
+def test_names_outlive_compaction_and_must_suit_a_folder(spark, tmp_path):
     t = table(spark, tmp_path / "t")
-    assert t.last_progress() is None
-    t.upsert(spark.createDataFrame([("a", 1, ts(1))], SCHEMA), progress="2016-01-01 00:00:00")
-    assert table(spark, tmp_path / "t").last_progress() == "2016-01-01 00:00:00"
+    t.upsert(spark.createDataFrame([("a", 1, ts(1))], SCHEMA), name="until-5")
+    t.compact()
+    assert [w.name for w in table(spark, tmp_path / "t").writes()] == ["until-5", ""]
+    with pytest.raises(ValueError):
+        t.upsert(spark.createDataFrame([("a", 1, ts(1))], SCHEMA), name="a/b")
 
 
 @settings(max_examples=8, deadline=None)

@@ -93,13 +93,13 @@ def test_a_closed_restaurant_leaves_the_curated_tables(spark, tmp_path):
 
 def test_daily_counts_follow_late_and_changed_deliveries(spark, tmp_path):
     landing = str(tmp_path / "landing")
-    deltas = streams.day_delta_table(spark, str(tmp_path / "deltas"))
+    table = streams.dated_delivery_table(spark, str(tmp_path / "deliveries"))
     check = str(tmp_path / "check")
     for rows in (FIRST, SECOND, THIRD):
         land(spark, landing, rows)
-        streams.daily_count_stream(streams.review_stream(spark, landing), deltas, check)
+        streams.dated_delivery_stream(streams.review_stream(spark, landing), table, check)
     got = {(r.business_id, r.day): (r.n_reviews, r.n_deliveries)
-           for r in streams.read_daily_counts(deltas).collect()}
+           for r in streams.read_daily_counts(table).collect()}
     deliveries, latest = defaultdict(int), {}
     for rid, bid, _, _, date, _, at in FIRST + SECOND + THIRD:
         day = date[:10]
