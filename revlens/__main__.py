@@ -2,6 +2,10 @@
 
 Commands:
   curate LANDING OUT            write the four keyed tables curated from LANDING into OUT
+  curate-files BUSINESS USER REVIEW INCOME ZIPS OUT
+                                the same from files as delivered: three of JSON lines, two of CSV
+  train-files LABELS TEXTS MODEL
+                                train from text files of label lines and review lines, save to MODEL
   train LANDING MODEL           train the deception model from LANDING's training lines, save to MODEL
   score LANDING MODEL OUT       score curated reviews with the model at MODEL, export CSV to OUT
   run NAME LANDING OUT          run the analysis NAME (e.g. top_terms_all) and write it as Parquet to OUT
@@ -18,7 +22,8 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from revlens.plans import deception, network, quality, ratings, reviewers, tables, terms, training
+from revlens.plans import curation, deception, network, quality, ratings, reviewers, tables, terms, training
+from revlens.sources import lines, raw
 
 MODULES = (tables, ratings, reviewers, quality, terms, training, network, deception)
 
@@ -39,6 +44,12 @@ def main(argv: list[str] | None = None) -> int:
     p = sub.add_parser("curate")
     p.add_argument("landing")
     p.add_argument("out")
+    p = sub.add_parser("curate-files")
+    for name in ("business", "user", "review", "income", "zips", "out"):
+        p.add_argument(name)
+    p = sub.add_parser("train-files")
+    for name in ("labels", "texts", "model"):
+        p.add_argument(name)
     p = sub.add_parser("train")
     p.add_argument("landing")
     p.add_argument("model")
@@ -59,6 +70,13 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName("revlens").getOrCreate()
     if args.command == "curate":
         tables.curate_all_at(spark, args.landing, out=args.out).show()
+    elif args.command == "curate-files":
+        curation.run_curation_from(spark, args.business, args.user, args.review, args.income, args.zips, args.out,
+                                   source_format="delivered").show(truncate=False)
+    elif args.command == "train-files":
+        examples = training.training_examples(lines.parse_label_lines(raw.scan_text_lines(spark, args.labels)),
+                                              lines.parse_content_lines(raw.scan_text_lines(spark, args.texts)))
+        deception.train(training.train_test_split(examples), args.model)
     elif args.command == "train":
         deception.train_deception_model_at(spark, args.landing, model_path=args.model).show()
     elif args.command == "score":

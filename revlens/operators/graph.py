@@ -63,6 +63,10 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
             .select("node", F.coalesce("component", "node").alias("component")))
 
 
+# Parts that the edges of one authority are spread over.
+AUTHORITY_PARTS = 16
+
+
 def hits_hubs(edges: DataFrame, hub: str = "hub", authority: str = "authority", rounds: int = 50,
               partitions: int | None = None, checkpoint_every: int = 5) -> DataFrame:
     """Hub scores after ``rounds`` of the HITS iteration (Kleinberg, 1999) on distinct edges.
@@ -74,20 +78,23 @@ def hits_hubs(edges: DataFrame, hub: str = "hub", authority: str = "authority",
     hub vector is also checkpointed to cut the lineage, and its norm read as
     one scalar) and once at the end gives the same unit vectors, while
     values stay far inside double range in between. The edge list is cached
-    twice, hash-partitioned by hub and by authority, so each round shuffles
-    only partial sums, never the edges.
+    twice, partitioned by hub and by authority, so each round shuffles only
+    scores and partial sums, never the edges. The edges of each authority are
+    spread over ``AUTHORITY_PARTS`` parts, since one may hold a large share.
     """
     spark = edges.sparkSession
     work_dir(spark)
     e = edges.select(F.col(hub).alias("h"), F.col(authority).alias("a")).distinct()
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     by_hub = e.repartition(n, "h").persist()
-    by_auth = e.repartition(n, "a").persist()
+    by_auth = (e.withColumn("part", F.pmod(F.xxhash64("h"), F.lit(AUTHORITY_PARTS)))
+               .repartition(n, "a", "part").persist())
+    every_part = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(AUTHORITY_PARTS - 1).cast("long"))).alias("part")
     scores = by_hub.select("h").distinct().withColumn("s", F.lit(1.0))
     try:
         for i in range(1, rounds + 1):
             auth = by_hub.join(scores, "h").groupBy("a").agg(F.sum("s").alias("t"))
-            scores = by_auth.join(auth, "a").groupBy("h").agg(F.sum("t").alias("s"))
+            scores = by_auth.join(auth.select("a", "t", every_part), ["a", "part"]).groupBy("h").agg(F.sum("t").alias("s"))
             if i % checkpoint_every == 0 or i == rounds:
                 raw = scores.checkpoint()
                 norm = raw.agg(F.sqrt(F.sum(F.col("s") * F.col("s")))).first()[0] or 1.0

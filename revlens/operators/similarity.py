@@ -5,20 +5,29 @@ and Li, SIGMOD 2010): order each set's words by global document frequency,
 rarest first, and keep a prefix of |W| - ceil(t |W|) + 1 words. Two sets with
 Jaccard >= t always share a word in their prefixes, so candidates are only
 pairs that meet on a prefix word, and rare words make those groups small.
+Frequent words are split by set size, since similar sets have similar sizes,
+and a meeting counts only if enough words follow it in both sets.
 Candidates are then verified exactly with array functions; no pair of the
 whole corpus is ever enumerated, and nothing leaves the executors.
 """
 
 from __future__ import annotations
 
+import math
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlens.session import work_dir
 
 
+def size_band(size: str, threshold: float) -> Column:
+    """Number of a set's size band; sets with Jaccard >= ``threshold`` are in the same band or in adjacent ones."""
+    width = max(math.log(1 / threshold) * 1.001, 1e-6)  # a little wider than needed, against rounding
+    return F.floor(F.log(F.col(size).cast("double")) / width)
+
+
 def similar_pairs(docs: DataFrame, id_col: str, words_col: str, threshold: float = 0.9,
                   min_words: int = 1, carry: tuple[str, ...] = ()) -> DataFrame:
     """Pairs (``id_a`` < ``id_b``) of documents with Jaccard(words) >= ``threshold``.
@@ -48,9 +57,14 @@ def similar_pairs(docs: DataFrame, id_col: str, words_col: str, threshold: float
     need = F.expr(f"CAST((n * {num} + {den} - 1) DIV {den} AS INT)")
     ranked = tokens.join(freq, "tok").withColumn(
         "pos", F.row_number().over(Window.partitionBy("g").orderBy("df", "tok")))
-    prefix = ranked.where(F.col("pos") <= F.col("n") - need + 1).select("g", "n", "tok")
-    a, b = prefix.alias("a"), prefix.alias("b")
-    cand = (a.join(b, (F.col("a.tok") == F.col("b.tok")) & (F.col("a.g") < F.col("b.g"))
+    prefix = ranked.where(F.col("pos") <= F.col("n") - need + 1).select(
+        "g", "n", "tok", (F.col("n") - F.col("pos") + 1).alias("left"), size_band("n", num / den).alias("band"))
+    near = F.explode(F.array(*[F.col("band") + i for i in (-1, 0, 1)])).alias("band")
+    a, b = prefix.alias("a"), prefix.select("g", "n", "tok", "left", near).alias("b")
+    # Two sets first meet on a prefix word; from there on they must share this many words.
+    enough = F.least("a.left", "b.left") * (num + den) >= (F.col("a.n") + F.col("b.n")) * num
+    cand = (a.join(b, (F.col("a.tok") == F.col("b.tok")) & (F.col("a.band") == F.col("b.band"))
+                   & (F.col("a.g") < F.col("b.g")) & enough
                    & (F.col("b.n") * den >= F.col("a.n") * num) & (F.col("a.n") * den >= F.col("b.n") * num))
             .select(F.col("a.g").alias("g_a"), F.col("b.g").alias("g_b")).distinct())
     words_a = sets.select(F.col("g").alias("g_a"), F.col("w").alias("w_a"))

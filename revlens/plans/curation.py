@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -259,7 +259,9 @@ def run_curation_from(spark: SparkSession, business: str, user: str, review: str
     files as delivered: JSON lines for business, user (join date named
     ``yelping_since``) and review, a headerless CSV for county income and a
     CSV with a header for ZIP codes; records without a delivery time take
-    their file's modification time.
+    their file's modification time. JSON records that are malformed or lack
+    their key are dropped, and the result has a row for each such input,
+    named like "business malformed".
     """
     from revlens.sources import raw
 
@@ -268,10 +270,17 @@ def run_curation_from(spark: SparkSession, business: str, user: str, review: str
                  (income, raw.COUNTY_INCOME_RAW), (zips, raw.ZIP_COUNTY_RAW)]
         inputs = [spark.read.schema(schema).parquet(path) for path, schema in pairs]
     elif source_format == "delivered":
-        inputs = [raw.scan_json_lines(spark, business, raw.BIZ_RAW),
-                  raw.scan_user_export(spark, user),
-                  raw.scan_json_lines(spark, review, raw.REVIEW_RAW),
-                  raw.scan_headerless_csv(spark, income), raw.scan_header_csv(spark, zips)]
+        records = {"business": (raw.scan_json_lines(spark, business, raw.BIZ_RAW), "business_id"),
+                   "user": (raw.scan_user_export(spark, user), "user_id"),
+                   "review": (raw.scan_json_lines(spark, review, raw.REVIEW_RAW), "review_id")}
+        # Counted while the tables are written, so no file is read again for it.
+        seen = {name: Observation(f"{name} malformed") for name in records}
+        keyed = [df.observe(seen[name], F.count_if(F.col(key).isNull()).alias("n")).where(F.col(key).isNotNull())
+                 for name, (df, key) in records.items()]
+        counts = run_curation(spark, *keyed, raw.scan_headerless_csv(spark, income),
+                              raw.scan_header_csv(spark, zips), out, **options)
+        bad = [(f"{name} malformed", found.get["n"]) for name, found in seen.items()]
+        return counts.unionByName(spark.createDataFrame(bad, counts.schema))
     else:
         raise ValueError(f"source_format must be 'parquet' or 'delivered', not {source_format!r}")
     return run_curation(spark, *inputs, out, **options)

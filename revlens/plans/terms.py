@@ -19,6 +19,7 @@ from revlens.functions.columns import sanitize, whitespace_words, word_runs
 from revlens.operators import text
 from revlens.operators.similarity import similar_pairs
 from revlens.plans.inputs import Curated, curated_sql
+from revlens.session import work_dir
 from revlens.sources import lines
 
 
@@ -64,26 +65,35 @@ def business_corpus(reviews: DataFrame) -> DataFrame:
                           F.array_join(texts, ", ").alias("document"))
 
 
-def business_corpus_pages(reviews: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Each restaurant's non-null texts in review_id order, in pages of bounded size.
+# Texts on a page of a restaurant's document.
+PAGE_TEXTS = 1000
 
-    Reviews are range-partitioned on (business_id, review_id): Spark samples
-    the keys to cut balanced ranges, so a restaurant with millions of reviews
-    spans many partitions. Every (restaurant, partition) becomes one page;
-    pages are numbered from 1 in key order, so joining the documents of a
-    restaurant's pages with ', ' gives its whole ``business_corpus`` document
-    while no row or task holds more than one partition's share.
+
+def business_corpus_pages(reviews: DataFrame, page_texts: int = PAGE_TEXTS) -> DataFrame:
+    """Each restaurant's non-null texts in review_id order, in pages of ``page_texts`` texts; the last may be shorter.
+
+    Joining the documents of a restaurant's pages with ', ' gives its whole
+    ``business_corpus`` document. Texts are range-partitioned on (business_id,
+    review_id), so a restaurant with millions of reviews spans many partitions.
+    A text's place is its place within its partition plus the restaurant's
+    texts in earlier ones, so no task handles a whole restaurant.
     """
-    n = partitions or int(reviews.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    work_dir(reviews.sparkSession)
     texts = reviews.where(F.col("review").isNotNull()).select("business_id", "review_id", "review")
-    ranged = texts.repartitionByRange(n, "business_id", "review_id").withColumn("_part", F.spark_partition_id())
-    pages = ranged.groupBy("business_id", "_part").agg(
-        F.array_sort(F.collect_list(F.struct("review_id", "review"))).alias("_r"))
-    order = Window.partitionBy("business_id").orderBy("_part")
-    texts_col = F.transform("_r", lambda r: r["review"])
-    return pages.select("business_id", F.row_number().over(order).alias("page"),
-                        F.size("_r").alias("n_texts"), texts_col.alias("reviews"),
-                        F.array_join(texts_col, ", ").alias("document"))
+    # Stored, because a second run of the range partitioning may cut elsewhere.
+    ranged = (texts.repartitionByRange("business_id", "review_id")
+              .withColumn("_part", F.spark_partition_id()).checkpoint())
+    earlier = Window.partitionBy("business_id").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    before = (ranged.groupBy("business_id", "_part").agg(F.count(F.lit(1)).alias("_n"))
+              .select("business_id", "_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")))
+    place = F.row_number().over(Window.partitionBy("business_id", "_part").orderBy("review_id")) - 1
+    pages = (ranged.withColumn("_place", place).join(before, ["business_id", "_part"])
+             .withColumn("page", F.expr(f"CAST((_before + _place) DIV {int(page_texts)} + 1 AS INT)"))
+             .groupBy("business_id", "page")
+             .agg(F.array_sort(F.collect_list(F.struct("review_id", "review"))).alias("_r")))
+    on_page = F.transform("_r", lambda r: r["review"])
+    return pages.select("business_id", "page", F.size("_r").alias("n_texts"), on_page.alias("reviews"),
+                        F.array_join(on_page, ", ").alias("document"))
 
 
 def term_counts(reviews: DataFrame, dictionary: DataFrame, stop_words: Sequence[str] | None = None,

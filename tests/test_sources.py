@@ -50,6 +50,8 @@ def test_curation_from_delivered_files(spark, tmp_path):
     rev = tmp_path / "review.json"
     rev.write_text(json.dumps({"review_id": "r1", "business_id": "b1", "user_id": "u1", "stars": 5,
                                "date": "2016-01-05", "text": "fine"}) + "\n")
+    for file in (biz, user, rev):  # a line cut off in delivery, made up for the test
+        file.write_text(file.read_text() + '{"user_id\n')
     inc = tmp_path / "income.csv"
     inc.write_text('a,1,"Clark County, Nevada",1,2,3,4,52000\n')
     zips = tmp_path / "zips.csv"
@@ -57,7 +59,9 @@ def test_curation_from_delivered_files(spark, tmp_path):
     out = str(tmp_path / "curated")
     counts = curation.run_curation_from(spark, str(biz), str(user), str(rev), str(inc), str(zips), out,
                                         source_format="delivered")
-    assert {r.table_name: r.n_rows for r in counts.collect()} == {"business": 1, "user": 1, "review": 1, "income": 1}
+    assert {r.table_name: r.n_rows for r in counts.collect()} == {
+        "business": 1, "user": 1, "review": 1, "income": 1,
+        "business malformed": 1, "user malformed": 1, "review malformed": 1}
     again = curation.run_curation_from(spark, str(biz), str(user), str(rev), str(inc), str(zips), out,
                                        source_format="delivered")
     assert sorted(again.collect()) == sorted(counts.collect())
@@ -91,3 +95,16 @@ def test_command_line_trains_and_scores(spark, tmp_path):
     scored = deception.read_export(spark, out)
     assert scored.count() == 1801
     assert {r.prediction for r in scored.select("prediction").distinct().collect()} <= {0.0, 1.0}
+
+
+def test_command_line_trains_from_text_files(spark, tmp_path):
+    from compare import data_root
+    from revlens.__main__ import main
+    from revlens.plans import deception
+
+    root = data_root("sf0.01")
+    for name in ("label_lines", "content_lines"):
+        spark.read.parquet(f"{root}/{name}.parquet").select("line").write.text(str(tmp_path / name))
+    model = str(tmp_path / "model")
+    assert main(["train-files", str(tmp_path / "label_lines"), str(tmp_path / "content_lines"), model]) == 0
+    assert deception.load_model(model).stages

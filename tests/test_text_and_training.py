@@ -124,8 +124,9 @@ def test_corpus_pages_concatenate_to_the_corpus(spark):
     rows = [(f"r{i:04d}", "hot" if i % 5 else f"b{i % 3}", None if i % 17 == 0 else f"text {i}") for i in range(400)]
     reviews = spark.createDataFrame(rows, "review_id string, business_id string, review string")
     whole = {r.business_id: r.document for r in terms.business_corpus(reviews).collect()}
-    pages = terms.business_corpus_pages(reviews, partitions=7).collect()
-    assert max(r.page for r in pages if r.business_id == "hot") > 1
+    pages = terms.business_corpus_pages(reviews.repartition(5), page_texts=30).collect()
+    assert sorted(r.n_texts for r in pages if r.business_id == "hot")[1:] == [30] * 10
+    assert sorted(terms.business_corpus_pages(reviews.coalesce(1), page_texts=30).collect()) == sorted(pages)
     joined = {}
     for r in sorted(pages, key=lambda r: (r.business_id, r.page)):
         joined.setdefault(r.business_id, []).append(r.document)
