@@ -44,16 +44,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Cut passages of 400 bytes or more that occur more than once; drop documents with nothing else.
-
-    A cut can fall within a character that only begins alike; what is left of
-    such a character goes too.
-    """
-    cut = repeats.without_repeats(docs, keep=tuple(docs.columns))
-    readable = F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "�", "")
-    text = F.when(F.col("n_removed") > 0, readable).otherwise(F.col("text"))
-    return (cut.withColumn("text", text).where((F.col("n_removed") == 0) | (F.trim("text") != ""))
-            .withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars")))
+    """Cut passages of more than 50 words that occur more than once; drop documents with nothing else."""
+    left = repeats.without_passages(docs, words=51)
+    return (left.where(~F.col("cut") | F.col("text").rlike(r"\S"))
+            .withColumn("n_chars", F.when(F.col("cut"), F.length("text")).otherwise(F.col("n_chars")))
             .select(*docs.columns))
 
 

@@ -10,15 +10,21 @@ neighbours, and how far they also agree to the left tells which windows repeat.
 
 A gram that very many texts share is divided: its windows are split by where
 the anchor lies in them, which gives them a longer text in common to group by.
+
+Passages of many words are found in the same way, in texts that are written as
+one hash of eight bytes for each word.
 """
 
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +37,10 @@ SHALLOW = 32  # bytes ordered by quicksort before tries take over
 GROUP = 256  # contexts that one group may hold
 CHUNK = 1 << 16  # windows scanned at a time
 PLACE = np.uint64((1 << 20) - 1)
+WORD = 8  # bytes that stand for a word
+# Letters of scripts that put no spaces between words: Thai to Lao, Burmese, Khmer, kana and Han.
+UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+WORDS = re.compile(f"[{UNSPACED}]|[^ \t\n\v\f\r{UNSPACED}]+")
 MIX = [np.uint64(m) for m in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93)]
 
 
@@ -296,6 +306,63 @@ def cut_spans(raw: bytes, spans: list[dict]) -> tuple[int, int, int, bytes]:
     return len(raw), len(raw) - len(left), stretches, left
 
 
+def word_codes(texts: pa.Array) -> list[bytes]:
+    """Each text as the hashes of its words, as ``WORDS`` finds them."""
+    spaced = pc.replace_substring_regex(pc.fill_null(texts, ""), f"([{UNSPACED}])", r" \1 ")
+    split = pc.ascii_split_whitespace(spaced)
+    coded = split.flatten().cast(pa.binary()).dictionary_encode()
+    known = coded.dictionary.to_pylist()
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, known), "<u8", len(known))
+    code = coded.indices.to_numpy()
+    real = np.array([len(w) > 0 for w in known], bool)[code]
+    ends = np.concatenate([[0], np.cumsum(real)])[split.offsets.to_numpy() - split.offsets[0].as_py()]
+    found = hashes[code[real]]
+    return [found[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:])]
+
+
+def cut_words(text: str, spans: list[dict]) -> str:
+    """The text without the words that lie wholly in ``spans`` of its word codes, and without the space after them."""
+    starts = [m.start() for m in WORDS.finditer(text)] + [len(text)]
+    kept, end = [], 0
+    for first, last in sorted((-(-s["start"] // WORD), s["stop"] // WORD) for s in spans):
+        kept.append(text[end:max(end, starts[first])])
+        end = max(end, starts[last])
+    return "".join(kept) + text[end:]
+
+
+def without_passages(docs: DataFrame, words: int = 51, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Cut every passage of ``words`` words or more that occurs more than once, within or across documents.
+
+    Returns the rows of ``docs`` with ``text`` cut and a column ``cut``, which
+    says whether anything was. Words are what white space separates; a letter of a
+    script without spaces counts as one. All occurrences of a passage go, and white space
+    does not have to agree. Null texts stay null, and null keys are like others.
+    """
+    rows = docs.select(F.struct(F.col(key).alias("id"), F.xxhash64(text).alias("seal")).alias("key"),
+                       F.col(text).alias("text"), F.struct(*docs.columns).alias("rest"))
+    kind = rows.schema["key"].dataType.simpleString()
+
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, 1):
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(word_codes(part.column(1)), pa.binary())],
+                                                 names=["key", "raw"])
+
+    def cut(texts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in texts:
+            for part in slices(batch, 1):
+                left = [t if s is None else cut_words(t, s) for t, s in zip(part.column(1).to_pylist(), part.column(2).to_pylist())]
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(left, pa.string()), pc.is_valid(part.column(2))],
+                                                 names=["rest", "left", "cut"])
+
+    coded = rows.select("key", "text").mapInArrow(code, f"key {kind}, raw binary")
+    spans = repeated(coded, WORD * words).groupBy("key").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
+    whole = rows.schema["rest"].dataType.simpleString()
+    return (rows.join(spans, "key", "left").select("rest", "text", "spans")
+            .mapInArrow(cut, f"rest {whole}, left string, cut boolean")
+            .select(*(F.col("left").alias(c) if c == text else F.col("rest")[c].alias(c) for c in docs.columns), "cut"))
+
+
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """What is left of all documents without their repeated 400-byte strings."""
     return without_repeats(table(spark, root, "documents")).select(

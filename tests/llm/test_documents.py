@@ -6,6 +6,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -96,6 +97,25 @@ def test_repeated_passages(documents, made_documents, window, group, monkeypatch
         assert tuple(rows[i]) == (i, "s", len(raw), int(cut.sum()), spans, left)
 
 
+@pytest.mark.parametrize("group", [256, 4])
+def test_repeated_passages_of_words(documents, made_documents, group, monkeypatch):
+    monkeypatch.setattr(repeats, "GROUP", group)
+    split = [(t or "").split() for t in made_documents]
+    seen = Counter(tuple(w[i:i + 51]) for w in split for i in range(len(w) - 50))
+    rows = by_id(repeats.without_passages(documents))
+    for i, words in enumerate(split):
+        gone = {at + j for at in range(len(words) - 50) if seen[tuple(words[at:at + 51])] > 1 for j in range(51)}
+        assert (rows[i]["text"] or "").split() == [w for j, w in enumerate(words) if j not in gone]
+        assert rows[i]["cut"] == bool(gone) and (gone or rows[i]["text"] == made_documents[i])
+
+
+def test_words_of_scripts_without_spaces():
+    text = "ab  漢字 cd漢\nカe "
+    codes = repeats.word_codes(pa.array([None, text]))
+    assert [len(c) // 8 for c in codes] == [0, len(repeats.WORDS.findall(text))] == [0, 7]
+    assert repeats.cut_words(text, [{"start": 8, "stop": 25}]) == "ab  cd漢\nカe "
+
+
 def test_suffixes_are_sorted():
     rng = np.random.default_rng(2)
     texts = [bytes(rng.integers(97, 99, rng.integers(0, 80)).astype(np.uint8)) for _ in range(300)]

@@ -18,6 +18,14 @@ def test_stages_keep_what_is_clean(spark, documents, made_documents):
     assert {r["doc_id"] for r in corpus_pipeline.pack_sequences(spark, docs, "").collect()} == set(texts)
 
 
+def test_a_shared_passage_of_51_short_words_goes(spark, no_documents):
+    """Invented texts: 51 shared words fill far less than 400 bytes, 50 are too few."""
+    long, short = (" ".join(f"{c}{i}" for i in range(n)) for c, n in (("p", 51), ("q", 50)))
+    rows = [(i, f"start{i} {long} middle{i} {short} end{i}", "xx", None, None, "k", "r", "s") for i in range(2)]
+    cut = corpus_pipeline.cut_repeated_passages(spark, spark.createDataFrame(rows, no_documents.schema), "")
+    assert {r["doc_id"]: r["text"] for r in cut.collect()} == {i: f"start{i} middle{i} {short} end{i}" for i in range(2)}
+
+
 def test_no_documents(spark, no_documents):
     docs = no_documents
     for _, stage in corpus_pipeline.STAGES:
