@@ -16,13 +16,14 @@ from revlens.llm.tokens import tokenizer_file
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents in no language, those without any letter, and fill in missing languages.
+    """Drop documents without any letter and fill in missing languages.
 
-    Profiles are learned from the documents that have a language.
+    Profiles are learned from the documents that have a language. If none has
+    one, languages stay null.
     """
     found = language.identify(docs, language.learn(docs), keep=tuple(docs.columns))
-    known = found.where(F.col("lang_pred") != language.UNKNOWN)
-    return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    known = F.when(F.col("lang_pred") != language.UNKNOWN, F.col("lang_pred"))
+    return found.where(F.col("text").rlike(r"\p{L}")).withColumn("lang", F.coalesce("lang", known)).select(*docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """The stages of the corpus pipeline on invented documents."""
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -18,6 +20,13 @@ def test_stages_keep_what_is_clean(spark, documents, made_documents):
     assert {r["doc_id"] for r in corpus_pipeline.pack_sequences(spark, docs, "").collect()} == set(texts)
 
 
+def test_documents_without_labels_stay(spark, documents, made_documents):
+    unlabelled = documents.withColumn("lang", F.lit(None).cast("string"))
+    rows = corpus_pipeline.identify_language(spark, unlabelled, "").collect()
+    assert sorted(r["doc_id"] for r in rows) == [i for i, t in enumerate(made_documents) if any(c.isalpha() for c in t or "")]
+    assert all(r["lang"] is None for r in rows)
+
+
 def test_a_shared_passage_of_51_short_words_goes(spark, no_documents):
     """Invented texts: 51 shared words fill far less than 400 bytes, 50 are too few."""
     long, short = (" ".join(f"{c}{i}" for i in range(n)) for c, n in (("p", 51), ("q", 50)))
