@@ -24,6 +24,9 @@ RULES = {
     "com/de/": "block",
 }
 
+TOLERANCE = 1e-6  # relative growth at which scores count as settled
+TIE = 1e-5  # trust and distrust that differ by less than this share are equal
+
 # Host of each absolute or scheme-relative link in a page.
 LINKED_HOST = r"""(?i)\b(?:href|src)\s*=\s*["']?\s*(?:[a-z][a-z0-9+.-]*:)?//([^/?#"'\s<>]+)"""
 
@@ -72,22 +75,27 @@ def host_links(pages: DataFrame) -> DataFrame:
             .groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
 
 
-def spread(edges: DataFrame, seeds: DataFrame, follow: float = 0.85, rounds: int = 10) -> DataFrame:
+def spread(edges: DataFrame, seeds: DataFrame, follow: float = 0.85) -> DataFrame:
     """Personalised PageRank of trust and distrust together: (kind, host, score).
 
     ``edges`` (kind, src, dst, share) and ``seeds`` (kind, host, seed) hold both
-    kinds, so each round is one join and one aggregation. After ten rounds less
-    than a fifth of a seed's weight is still moving.
+    kinds, so each round is one join and one aggregation. Scores only grow.
+    Spreading ends when five rounds let no score, however small, grow by more
+    than ``TOLERANCE`` of itself; by then every host that links lead to has one.
     """
-    scores = seeds.select("kind", "host", F.col("seed").alias("score"))
-    for i in range(rounds):
-        passed = (edges.join(scores.withColumnRenamed("host", "src"), ["kind", "src"])
-                  .select("kind", F.col("dst").alias("host"), (F.col("score") * F.col("share") * follow).alias("score")))
-        kept = seeds.select("kind", "host", (F.col("seed") * (1 - follow)).alias("score"))
-        scores = passed.unionByName(kept).groupBy("kind", "host").agg(F.sum("score").alias("score"))
-        if i % 5 == 4:
-            scores = stored(scores, "host-scores")
-    return scores
+    kept = seeds.select("kind", "host", (F.col("seed") * (1 - follow)).alias("score"))
+    scores = kept
+    while True:
+        before = scores
+        for _ in range(5):
+            passed = (edges.join(scores.withColumnRenamed("host", "src"), ["kind", "src"])
+                      .select("kind", F.col("dst").alias("host"), (F.col("score") * F.col("share") * follow).alias("score")))
+            scores = passed.unionByName(kept).groupBy("kind", "host").agg(F.sum("score").alias("score"))
+        scores = stored(scores, "host-scores")
+        old = before.withColumnRenamed("score", "old")
+        if scores.join(old, ["kind", "host"], "left").where(
+                F.col("score") > F.coalesce("old", F.lit(0.0)) * (1 + TOLERANCE)).isEmpty():
+            return scores
 
 
 def judge_urls(pages: DataFrame, rules: dict[str, str] = RULES, page: str = "page_id") -> DataFrame:
@@ -119,13 +127,13 @@ def judge_urls(pages: DataFrame, rules: dict[str, str] = RULES, page: str = "pag
     edges = stored(ways.join(total, ["kind", "src"]).select("kind", "src", "dst",
                                                            (F.col("weight") / F.col("total")).alias("share")), "host-edges")
     scores = spread(edges, seeds).groupBy("host").agg(
-        *(F.round(F.sum(F.when(F.col("kind") == k, F.col("score"))), 9).alias(k) for k in ("trust", "distrust")))
+        *(F.sum(F.when(F.col("kind") == k, F.col("score"))).alias(k) for k in ("trust", "distrust")))
     def known(score: str) -> Column:
         return F.coalesce(F.col(score), F.lit(0.0))
 
     return parsed.drop("html").join(scores, "host", "left").select(
         F.col("page").alias(page), "host", "path", "rule",
-        F.coalesce("ruled", F.when(known("distrust") > known("trust"), "block").otherwise("allow")).alias("verdict"),
+        F.coalesce("ruled", F.when(known("distrust") > known("trust") * (1 + TIE), "block").otherwise("allow")).alias("verdict"),
         known("trust").alias("trust"), known("distrust").alias("distrust"))
 
 

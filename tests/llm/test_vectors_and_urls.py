@@ -40,3 +40,24 @@ def test_rules_come_before_links(spark):
         (5, "farm.net", "/", None, "block"), (6, "friend.net", "/a", None, "allow"), (7, "", "", None, "allow"),
         (8, "", "", None, "allow"), (9, "other.net", "", None, "allow"), (9, "other.net", "", None, "allow")]
     assert url_filter.judge_urls(pages.limit(0)).isEmpty()
+
+
+def test_faint_and_far_distrust_counts(spark):
+    """Invented hosts: distrust of 1e-10 two links away, and of a chain of 14 links."""
+    def edges(kind, rows):
+        return spark.createDataFrame([(kind, *r) for r in rows], "kind string, src string, dst string, share double")
+
+    chain = [(f"h{i}", f"h{i + 1}", 1.0) for i in range(14)]
+    seeds = spark.createDataFrame([("distrust", "h0", 1.0), ("distrust", "bad", 1.0)], "kind string, host string, seed double")
+    found = url_filter.spread(edges("distrust", [*chain, ("bad", "near", 5e-5), ("near", "far", 5e-5)]), seeds)
+    scores = {r["host"]: r["score"] for r in found.collect()}
+    assert np.allclose([scores[f"h{i}"] for i in range(15)], 0.15 * 0.85 ** np.arange(15), rtol=1e-6, atol=0)
+    assert np.isclose(scores["far"], 0.15 * (0.85 * 5e-5) ** 2, rtol=1e-6, atol=0)
+
+
+def test_pages_far_from_a_blocked_host_are_blocked(spark):
+    link = '<a href="https://{}/">x</a>'.format
+    pages = [(0, "http://bad.com/de/1", None), (1, "http://h1.net/", link("bad.com"))]
+    pages += [(i, f"http://h{i}.net/", link(f"h{i - 1}.net")) for i in range(2, 15)]
+    found = url_filter.judge_urls(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert len(found) == 15 and {r["verdict"] for r in found} == {"block"}
