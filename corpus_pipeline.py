@@ -38,10 +38,11 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one document of each group of near copies: five-word shingles, 80 % in common.
 
-    Documents without an id cannot be told apart and stay.
+    Documents are told apart by id and text, and those with an id come first.
     """
-    dropped = near_dedup.near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    keyed = docs.withColumn("_key", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("seal")))
+    dropped = near_dedup.near_duplicates(keyed, key="_key").where("not kept").select("_key")
+    return keyed.join(dropped, "_key", "left_anti").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

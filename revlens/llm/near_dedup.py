@@ -183,31 +183,32 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8, ke
     are alone are kept. An empty table gives an empty result, and other columns
     are not read.
     """
-    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    # A row is known by its key and text, since keys may be null or repeated.
+    rows = docs.select(F.struct(F.col(key).alias("id"), F.xxhash64(text).alias("seal")).alias("key"), F.col(text).alias("text"))
     signed = stored(sign(rows, words), "signatures")
     nodes = stored(signed.where("n > 0").groupBy("mark").agg(
-        F.min("key").alias("key"), F.first("hashes").alias("hashes"), F.first("sketch").alias("sketch"))
-        .withColumn("node", F.monotonically_increasing_id()), "nodes")
+        F.min("key.id").alias("key"), F.min("key").alias("source"), F.first("hashes").alias("hashes"),
+        F.first("sketch").alias("sketch")).withColumn("node", F.monotonically_increasing_id()), "nodes")
     members = stored(regions(nodes).join(nodes.select("node", "sketch"), "node"), "forest-members")
-    wanted = members.select("node").distinct().join(nodes.select("node", "key", "mark"), "node")
-    marked = signed.select("key", "mark").join(wanted.drop("key"), "mark").select("key", "node")
-    first = marked.groupBy("node").agg(F.min("key").alias("key"))
-    texts = stored(rows.join(first, "key").dropDuplicates(["node"]), "candidate-texts")
+    wanted = members.select("node").distinct()
+    sources = nodes.select("node", F.col("source").alias("key")).join(wanted, "node")
+    texts = stored(rows.join(sources, "key").dropDuplicates(["node"]).select("node", "text"), "candidate-texts")
 
     pairs = likely_pairs(members.withColumn("component", F.col("node")), similarity, tree_only=True)
     links = stored(confirm(pairs, texts, words, similarity), "links")
     joined = connected_components(links, "a", "b")
     members = members.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    links = links.unionByName(confirm(likely_pairs(members, similarity, tree_only=False), texts, words, similarity))
-    joined = connected_components(stored(links, "links"), "a", "b")
+    more = confirm(likely_pairs(members, similarity, tree_only=False), texts, words, similarity)
+    links = stored(links.unionByName(more), "links")
+    joined = connected_components(links, "a", "b")
 
     placed = nodes.select("mark", "node", "key").join(joined, "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
     least = placed.groupBy("component").agg(F.min("key").alias("component_id"))
     found = placed.join(least, "component").select("mark", "component_id")
-    return (signed.select("key", "n", "mark").join(found, "mark", "left")
-            .select(F.col("key").alias(key), F.col("n").alias("n_shingles"),
-                    F.when(F.col("mark").isNull(), F.col("key")).otherwise(F.col("component_id")).alias("component_id"))
+    return (signed.select("key.id", "n", "mark").join(found, "mark", "left")
+            .select(F.col("id").alias(key), F.col("n").alias("n_shingles"),
+                    F.when(F.col("mark").isNull(), F.col("id")).otherwise(F.col("component_id")).alias("component_id"))
             .withColumn("kept", F.col(key).eqNullSafe(F.col("component_id"))))
 
 

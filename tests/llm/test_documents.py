@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from revlens.llm import byte_bpe, exact_dedup, language, near_dedup, packing, range_coder, repeats, sharding, token_files
 from revlens.llm.tokens import tokenizer_file
 from revlens.session import fresh_dir
@@ -140,6 +141,20 @@ def test_near_duplicates(documents, made_documents):
         (i, len(sets[i]), least[i], least[i] == i) for i in range(len(sets))]
 
 
+def test_near_duplicates_without_usable_ids(spark, no_documents):
+    """Invented texts: near copies whose ids are null or shared by other texts."""
+    words = [[f"{c}{i}" for i in range(60)] for c in "abcd"]
+    texts = [(None, words[0]), (None, [*words[0], "more"]), (None, words[1]), (7, words[2]), (7, [*words[2], "more"]),
+             (7, words[3]), (7, [*words[1], "more"])]
+    docs = spark.createDataFrame([(i, " ".join(t), None, None, None, "k", "r", "s") for i, t in texts], no_documents.schema)
+    found = near_dedup.near_duplicates(docs.withColumn("name", F.col("text")), key="name").collect()
+    assert len({r["component_id"] for r in found}) == 4
+    ids = near_dedup.near_duplicates(docs).where("doc_id is null").collect()
+    assert sorted(str(r["component_id"]) for r in ids) == ["7", "None", "None"]
+    left = [r["text"] for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()]
+    assert len(left) == 4 and {t.split()[0] for t in left} == {"a0", "b0", "c0", "d0"}
+
+
 def test_byte_bpe_equals_tiktoken(documents, made_documents):
     import tiktoken
 
