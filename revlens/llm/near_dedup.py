@@ -11,19 +11,25 @@ Equal sets are one node from the start. Links are then sought in two steps.
 The first confirms, for each region, a tree of its most similar pairs, which
 joins nearly everything that belongs together. The second confirms all other
 candidates that would still join two components.
+
+Where very many documents share a prefix, as those of one large template do,
+regions alone could part two that are alike. If such a crowd still has several
+components, all its similar pairs between them are found by an exact join on
+the documents' rarest shingles.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from fractions import Fraction
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revlens.llm.inputs import stored, table
@@ -91,18 +97,19 @@ def sign(docs: DataFrame, words: int) -> DataFrame:
     return docs.select("key", "text").mapInArrow(run, f"key {kind}, n long, mark binary, hashes binary, sketch binary")
 
 
-def regions(nodes: DataFrame) -> DataFrame:
-    """(region, node) for the regions of all trees that hold two nodes or more.
+def regions(nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(region, node) for the regions of all trees that hold two nodes or more, and (crowd, node) for crowded prefixes.
 
     A prefix shared by more than ``REGION`` nodes is lengthened. Nodes that still
     share the longest one are dealt into regions by hash, and the first of them
-    joins each, so that it ties them together.
+    joins each, so that it ties them together. A crowd is all that share one of
+    the shortest prefixes, if they are more than ``REGION``.
     """
     width = 4 * DEPTHS[-1]
     prefixes = [F.expr(f"xxhash64(tree, substring(hashes, tree * {width} + 1, {4 * d}))").alias(f"at{d}") for d in DEPTHS]
     live = (nodes.select("node", "hashes", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"))
             .select("node", *prefixes))
-    found = []
+    found, crowds = [], None
     for depth in DEPTHS:
         at = f"at{depth}"
         sizes = live.groupBy(at).agg(F.count("*").alias("size"), F.min("node").alias("first")).where("size > 1")
@@ -110,6 +117,7 @@ def regions(nodes: DataFrame) -> DataFrame:
         found.append(live.where(f"size <= {REGION}").select(F.col(at).alias("region"), "node"))
         crowded = live.where(f"size > {REGION}")
         live = crowded.drop("size", "first")
+        crowds = crowds or crowded.select(F.col(at).alias("crowd"), "node")
     parts = F.expr(f"cast(ceil(size / {REGION}) as int)")
     dealt = crowded.select(F.xxhash64(at, F.pmod(F.xxhash64("node", at), parts)).alias("region"), "node")
     ties = crowded.where("node = first").select(
@@ -117,7 +125,7 @@ def regions(nodes: DataFrame) -> DataFrame:
     members = reduce(DataFrame.unionByName, [*found, dealt, ties]).distinct()
     # Trees often agree on a region; it is kept once.
     groups = members.groupBy("region").agg(F.sort_array(F.collect_list("node")).alias("nodes")).where("size(nodes) > 1")
-    return groups.select("nodes").distinct().select(F.xxhash64("nodes").alias("region"), F.explode("nodes").alias("node"))
+    return groups.select("nodes").distinct().select(F.xxhash64("nodes").alias("region"), F.explode("nodes").alias("node")), crowds
 
 
 def likely_pairs(members: DataFrame, similarity: float, tree_only: bool) -> DataFrame:
@@ -154,6 +162,54 @@ def likely_pairs(members: DataFrame, similarity: float, tree_only: bool) -> Data
     return rows.select("rows").mapInArrow(run, "a long, b long").distinct()
 
 
+def crowd_pairs(texts: DataFrame, words: int, similarity: float) -> DataFrame:
+    """All pairs (a, b) in different components that can be similar enough; ``texts`` has node, component and text.
+
+    Shingles are ordered by how many texts have them, rarest first. Two sets that
+    are similar enough share one among the first few of each, and enough can
+    follow it in both. Of the texts with a shingle, those of its commonest
+    component are compared with the others only, never with each other.
+    """
+    t = Fraction(round(100 * similarity), 100)
+    num, den = t.numerator, t.denominator
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, 2):
+                for i, shingles in enumerate(shingle_sets(part.column(2), words)):
+                    row = part.select([0, 1]).take(pa.array(np.full(len(shingles), i)))
+                    yield pa.RecordBatch.from_arrays(
+                        [*row.columns, pa.array(np.full(len(shingles), len(shingles))), pa.array(shingles.view(np.int64))],
+                        names=["node", "component", "n", "shingle"])
+
+    sets = stored(texts.select("node", "component", "text").mapInArrow(run, "node long, component long, n long, shingle long"),
+                  "crowd-shingles")
+    # A shingle of one text only comes before all others and cannot be shared.
+    common = sets.groupBy("shingle").agg(F.count("*").alias("texts")).where("texts > 1")
+    order = Window.partitionBy("node").orderBy("texts", "shingle")
+    whole = Window.partitionBy("node")
+    # ``left`` counts the shingles from this one on.
+    ranked = (sets.join(common, "shingle").withColumn("left", F.count("*").over(whole) - F.row_number().over(order) + 1)
+              .where(f"left * {den} >= n * {num}"))
+    held = ranked.groupBy("shingle", "component").agg(F.count("*").alias("held"))
+    main = held.groupBy("shingle").agg(F.max_by("component", F.struct("held", "component")).alias("main"),
+                                       F.count("*").alias("components")).where("components > 1").drop("components")
+    ranked = stored(ranked.join(main, "shingle").withColumn("inside", F.col("component") == F.col("main")).drop("main"),
+                    "crowd-prefixes")
+    # The smaller set of a pair needs a shorter prefix than the larger one.
+    smaller = ranked.where(f"left * {num + den} >= 2 * n * {num}")
+
+    def meet(x: DataFrame, y: DataFrame) -> DataFrame:
+        x, y = x.alias("x"), y.alias("y")
+        return x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") != F.col("y.component"))
+                      & (F.col("x.n") <= F.col("y.n")) & (F.col("x.n") * den >= F.col("y.n") * num)
+                      & (F.least("x.left", "y.left") * (num + den) >= (F.col("x.n") + F.col("y.n")) * num)
+                      ).select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
+
+    return meet(smaller.where("not inside"), ranked).unionByName(
+        meet(smaller.where("inside"), ranked.where("not inside"))).distinct()
+
+
 def confirm(pairs: DataFrame, texts: DataFrame, words: int, similarity: float) -> DataFrame:
     """The pairs whose full shingle sets are similar enough; ``texts`` has node and text."""
     percent = round(100 * similarity)
@@ -189,8 +245,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8, ke
     nodes = stored(signed.where("n > 0").groupBy("mark").agg(
         F.min("key.id").alias("key"), F.min("key").alias("source"), F.first("hashes").alias("hashes"),
         F.first("sketch").alias("sketch")).withColumn("node", F.monotonically_increasing_id()), "nodes")
-    members = stored(regions(nodes).join(nodes.select("node", "sketch"), "node"), "forest-members")
-    wanted = members.select("node").distinct()
+    members, crowds = regions(nodes)
+    members = stored(members.join(nodes.select("node", "sketch"), "node"), "forest-members")
+    wanted = members.select("node").unionByName(crowds.select("node")).distinct()
     sources = nodes.select("node", F.col("source").alias("key")).join(wanted, "node")
     texts = stored(rows.join(sources, "key").dropDuplicates(["node"]).select("node", "text"), "candidate-texts")
 
@@ -202,6 +259,14 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8, ke
     links = stored(links.unionByName(more), "links")
     joined = connected_components(links, "a", "b")
 
+    crowds = stored(crowds.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node")), "crowds")
+    parted = crowds.groupBy("crowd").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    open_nodes = crowds.join(parted, "crowd", "left_semi").select("node", "component").distinct()
+    if not open_nodes.isEmpty():
+        pairs = crowd_pairs(texts.join(open_nodes, "node"), words, similarity)
+        links = stored(links.unionByName(confirm(pairs, texts, words, similarity)), "links")
+        joined = connected_components(links, "a", "b")
+
     placed = nodes.select("mark", "node", "key").join(joined, "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
     least = placed.groupBy("component").agg(F.min("key").alias("component_id"))

@@ -155,6 +155,17 @@ def test_near_duplicates_without_usable_ids(spark, no_documents):
     assert len(left) == 4 and {t.split()[0] for t in left} == {"a0", "b0", "c0", "d0"}
 
 
+def test_near_duplicates_in_a_crowd(spark, monkeypatch):
+    """Invented documents of one template: few of the pairs are alike enough, and regions are too small to hold them."""
+    monkeypatch.setattr(near_dedup, "REGION", 3)
+    template = [f"t{i}" for i in range(180)]
+    texts = [[*template, *(f"own{i}x{j}" for j in range(22))] for i in range(150)]
+    texts += [[*t[:-16], *(f"new{i}x{j}" for j in range(16))] for i, t in enumerate(texts[:40])]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string").repartition(4)
+    rows = by_id(near_dedup.near_duplicates(docs, 1, 0.85))
+    assert [rows[i]["component_id"] for i in range(190)] == [*range(150), *range(40)]
+
+
 def test_byte_bpe_equals_tiktoken(documents, made_documents):
     import tiktoken
 
