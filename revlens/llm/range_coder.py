@@ -24,7 +24,10 @@ LOW_TRUST, HIGH_TRUST = U(512), U(61440)
 
 
 class Coded(NamedTuple):
-    """Coded blocks: number of ids, order-0 frequencies, and length, checksum and content of each block."""
+    """Coded blocks: number of ids, order-0 frequencies, and length, checksum and content of each block.
+
+    A block's checksum covers all that it is decoded with: number, frequencies and content.
+    """
 
     n: int
     frequencies: bytes
@@ -77,6 +80,11 @@ def stored_frequencies(ids: np.ndarray) -> np.ndarray:
     return out
 
 
+def checksum_of_table(n: int, frequencies: bytes) -> int:
+    """Where the checksum of each block starts from."""
+    return zlib.crc32(frequencies, n)
+
+
 def encode(ids: np.ndarray, block: int = BLOCK_IDS) -> Coded:
     """Code ids below 65,536; an empty array has no blocks."""
     n = len(ids)
@@ -121,17 +129,18 @@ def encode(ids: np.ndarray, block: int = BLOCK_IDS) -> Coded:
         used += 1
         low = low << U(16)
     parts = [words[i, :u].tobytes() for i, u in enumerate(used.tolist())]
-    return Coded(n, frequencies.astype("<u4").tobytes(), [len(p) for p in parts], [zlib.crc32(p) for p in parts],
-                 b"".join(parts))
+    shared = frequencies.astype("<u4").tobytes()
+    start = checksum_of_table(n, shared)
+    return Coded(n, shared, [len(p) for p in parts], [zlib.crc32(p, start) for p in parts], b"".join(parts))
 
 
 def decode(coded: Coded, block: int = BLOCK_IDS) -> np.ndarray:
     """The ids that ``encode`` was given; raises ValueError naming a block that fails its checksum."""
     if not coded.n:
         return np.empty(0, "<u4")
-    ends = np.cumsum(coded.sizes)
+    ends, start = np.cumsum(coded.sizes), checksum_of_table(coded.n, coded.frequencies)
     for i, (end, size, checksum) in enumerate(zip(ends.tolist(), coded.sizes, coded.checksums)):
-        if zlib.crc32(coded.payload[end - size:end]) != checksum:
+        if zlib.crc32(coded.payload[end - size:end], start) != checksum:
             raise ValueError(f"block {i} is damaged")
     frequencies = np.frombuffer(coded.frequencies, "<u4")
     frequency, below = frequencies.astype(U), (np.cumsum(frequencies) - frequencies).astype(U)

@@ -196,6 +196,10 @@ def test_range_coder_finds_damage():
     damaged[coded.sizes[0] + 5] ^= 1
     with pytest.raises(ValueError, match="block 1 "):
         range_coder.decode(coded._replace(payload=bytes(damaged)))
+    frequencies = np.frombuffer(coded.frequencies, "<u4").copy()
+    frequencies[[1, 2]] = frequencies[[2, 1]]
+    with pytest.raises(ValueError, match="block 0 "):
+        range_coder.decode(coded._replace(frequencies=frequencies.tobytes()))
 
 
 def best_fit(lengths, room):
