@@ -140,6 +140,7 @@ def test_variants_equal_a_comparison_of_all_words(spark, monkeypatch, no_documen
             at = rng.randrange(len(word))
             word = rng.choice([word[:at] + word[at + 1:], word[:at] + rng.choice("abcé") + word[at + 1:], word[:at] + "q" + word[at:]])
             times //= rng.choice([2, 5, 6])
+    texts += ["orchard"] * 250 + ["orchrd"] * 50 + ["orchrq"] * 10
     rng.shuffle(texts)
     docs = spark.createDataFrame([(i, t, *"swnr") for i, t in enumerate(texts)], SCHEMA).repartition(4)
     found = sorted((tuple(r) for r in spelling.variants(docs).collect()), key=lambda r: r[0])
