@@ -15,15 +15,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from revlens.llm.inputs import table
 from revlens.llm.tokens import slices
 
 DIMENSIONS = 1024
 UNKNOWN = "und"
-# Texts bundled at a time.
+# Texts bundled at a time, and distinct trigrams whose vectors are held at a time.
 GROUP_TEXTS = 64
+HELD_TRIGRAMS = 4096
 
 
 @lru_cache(maxsize=1)
@@ -57,9 +57,14 @@ def bundle(codes: list[np.ndarray], group: list[int], groups: int) -> np.ndarray
     letters, spelled = np.unique(np.stack([seen >> 42, seen >> 21 & 0x1FFFFF, seen & 0x1FFFFF]), return_inverse=True)
     vectors = np.stack([letter_vector(int(x)) for x in letters])
     first, second, third = spelled.reshape(3, -1)
-    bound = np.roll(vectors, 2, 1)[first] * np.roll(vectors, 1, 1)[second] * vectors[third]
+    twice, once = np.roll(vectors, 2, 1), np.roll(vectors, 1, 1)
     kind = np.float32 if counts.sum(1).max() < 1 << 24 else np.float64  # whole numbers stay exact
-    return (counts.astype(kind) @ bound.astype(kind)).astype(np.float64)
+    total = np.zeros((groups, DIMENSIONS))
+    for i in range(0, len(seen), HELD_TRIGRAMS):
+        some = slice(i, i + HELD_TRIGRAMS)
+        bound = twice[first[some]] * once[second[some]] * vectors[third[some]]
+        total += counts[:, some].astype(kind) @ bound.astype(kind)
+    return total
 
 
 def learn(labelled: DataFrame, text: str = "text", language: str = "lang") -> dict[str, np.ndarray]:
@@ -100,32 +105,25 @@ def identify(docs: DataFrame, profiles: dict[str, np.ndarray], text: str = "text
     without letters, a null text, or any text if there are no profiles, is
     ``und`` with score 0. Equal cosines go to the first language by name. Nulls
     and repeated rows are kept, columns named like the two new ones are left
-    out, and columns not in ``keep`` are not read.
+    out, and columns not in ``keep`` are not read. Only the texts go to Python.
     """
     names = list(profiles)
     units = np.stack([v / max(np.linalg.norm(v), 1e-12) for v in profiles.values()]) if names else None
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for whole in slices(batch, 0):
-                for i in range(0, len(whole), GROUP_TEXTS):
-                    part = whole.slice(i, GROUP_TEXTS)
-                    codes = [trigrams(t) for t in part.column(0).to_pylist()]
-                    found, scores = [UNKNOWN] * len(part), np.zeros(len(part))
-                    if names:
-                        vectors = bundle(codes, list(range(len(part))), len(part))
-                        cosines = vectors @ units.T / np.maximum(np.linalg.norm(vectors, axis=1), 1e-12)[:, None]
-                        best = cosines.argmax(1)
-                        some = np.array([len(c) > 0 for c in codes])
-                        found = [names[b] if s else UNKNOWN for b, s in zip(best, some)]
-                        scores = np.where(some, cosines.max(1).clip(0, 1), 0)
-                    yield pa.RecordBatch.from_arrays([*part.columns[1:], pa.array(found, pa.string()), pa.array(scores)],
-                                                     names=[*carried, "lang_pred", "score"])
+    def predict(texts: pa.Array) -> pa.Array:
+        found, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
+        for i in range(0, len(texts) if names else 0, GROUP_TEXTS):
+            codes = [trigrams(t) for t in texts.slice(i, GROUP_TEXTS).to_pylist()]
+            vectors = bundle(codes, list(range(len(codes))), len(codes))
+            cosines = vectors @ units.T / np.maximum(np.linalg.norm(vectors, axis=1), 1e-12)[:, None]
+            for at in np.flatnonzero([len(c) > 0 for c in codes]):
+                best = cosines[at].argmax()
+                found[i + at], scores[i + at] = names[best], cosines[at, best].clip(0, 1)
+        return pa.StructArray.from_arrays([pa.array(found, pa.string()), pa.array(scores)], names=["lang_pred", "score"])
 
     carried = [c for c in keep if c not in ("lang_pred", "score")]
-    kept = docs.select(*carried)
-    return docs.select(F.col(text).alias("_text"), *carried).mapInArrow(
-        run, StructType([*kept.schema, StructField("lang_pred", StringType()), StructField("score", DoubleType())]))
+    found = F.arrow_udf(predict, "lang_pred string, score double")(F.col(text))
+    return docs.select(*carried, found.alias("_found")).select(*carried, "_found.lang_pred", "_found.score")
 
 
 def held_out(key: Column) -> Column:

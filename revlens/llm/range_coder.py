@@ -15,8 +15,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-BLOCK_IDS = 2048
-CONTEXTS = 2048  # remembered followers for each order and block
+BLOCK_IDS = 512
+CONTEXTS = 512  # remembered followers for each order and block
 U = np.uint64
 ONE = U(1 << 16)  # probabilities and stored frequencies add up to this
 THIN = U(1 << 40)  # a narrower interval is cut at the next boundary, so that its first bits are settled

@@ -334,12 +334,15 @@ def without_passages(docs: DataFrame, words: int = 51, key: str = "doc_id", text
     """Cut every passage of ``words`` words or more that occurs more than once, within or across documents.
 
     Returns the rows of ``docs`` with ``text`` cut and a column ``cut``, which
-    says whether anything was. Words are what white space separates; a letter of a
+    says whether anything was and replaces one of that name. Words are what white space separates; a letter of a
     script without spaces counts as one. All occurrences of a passage go, and white space
     does not have to agree. Null texts stay null, and null keys are like others.
+    Repeated rows count as one document: each is cut alike, and they are not
+    passages of each other. An empty table gives an empty result.
     """
+    columns = [c for c in docs.columns if c != "cut"]
     rows = docs.select(F.struct(F.col(key).alias("id"), F.xxhash64(text).alias("seal")).alias("key"),
-                       F.col(text).alias("text"), F.struct(*docs.columns).alias("rest"))
+                       F.col(text).alias("text"), F.struct(*columns).alias("rest"))
     kind = rows.schema["key"].dataType.simpleString()
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -360,7 +363,7 @@ def without_passages(docs: DataFrame, words: int = 51, key: str = "doc_id", text
     whole = rows.schema["rest"].dataType.simpleString()
     return (rows.join(spans, "key", "left").select("rest", "text", "spans")
             .mapInArrow(cut, f"rest {whole}, left string, cut boolean")
-            .select(*(F.col("left").alias(c) if c == text else F.col("rest")[c].alias(c) for c in docs.columns), "cut"))
+            .select(*(F.col("left").alias(c) if c == text else F.col("rest")[c].alias(c) for c in columns), "cut"))
 
 
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:

@@ -47,6 +47,14 @@ def measure_slots(records: DataFrame, shards: int) -> DataFrame:
             .groupBy("slot", "part", "parts").agg(F.count("*").alias("rows"), F.sum("size").alias("bytes")))
 
 
+def every_part(sizes: list[dict], slots: int) -> list[dict]:
+    """``sizes`` with a row for each part of each slot, empty ones too, so that later records find theirs."""
+    parts = dict.fromkeys(range(slots), 1) | {r["slot"]: r["parts"] for r in sizes}
+    known = {(r["slot"], r["part"]): r for r in sizes}
+    return [known.get((slot, part), {"slot": slot, "part": part, "parts": n, "rows": 0, "bytes": 0})
+            for slot, n in parts.items() for part in range(n)]
+
+
 def assign_slots(sizes: list[dict], shards: int) -> list[dict]:
     """First map: slots by falling size, each to the shard with the fewest bytes so far."""
     load = [(0, s) for s in range(shards)]
@@ -104,22 +112,30 @@ def read_map(spark: SparkSession, folder: str, version: int) -> DataFrame:
     return spark.read.schema(MAP_SCHEMA).parquet(f"{folder}/version={version}")
 
 
+def in_parts(records: DataFrame, slot_map: DataFrame) -> DataFrame:
+    """Records with the part of their slot, as the map divides it."""
+    parts = slot_map.groupBy("slot").agg(F.first("parts").alias("parts"))
+    return (records.join(F.broadcast(parts), "slot")
+            .withColumn("part", part_of(F.col("key"), F.col("parts"))).drop("parts"))
+
+
 def place(records: DataFrame, slot_map: DataFrame) -> DataFrame:
     """Give each record its shard and its place there, counted from 0 without gaps.
 
-    Places run slot by slot: the start of a slot part comes from the map, the
-    place within it from a window over that part only. The map has a row for
-    each slot part, a number fixed by ``SLOTS`` and the shard count.
+    Places run slot by slot: the start of a slot part comes from the number of
+    records in those before it, the place within it from a window over that
+    part only. The map has a row for each slot part, a number fixed by
+    ``SLOTS`` and the shard count, so records that came after it have a shard too.
     """
     before = Window.partitionBy("shard").orderBy("slot", "part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = slot_map.select("slot", "part", "parts", "shard",
-                             F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("start"))
-    parts = starts.groupBy("slot").agg(F.first("parts").alias("parts"))
+    parted = in_parts(records, slot_map)
+    now = parted.groupBy("slot", "part").agg(F.count(F.lit(1)).alias("now"))
+    starts = slot_map.select("slot", "part", "shard").join(now, ["slot", "part"]).select(
+        "slot", "part", "shard", F.coalesce(F.sum("now").over(before), F.lit(0)).alias("start"))
     within = Window.partitionBy("slot", "part").orderBy("key", "size", "text_crc32")
-    return (records.join(F.broadcast(parts), "slot")
-            .withColumn("part", part_of(F.col("key"), F.col("parts"))).drop("parts")
+    return (parted
             .withColumn("place", F.row_number().over(within) - 1)
-            .join(F.broadcast(starts.drop("parts")), ["slot", "part"])
+            .join(F.broadcast(starts), ["slot", "part"])
             .withColumn("place", F.col("start") + F.col("place")))
 
 
@@ -135,15 +151,36 @@ def shard_records(docs: DataFrame, shards: int, folder: str, key: str = "doc_id"
     table gives an empty result. Other columns are not read.
     """
     spark = docs.sparkSession
-    raw = F.coalesce(F.col(text), F.lit("")).cast("binary")
-    records = stored(docs.select(F.col(key).alias("key"), (F.octet_length(raw) + F.lit(1)).cast("long").alias("size"),
-                                 F.crc32(raw).alias("text_crc32"), slot_of(F.col(text), slots).alias("slot")),
-                     "shard-records")
+    records = shard_columns(docs, key, text, slots)
     sizes = [r.asDict() for r in measure_slots(records, shards).collect()]
-    save_map(spark, assign_slots(sizes, shards), folder, 0)
+    save_map(spark, assign_slots(every_part(sizes, slots), shards), folder, 0)
     return place(records, read_map(spark, folder, 0))
 
 
+def shard_columns(docs: DataFrame, key: str, text: str, slots: int) -> DataFrame:
+    """What sharding needs to know of each document: key, size, text_crc32 and slot."""
+    raw = F.coalesce(F.col(text), F.lit("")).cast("binary")
+    return stored(docs.select(F.col(key).alias("key"), (F.octet_length(raw) + F.lit(1)).cast("long").alias("size"),
+                              F.crc32(raw).alias("text_crc32"), slot_of(F.col(text), slots).alias("slot")), "shard-records")
+
+
+def reshard_records(docs: DataFrame, shards: int, folder: str, version: int, key: str = "doc_id", text: str = "text",
+                    slots: int = SLOTS) -> DataFrame:
+    """Place documents that have grown or changed since map ``version`` was made, or on another number of shards.
+
+    Measures the slots anew, moves only as many as the balance needs, and
+    stores the edited map as the next version. Returns what ``shard_records`` does.
+    """
+    spark = docs.sparkSession
+    records, old = shard_columns(docs, key, text, slots), read_map(spark, folder, version)
+    now = in_parts(records, old).groupBy("slot", "part").agg(F.count(F.lit(1)).alias("rows"), F.sum("size").alias("bytes"))
+    nothing = F.lit(0).cast("long")
+    edited = old.drop("rows", "bytes").join(now, ["slot", "part"], "left").withColumns(
+        {"rows": F.coalesce("rows", nothing), "bytes": F.coalesce("bytes", nothing)})
+    save_map(spark, rebalance([r.asDict() for r in edited.orderBy("slot", "part").collect()], shards), folder, version + 1)
+    return place(records, read_map(spark, folder, version + 1))
+
+
 def shard_documents(spark: SparkSession, root: str) -> DataFrame:
     """All documents over eight shards of nearly equal bytes."""
     placed = shard_records(table(spark, root, "documents"), 8, fresh_dir(spark, "slot-map"))

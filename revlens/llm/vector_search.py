@@ -96,19 +96,25 @@ def compare(pairs: DataFrame, k: int) -> DataFrame:
     return columns.mapInArrow(run, "query_id long, vec_id long, score long")
 
 
+def one_each(rows: DataFrame) -> DataFrame:
+    """One row for each id, without null ids and vectors."""
+    return rows.where("vector is not null and vec_id is not null").dropDuplicates(["vec_id"])
+
+
 def top_products(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """The k greatest inner products of each query with all vectors but its own.
 
-    Both tables are (vec_id long, vector array<long>), with distinct ids.
+    Both tables are (vec_id long, vector array<long>), with distinct ids: of
+    rows that share one, any one takes part.
     Returns query_id, rank from 1, vec_id and score; ties go to the smaller
-    vec_id. Null vectors take no part, and vectors of another dimension are not
+    vec_id. Null vectors and rows without an id take no part, and vectors of another dimension are not
     compared. Queries are handled in blocks and vectors in buckets of bounded
     size; each block meets each bucket once.
     """
     size = F.size("vector").alias("dim")
     length = F.expr("sqrt(aggregate(vector, 0D, (s, x) -> s + double(x) * x))")
     step = F.floor(F.log(F.greatest(length, F.lit(1.0))) / float(np.log(LENGTH_STEP)))
-    sound = stored(vectors.where("vector is not null").select("vec_id", "vector", size, step.alias("step")), "vectors")
+    sound = stored(one_each(vectors).select("vec_id", "vector", size, step.alias("step")), "vectors")
     # A few hundred length steps at most: each gets as many buckets as its vectors fill.
     first, nth, dims = F.lit(None).cast("long"), 0, {}
     parts = F.lit(1)
@@ -126,7 +132,7 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
         .agg(F.collect_list(F.struct("vec_id", "vector")).alias("rows"))
         .select("bucket", F.col("rows.vec_id").alias("ids"), F.col("rows.vector").alias("vectors")), "vector-buckets")
 
-    asked = queries.where("vector is not null").select("vec_id", "vector", size)
+    asked = one_each(queries).select("vec_id", "vector", size)
     blocks = max(1, -(-asked.count() // BLOCK_QUERIES))
 
     def in_blocks(rows: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 import zlib
 from collections import Counter, defaultdict
 
@@ -54,6 +55,26 @@ def test_rebalancing_moves_few_slots():
     assert sum(was[r["slot"]] != r["shard"] for r in grown) < 4000 / 9 * 1.1
 
 
+def test_a_stored_map_serves_a_grown_table(spark, documents, made_documents):
+    folder = fresh_dir(spark, "map")
+    few = documents.where("doc_id < 40")
+    first = by_id(sharding.shard_records(few, 3, folder), "key")
+    records = sharding.shard_columns(documents, "doc_id", "text", sharding.SLOTS)
+    kept = by_id(sharding.place(records, sharding.read_map(spark, folder, 0)), "key")
+    assert len(kept) == len(made_documents) and all(kept[k]["shard"] == r["shard"] for k, r in first.items())
+    rows = by_id(sharding.reshard_records(documents, 4, folder, 0), "key")
+    places, load = defaultdict(list), Counter()
+    for r in rows.values():
+        places[r["shard"]].append(r["place"])
+        load[r["shard"]] += r["size"]
+    assert len(rows) == len(made_documents) and set(places) == {0, 1, 2, 3}
+    assert all(sorted(p) == list(range(len(p))) for p in places.values())
+    largest = max(r["size"] for r in rows.values())
+    assert max(load.values()) <= max(largest, 1.2 * sum(load.values()) / 4)
+    again = by_id(sharding.place(records, sharding.read_map(spark, folder, 1)), "key")
+    assert {k: r["shard"] for k, r in again.items()} == {k: r["shard"] for k, r in rows.items()}
+
+
 def test_a_text_copied_everywhere_is_spread(spark):
     same = spark.range(4000).select(F.col("id").alias("doc_id"), F.lit("one text").alias("text"))
     counts = [r["count"] for r in sharding.shard_records(same, 4, fresh_dir(spark, "map")).groupBy("shard").count().collect()]
@@ -178,6 +199,24 @@ def test_byte_bpe_equals_tiktoken(documents, made_documents):
         assert rows[i]["bytes"] == (text or "").encode()
 
 
+def test_digests_of_the_round_trip_with_new_letters(spark, documents, made_documents):
+    """Random strings around letters that Unicode gained lately, which the vocabulary's splitter does not know."""
+    import tiktoken
+
+    path = tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    ranks = {t: i for i, t in enumerate(byte_bpe.read_ranks(path))}
+    known = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    rng = random.Random(8)
+    odd = "a B9 \n'sé!\u0558\ua7ce\U00010940\U00011de3\U00016ff5\u4e00"
+    texts = ["".join(rng.choice(odd) for _ in range(rng.randrange(1, 30))) for _ in range(400)] + made_documents
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = by_id(byte_bpe.round_trip(docs, path), "key")
+    for i, text in enumerate(texts):
+        ids = known.encode_ordinary(text or "")
+        digests = [hashlib.sha256(x).hexdigest() for x in (",".join(map(str, ids)).encode(), (text or "").encode())]
+        assert tuple(found[i]) == (i, len(ids), *digests)
+
+
 def test_token_file_round_trip(spark, documents, made_documents):
     path, known, start = fresh_dir(spark, "tokens"), tokenizer(), 0
     token_files.write_token_file(documents, path, tokenizer_file("word_bpe_49k.json"), 2)

@@ -40,3 +40,13 @@ def test_no_documents(spark, no_documents):
     for _, stage in corpus_pipeline.STAGES:
         docs = corpus_pipeline.stored(stage(spark, docs, ""), "stage")
     assert docs.isEmpty()
+
+
+def test_stages_leave_columns_of_any_name_alone(spark, documents):
+    """Columns named like those that the stages use keep their values."""
+    names = ("score", "lang_pred", "cut", "row", "kept", "spans", "unnamed")
+    docs = documents.where("doc_id < 20 or doc_id between 120 and 127").withColumns({n: F.concat(F.lit(n), "doc_id") for n in names})
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = corpus_pipeline.stored(stage(spark, docs, ""), "stage")
+    rows = docs.collect()
+    assert rows and all(r[n] == f"{n}{r['doc_id']}" for r in rows for n in names)
