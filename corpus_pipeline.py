@@ -21,9 +21,11 @@ def identify_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
     Profiles are learned from the documents that have a language. If none has
     one, languages stay null.
     """
-    found = language.identify(docs, language.learn(docs), keep=tuple(docs.columns))
+    rows = docs.where(F.col("text").rlike(r"\p{L}")).select(F.struct(*docs.columns).alias("row"))
+    found = language.identify(rows, language.learn(docs), text="row.text", keep=("row",))
     known = F.when(F.col("lang_pred") != language.UNKNOWN, F.col("lang_pred"))
-    return found.where(F.col("text").rlike(r"\p{L}")).withColumn("lang", F.coalesce("lang", known)).select(*docs.columns)
+    filled = {"lang": F.coalesce("row.lang", known)}
+    return found.select(*(filled.get(c, F.col("row")[c]).alias(c) for c in docs.columns))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -47,10 +49,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Cut passages of more than 50 words that occur more than once; drop documents with nothing else."""
-    left = repeats.without_passages(docs, words=51)
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    left = repeats.without_passages(docs.select("doc_id", "text", F.struct(*others).alias("row")), words=51)
+    made = {"doc_id": F.col("doc_id"), "text": F.col("text"),
+            "n_chars": F.when(F.col("cut"), F.length("text")).otherwise(F.col("row.n_chars"))}
     return (left.where(~F.col("cut") | F.col("text").rlike(r"\S"))
-            .withColumn("n_chars", F.when(F.col("cut"), F.length("text")).otherwise(F.col("n_chars")))
-            .select(*docs.columns))
+            .select(*((made[c] if c in made else F.col("row")[c]).alias(c) for c in docs.columns)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
