@@ -2,11 +2,17 @@
 
 Commands:
   curate LANDING OUT            write the four keyed tables curated from LANDING into OUT
-  curate-files BUSINESS USER REVIEW INCOME ZIPS OUT
-                                the same from files as delivered: three of JSON lines, two of CSV
+  curate-files BUSINESS USER REVIEW INCOME ZIPS OUT [--format FORMAT]
+                                the same from files as delivered: three of JSON lines, two of CSV;
+                                malformed lines are stored beside the tables and counted per file
   train-files LABELS TEXTS MODEL
                                 train from text files of label lines and review lines, save to MODEL
   train LANDING MODEL           train the deception model from LANDING's training lines, save to MODEL
+  score-tables TABLES MODEL OUT [--format FORMAT]
+                                score the review table that an earlier curation stored in TABLES, export CSV to OUT
+  run-files BUSINESS USER REVIEW INCOME ZIPS LABELS TEXTS OUT
+                                all of it from files: curated tables, model and scored reviews, in sub-folders of OUT
+  terms LANDING OUT ID...       the most frequent terms of the restaurants with these ids, as Parquet
   score LANDING MODEL OUT       score curated reviews with the model at MODEL, export CSV to OUT
   run NAME LANDING OUT          run the analysis NAME (e.g. top_terms_all) and write it as Parquet to OUT
   list                          list the analyses ``run`` knows
@@ -22,10 +28,10 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from revlens.plans import curation, deception, network, quality, ratings, reviewers, tables, terms, training
+from revlens.plans import deception, delivered, network, quality, ratings, reviewers, tables, terms, training
 from revlens.sources import lines, raw
 
-MODULES = (tables, ratings, reviewers, quality, terms, training, network, deception)
+MODULES = (tables, delivered, ratings, reviewers, quality, terms, training, network, deception)
 
 
 def analyses() -> dict:
@@ -38,6 +44,14 @@ def analyses() -> dict:
     return found
 
 
+def split_of_files(spark: SparkSession, labels: str, texts: str, rejects: str):
+    """Training examples of text files, split; lines that do not parse are stored and counted at ``rejects``."""
+    label_lines, content_lines = raw.scan_text_lines(spark, labels), raw.scan_text_lines(spark, texts)
+    lines.line_rejects(label_lines, content_lines).write.mode("overwrite").parquet(rejects)
+    return training.train_test_split(training.training_examples(lines.parse_label_lines(label_lines),
+                                                                lines.parse_content_lines(content_lines)))
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m revlens", description="Restaurant-review analytics on Spark.")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -47,6 +61,18 @@ def main(argv: list[str] | None = None) -> int:
     p = sub.add_parser("curate-files")
     for name in ("business", "user", "review", "income", "zips", "out"):
         p.add_argument(name)
+    p.add_argument("--format", default="parquet")
+    p = sub.add_parser("score-tables")
+    for name in ("tables", "model", "out"):
+        p.add_argument(name)
+    p.add_argument("--format", default="parquet")
+    p = sub.add_parser("run-files")
+    for name in ("business", "user", "review", "income", "zips", "labels", "texts", "out"):
+        p.add_argument(name)
+    p = sub.add_parser("terms")
+    p.add_argument("landing")
+    p.add_argument("out")
+    p.add_argument("ids", nargs="+")
     p = sub.add_parser("train-files")
     for name in ("labels", "texts", "model"):
         p.add_argument(name)
@@ -71,12 +97,18 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "curate":
         tables.curate_all_at(spark, args.landing, out=args.out).show()
     elif args.command == "curate-files":
-        curation.run_curation_from(spark, args.business, args.user, args.review, args.income, args.zips, args.out,
-                                   source_format="delivered").show(truncate=False)
+        delivered.curate_files(spark, args.business, args.user, args.review, args.income, args.zips, args.out,
+                               args.format)["malformed_counts"].show(truncate=False)
+    elif args.command == "score-tables":
+        delivered.score_stored(spark, args.tables, args.model, args.out, args.format)
+    elif args.command == "run-files":
+        delivered.curate_files(spark, args.business, args.user, args.review, args.income, args.zips, f"{args.out}/tables")
+        delivered.score_files(spark, f"{args.out}/tables", split_of_files(spark, args.labels, args.texts, f"{args.out}/rejects"),
+                              f"{args.out}/model", f"{args.out}/scored")
+    elif args.command == "terms":
+        terms.top_terms_business_at(spark, args.landing, args.ids).write.mode("errorifexists").parquet(args.out)
     elif args.command == "train-files":
-        examples = training.training_examples(lines.parse_label_lines(raw.scan_text_lines(spark, args.labels)),
-                                              lines.parse_content_lines(raw.scan_text_lines(spark, args.texts)))
-        deception.train(training.train_test_split(examples), args.model)
+        deception.train(split_of_files(spark, args.labels, args.texts, f"{args.model}-rejects"), args.model)
     elif args.command == "train":
         deception.train_deception_model_at(spark, args.landing, model_path=args.model).show()
     elif args.command == "score":

@@ -1,9 +1,8 @@
 """Curation: raw deliveries into the keyed business, user, review and income tables.
 
 Each ``curate_*`` function is a pure DataFrame transformation; ``run_curation``
-and ``resume_curation`` write the results as keyed tables. Filters are native
-expressions, so Catalyst pushes them to the scans; the only lookups that are
-broadcast are the income and ZIP reference lists, after a size check.
+and ``curate_reviews_incremental`` write the results as keyed tables. Filters are native
+expressions, so Catalyst pushes them to the scans.
 """
 
 from __future__ import annotations
@@ -11,14 +10,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from revlens.config import INCOME_HEADER_LABELS, RESTAURANT_MARK, SERVED_STATES, STATE_NAME_CODES
 from revlens.functions.columns import digits_int, iso_date_prefix, price_range, state_code, whole_stars
 from revlens.operators.keyed import latest_by_key
-from revlens.sources.tables import KeyedTable
+from revlens.sources.tables import BatchTable, save_table
 
 BUSINESS = T.StructType([
     T.StructField("b_id", T.StringType()),
@@ -135,7 +134,11 @@ def is_curated_restaurant(states: Sequence[str] = SERVED_STATES, mark: str = RES
 def curate_business(biz_raw: DataFrame, states: Sequence[str] = SERVED_STATES,
                     mark: str = RESTAURANT_MARK) -> DataFrame:
     """Open restaurants in the served states, from each listing's latest delivery."""
-    current = latest_listings(biz_raw)
+    return shape_business(latest_listings(biz_raw), states, mark)
+
+
+def shape_business(current: DataFrame, states: Sequence[str] = SERVED_STATES, mark: str = RESTAURANT_MARK) -> DataFrame:
+    """Business columns of the current listings that are open restaurants in the served states."""
     kept = current.where(F.coalesce(is_curated_restaurant(states, mark), F.lit(False)))
     return kept.select(
         F.col("business_id").alias("b_id"), "name", "city", "state",
@@ -147,7 +150,11 @@ def curate_business(biz_raw: DataFrame, states: Sequence[str] = SERVED_STATES,
 # -- users ------------------------------------------------------------------
 def curate_users(member_raw: DataFrame) -> DataFrame:
     """One row per user from the latest delivered profile; no user is filtered out."""
-    current = latest_by_key(member_raw, "user_id", ["ingested_at"])
+    return shape_user(latest_by_key(member_raw, "user_id", ["ingested_at"]))
+
+
+def shape_user(current: DataFrame) -> DataFrame:
+    """User columns of the current profiles."""
     return current.select(
         "user_id", F.col("review_count").try_cast("int").alias("review_count"),
         iso_date_prefix("member_since").alias("member_since"),
@@ -180,19 +187,10 @@ def shape_review(deliveries: DataFrame, targets: DataFrame) -> DataFrame:
         F.col("ingested_at").alias("_ingested_at"), F.col("zip_code").isNotNull().alias("_keep"))
 
 
-def review_changes(deliveries: DataFrame, targets: DataFrame, table: KeyedTable) -> DataFrame:
-    """Rows to merge into a stored review table for a batch of deliveries.
-
-    The latest delivery of each review in the batch is kept when it passes
-    the curation filters, or when the table already holds that review (a
-    failing delivery then replaces it as a tombstone). Failing deliveries of
-    reviews the table never held are not stored, so the table grows with the
-    curated reviews, not with every delivery.
-    """
-    shaped = latest_by_key(shape_review(deliveries, targets), "review_id", ["_ingested_at"])
-    stored = table.read().select("review_id")
-    failing_known = shaped.where(~F.col("_keep")).join(stored, "review_id", "left_semi")
-    return shaped.where(F.col("_keep")).unionByName(failing_known)
+def reviews_to_store(deliveries: DataFrame, targets: DataFrame) -> DataFrame:
+    """Rows for a growing review table: curated columns of each delivery, but only key and time of those that fail."""
+    kept = {c: F.when(F.col("_keep"), F.col(c)) for c in ("business_id", "zip_code", "user_id", "review", "r_stars", "r_date")}
+    return shape_review(deliveries, targets).withColumns(kept)
 
 
 def curate_reviews(review_raw: DataFrame, business: DataFrame, income: DataFrame) -> DataFrame:
@@ -206,128 +204,62 @@ def curate_reviews(review_raw: DataFrame, business: DataFrame, income: DataFrame
 
 
 # -- writing the tables -----------------------------------------------------
-def table_paths(out: str) -> dict[str, str]:
-    out = out.rstrip("/")
-    return {name: f"{out}/{name}" for name in ("business", "user", "review", "income")}
+def review_table(spark: SparkSession, path: str, fmt: str = "parquet") -> BatchTable:
+    """A review table that grows with the deliveries, for ``curate_reviews_incremental`` and the streams."""
+    return BatchTable(spark, path, "review_id", REVIEW_STORED, ["_ingested_at"], fmt)
+
 
+def read_reviews(table: BatchTable) -> DataFrame:
+    """Curated review rows of a growing review table."""
+    return table.read().where("_keep").select(REVIEW.fieldNames())
 
-def keyed_tables(spark: SparkSession, out: str) -> dict[str, KeyedTable]:
-    """The four curated tables under ``out``, as keyed tables."""
-    paths = table_paths(out)
-    return {
-        "business": KeyedTable(spark, paths["business"], "b_id", BUSINESS),
-        "user": KeyedTable(spark, paths["user"], "user_id", USER),
-        "review": KeyedTable(spark, paths["review"], "review_id", REVIEW_STORED,
-                             order=["_ingested_at"]),
-        "income": KeyedTable(spark, paths["income"], "zip_code", INCOME),
-    }
 
+def save_curated(business: DataFrame, users: DataFrame, reviews: DataFrame, income: DataFrame, out: str,
+                 fmt: str = "parquet") -> dict[str, DataFrame]:
+    """Write the four curated tables under ``out`` in a format of the caller's choice, and read them back.
 
-def read_reviews(table: KeyedTable) -> DataFrame:
-    """Curated review rows of a stored review table."""
-    return table.read().where("_keep").select([f.name for f in REVIEW.fields])
+    Current ``reviews`` are matched against the stored business and income tables,
+    so those are not computed a second time. Each table is replaced as a whole:
+    a restaurant that has closed leaves them with its reviews.
+    """
+    out = out.rstrip("/")
+    saved = {"income": save_table(income, f"{out}/income", "zip_code", fmt),
+             "business": save_table(business, f"{out}/business", "b_id", fmt)}
+    kept = shape_review(reviews, review_targets(saved["business"], saved["income"])).where("_keep")
+    return saved | {"review": save_table(kept.select(REVIEW.fieldNames()), f"{out}/review", "review_id", fmt),
+                    "user": save_table(users, f"{out}/user", "user_id", fmt)}
 
 
 def run_curation(spark: SparkSession, biz_raw: DataFrame, member_raw: DataFrame, review_raw: DataFrame,
                  county_income_raw: DataFrame, zip_county_raw: DataFrame, out: str,
-                 states: Sequence[str] = SERVED_STATES, county_match: str = "full") -> DataFrame:
+                 states: Sequence[str] = SERVED_STATES, county_match: str = "full", fmt: str = "parquet") -> DataFrame:
     """Curate all five inputs into the four keyed tables under ``out``.
 
-    Each table is replaced as a whole, so a rerun follows changed inputs: a
-    restaurant that has closed leaves the tables with its reviews. Returns
-    (table_name, n_rows) read back from storage.
+    Returns (table_name, n_rows) read back from storage.
     """
-    tables = keyed_tables(spark, out)
-    income = curate_income(county_income_raw, zip_county_raw, states, county_match)
-    business = curate_business(biz_raw, states)
-    tables["income"].replace(income)
-    tables["business"].replace(business)
-    # Reviews are matched against the stored income and business tables, so
-    # they are not recomputed from the raw inputs a second time.
-    targets = review_targets(tables["business"].read(), tables["income"].read())
-    current = latest_by_key(shape_review(review_raw, targets), "review_id", ["_ingested_at"])
-    tables["review"].replace(current.where("_keep"))
-    tables["user"].replace(curate_users(member_raw))
-    return curated_counts(spark, tables)
-
-
-def run_curation_from(spark: SparkSession, business: str, user: str, review: str, income: str, zips: str,
-                      out: str, source_format: str = "parquet", **options) -> DataFrame:
-    """Curate from the five input locations, each read with its fixed schema.
-
-    ``source_format='parquet'`` reads landing tables; ``'delivered'`` reads the
-    files as delivered: JSON lines for business, user (join date named
-    ``yelping_since``) and review, a headerless CSV for county income and a
-    CSV with a header for ZIP codes; records without a delivery time take
-    their file's modification time. JSON records that are malformed or lack
-    their key are dropped, and the result has a row for each such input,
-    named like "business malformed".
-    """
-    from revlens.sources import raw
-
-    if source_format == "parquet":
-        pairs = [(business, raw.BIZ_RAW), (user, raw.MEMBER_RAW), (review, raw.REVIEW_RAW),
-                 (income, raw.COUNTY_INCOME_RAW), (zips, raw.ZIP_COUNTY_RAW)]
-        inputs = [spark.read.schema(schema).parquet(path) for path, schema in pairs]
-    elif source_format == "delivered":
-        records = {"business": (raw.scan_json_lines(spark, business, raw.BIZ_RAW), "business_id"),
-                   "user": (raw.scan_user_export(spark, user), "user_id"),
-                   "review": (raw.scan_json_lines(spark, review, raw.REVIEW_RAW), "review_id")}
-        # Counted while the tables are written, so no file is read again for it.
-        seen = {name: Observation(f"{name} malformed") for name in records}
-        keyed = [df.observe(seen[name], F.count_if(F.col(key).isNull()).alias("n")).where(F.col(key).isNotNull())
-                 for name, (df, key) in records.items()]
-        counts = run_curation(spark, *keyed, raw.scan_headerless_csv(spark, income),
-                              raw.scan_header_csv(spark, zips), out, **options)
-        bad = [(f"{name} malformed", found.get["n"]) for name, found in seen.items()]
-        return counts.unionByName(spark.createDataFrame(bad, counts.schema))
-    else:
-        raise ValueError(f"source_format must be 'parquet' or 'delivered', not {source_format!r}")
-    return run_curation(spark, *inputs, out, **options)
-
-
-def curated_counts(spark: SparkSession, tables: dict[str, KeyedTable]) -> DataFrame:
-    counts = [
-        ("business", tables["business"].read().count()),
-        ("user", tables["user"].read().count()),
-        ("review", read_reviews(tables["review"]).count()),
-        ("income", tables["income"].read().count()),
-    ]
+    saved = save_curated(curate_business(biz_raw, states), curate_users(member_raw), latest_reviews(review_raw),
+                         curate_income(county_income_raw, zip_county_raw, states, county_match), out, fmt)
+    counts = [(name, saved[name].count()) for name in ("business", "user", "review", "income")]
     return spark.createDataFrame(counts, "table_name string, n_rows bigint")
 
 
-# Names of incremental writes: this and the delivery time they reach, in microseconds, or "end".
-UNTIL = "until-"
-
-
 def curate_reviews_incremental(spark: SparkSession, review_raw: DataFrame, business: DataFrame,
-                               income: DataFrame, table: KeyedTable, until: datetime | None = None,
-                               ) -> bool:
-    """Merge the review deliveries not yet read into ``table`` and record progress.
-
-    Reads rows with ``ingested_at`` from the recorded progress mark (inclusive)
-    up to ``until`` (exclusive; all when None; a naive time is taken as UTC),
-    merges them by review_id so the latest delivery wins wherever it falls,
-    and records ``until`` as the new mark, in the write's name. Running a step again once its mark
-    is recorded writes nothing.
+                               income: DataFrame, table: BatchTable, until: datetime | None = None) -> None:
+    """Add the review deliveries that came since the last run to ``table``.
+
+    The progress of earlier runs is the greatest delivery time in the table,
+    which keeps key and time of rejected deliveries too. Rows from that time on
+    are read, up to ``until`` (exclusive; a naive time is taken as UTC). The
+    batch is named by where it starts, so a run that stopped half-way is
+    replaced by its repetition, and running again without new deliveries
+    changes nothing.
     """
-    marks = [w.name.removeprefix(UNTIL) for w in table.writes() if w.name.startswith(UNTIL)]
-    if "end" in marks:
-        return False
-    start = max(map(int, marks), default=None)
-    stop = None
-    if until is not None:
-        stop = _epoch_micros(until if until.tzinfo else until.replace(tzinfo=timezone.utc))
-    if start is not None and stop is not None and start >= stop:
-        return False
-    batch = review_raw
     micros = F.unix_micros("ingested_at")
-    if start is not None:
-        batch = batch.where(micros >= F.lit(start))
-    if stop is not None:
-        batch = batch.where(micros < F.lit(stop))
-    targets = review_targets(business, income)
-    return table.upsert(review_changes(batch, targets, table), name=f"{UNTIL}{'end' if stop is None else stop}")
+    start = table.rows().agg(F.max(F.unix_micros("_ingested_at"))).first()[0]
+    batch = review_raw if start is None else review_raw.where(micros >= start)
+    if until is not None:
+        batch = batch.where(micros < _epoch_micros(until if until.tzinfo else until.replace(tzinfo=timezone.utc)))
+    table.write(reviews_to_store(batch, review_targets(business, income)), f"from-{'start' if start is None else start}")
 
 
 def _epoch_micros(t: datetime) -> int:

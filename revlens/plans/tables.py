@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from revlens.plans import curation
 from revlens.plans.inputs import Curated, curated_sql
 from revlens.session import fresh_dir
-from revlens.sources.tables import KeyedTable
+from revlens.sources.tables import save_table
 
 CURATE_INCOME_SQL = curated_sql("SELECT * FROM income")
 CURATE_INCOME_FIRST_WORD_SQL = curated_sql("SELECT * FROM income_first_word")
@@ -37,9 +37,7 @@ RESUME_CUT = datetime(2016, 1, 1)
 
 def keyed(df: DataFrame, name: str, key: str) -> DataFrame:
     """Write ``df``, one row per ``key``, as a new keyed table and read it back."""
-    table = KeyedTable(df.sparkSession, fresh_dir(df.sparkSession, name), key, df.schema)
-    table.replace(df)
-    return table.read()
+    return save_table(df, fresh_dir(df.sparkSession, name), key)
 
 
 def curate_income_at(spark: SparkSession, root: str) -> DataFrame:
@@ -64,20 +62,12 @@ def curate_reviews_at(spark: SparkSession, root: str) -> DataFrame:
 
 def latest_business_listings_at(spark: SparkSession, root: str) -> DataFrame:
     """Merge all listing deliveries into a keyed listings table and read it back."""
-    c = Curated(spark, root)
-    table = KeyedTable(spark, fresh_dir(spark, "listings"), "business_id", c.raw.biz_raw.schema,
-                       order=["ingested_at"])
-    table.upsert(c.raw.biz_raw)
-    return table.read()
+    return keyed(Curated(spark, root).latest_listings, "listings", "business_id")
 
 
 def latest_reviews_at(spark: SparkSession, root: str) -> DataFrame:
     """Merge all review deliveries into a keyed review table and read it back."""
-    c = Curated(spark, root)
-    table = KeyedTable(spark, fresh_dir(spark, "latest-reviews"), "review_id", c.raw.review_raw.schema,
-                       order=["ingested_at"])
-    table.upsert(c.raw.review_raw)
-    return table.read()
+    return keyed(Curated(spark, root).latest_reviews, "latest-reviews", "review_id")
 
 
 def curate_all_at(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -95,8 +85,8 @@ def resume_curation_at(spark: SparkSession, root: str, cut: datetime = RESUME_CU
     out = out or fresh_dir(spark, "resumed")
     business, income = c.business, c.income
     curation.curate_reviews_incremental(spark, c.raw.review_raw, business, income,
-                                        curation.keyed_tables(spark, out)["review"], until=cut)
+                                        curation.review_table(spark, out), until=cut)
     # The second run opens the table anew and knows nothing but what its folder holds.
-    table = curation.keyed_tables(spark, out)["review"]
+    table = curation.review_table(spark, out)
     curation.curate_reviews_incremental(spark, c.raw.review_raw, business, income, table)
     return curation.read_reviews(table)

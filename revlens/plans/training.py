@@ -217,11 +217,15 @@ class Training:
 
 # -- runners -------------------------------------------------------------------
 def parse_label_lines_at(spark: SparkSession, root: str) -> DataFrame:
-    return Training(spark, root).labels
+    t = Training(spark, root)
+    quarantined(lines.label_line_rejects(t.label_lines), "label-line-rejects")
+    return t.labels
 
 
 def parse_content_lines_at(spark: SparkSession, root: str) -> DataFrame:
-    return Training(spark, root).texts
+    t = Training(spark, root)
+    quarantined(lines.content_line_rejects(t.content_lines), "content-line-rejects")
+    return t.texts
 
 
 def parse_lemma_dictionary_at(spark: SparkSession, root: str) -> DataFrame:

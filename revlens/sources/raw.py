@@ -2,14 +2,13 @@
 
 Every input is read with a declared schema, never inferred, so undeclared
 fields are ignored and column pruning reaches the file scan. Landing tables
-are Parquet by default; the JSON-lines, CSV and text readers cover the same
-inputs in the formats they are delivered in.
+are Parquet by default; the CSV and text readers cover the same inputs in the
+formats they are delivered in, and ``sources.delivered`` the JSON lines.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BIZ_RAW = T.StructType([
@@ -78,36 +77,6 @@ def read_landing(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def scan_json_lines(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """JSON lines with a fixed schema; a malformed line becomes an all-null row.
-
-    When the schema has ``ingested_at`` and a record carries none, the
-    delivering file's modification time stands in for it, so deliveries of
-    plain exports still order by arrival.
-    """
-    df = spark.read.schema(schema).option("mode", "PERMISSIVE").json(path)
-    if "ingested_at" in schema.fieldNames():
-        df = df.withColumn("ingested_at", F.coalesce("ingested_at", F.col("_metadata.file_modification_time")))
-    return df
-
-
-# User profiles as exported by the review site name the join date yelping_since.
-USER_EXPORT = T.StructType([
-    T.StructField("user_id", T.StringType()),
-    T.StructField("name", T.StringType()),
-    T.StructField("review_count", T.LongType()),
-    T.StructField("yelping_since", T.StringType()),
-    T.StructField("average_stars", T.DoubleType()),
-    T.StructField("ingested_at", T.TimestampType()),
-])
-
-
-def scan_user_export(spark: SparkSession, path: str) -> DataFrame:
-    """User-profile JSON lines in export form, renamed to the ``member_raw`` columns."""
-    return (scan_json_lines(spark, path, USER_EXPORT).withColumnRenamed("yelping_since", "member_since")
-            .select(MEMBER_RAW.fieldNames()))
-
-
 def scan_headerless_csv(spark: SparkSession, path: str, n_columns: int = 8) -> DataFrame:
     """CSV without a header: all columns are strings named _c0, _c1, ..."""
     schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(n_columns)])

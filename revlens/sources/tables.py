@@ -1,19 +1,16 @@
-"""Keyed tables on plain Parquet: one folder per write, merged by key when read.
-
-A write adds the folder ``{path}/{number}-{kind}-{name}``. It counts once Spark
-has put its ``_SUCCESS`` file there, so a write that is stopped part-way stays
-invisible, and its repetition takes the next number. Nothing is overwritten or
-deleted. Reading starts from the last whole table ("full") and merges only the
-keys that later writes ("part") touch, so upserting the same rows twice, or in
-another batching, gives the same table. One writer per table is assumed.
+"""Stored tables: whole ones that a rerun replaces, and ones that grow batch by batch.
+
+Both are plain folders in any format that Spark reads and writes. A growing
+table has one sub-folder for each batch, named by the caller. Writing a batch
+again replaces its folder, so a replayed stream batch or a repeated job step
+leaves the same table. Readers see the latest row of each key.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
-from typing import NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,8 +19,6 @@ from revlens.operators.keyed import latest_by_key
 from revlens.session import fresh_dir
 
 NULL_KEY = "keyed table rejects a null key"
-WRITE_COLUMN = "_write"
-FOLDER = re.compile(r"(\d+)-(full|part)-(.*)")
 
 
 def quarantined(rejects: DataFrame, name: str) -> DataFrame:
@@ -34,120 +29,57 @@ def quarantined(rejects: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(rejects.schema).parquet(path)
 
 
-class Write(NamedTuple):
-    """One finished write: its number, whether it holds the whole table, its name and its folder."""
+def _write(rows: DataFrame, path: str, key: Sequence[str], fmt: str) -> None:
+    """Write a folder, replacing it; a null key fails the write."""
+    checked = {k: F.when(F.col(k).isNull(), F.raise_error(F.lit(f"{NULL_KEY}: {k} in {path}"))).otherwise(F.col(k))
+               for k in key}
+    try:
+        rows.withColumns(checked).write.format(fmt).mode("overwrite").save(path)
+    except Exception as exc:
+        if NULL_KEY in str(exc):
+            raise ValueError(f"null key in a write to {path}") from exc
+        raise
+
 
-    number: int
-    full: bool
-    name: str
-    path: str
+def save_table(rows: DataFrame, path: str, key: str, fmt: str = "parquet") -> DataFrame:
+    """Write ``rows``, one per ``key``, as the whole table at ``path`` and read it back."""
+    _write(rows, path, [key], fmt)
+    return rows.sparkSession.read.schema(rows.schema).format(fmt).load(path)
 
 
-class KeyedTable:
-    """A primary-key table stored as Parquet; see the module docstring.
+class BatchTable:
+    """A table with a primary key that grows by batches; see the module docstring.
 
     ``order`` names the columns that decide which row of a key is current
-    (greatest first); among ties a later write wins. ``schema`` fixes the
-    stored columns and types.
+    (greatest first). ``schema`` fixes the stored columns and types.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: str | Sequence[str], schema: T.StructType,
-                 order: Sequence[str] = ()):
+                 order: Sequence[str], fmt: str = "parquet"):
         self.spark = spark
         self.path = path.rstrip("/")
         self.key = [key] if isinstance(key, str) else list(key)
         self.schema = schema
         self.order = list(order)
-
-    def _folders(self, pattern: str) -> list[Write]:
-        """Write folders whose content matches ``pattern``, oldest first."""
-        files = self.spark._jvm.org.apache.hadoop.fs
-        glob = files.Path(f"{self.path}/{pattern}")
-        found = glob.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(glob) or []
-        paths = [f.getPath() for f in found]
-        folders = [p.getParent() if p.getName() == "_SUCCESS" else p for p in paths]
-        parsed = [(FOLDER.fullmatch(p.getName()), p.toString()) for p in folders]
-        return sorted(Write(int(m[1]), m[2] == "full", m[3], path) for m, path in parsed if m)
-
-    def writes(self) -> list[Write]:
-        """Finished writes, oldest first."""
-        return self._folders("*/_SUCCESS")
-
-    def has_write(self, name: str) -> bool:
-        return any(w.name == name for w in self.writes())
-
-    # -- reading ------------------------------------------------------------
-    def read(self, merge: bool = True) -> DataFrame:
-        """Current rows: one per key. A table never written reads as empty.
-
-        ``merge=False`` skips the merge, for tables whose writes never share a key.
-        """
-        writes = self.writes()
-        if not writes:
-            return self.spark.createDataFrame([], self.schema)
-        start = max((i for i, w in enumerate(writes) if w.full), default=0)
-        if not merge:
-            return self._stored(writes[start:]).drop(WRITE_COLUMN)
-        base = self._stored(writes[start:start + 1])
-        if start == len(writes) - 1:
-            return base.drop(WRITE_COLUMN)
-        # Every write holds one row per key. Only keys that later writes
-        # touch need merging; the rest of the base passes through an anti-join
-        # against those keys, which adaptive execution broadcasts while they
-        # are few, so the base is scanned but not shuffled.
-        later = self._stored(writes[start + 1:])
-        touched = later.select(*self.key).distinct()
-        merged = latest_by_key(base.join(touched, self.key, "left_semi").unionByName(later), self.key,
-                               self.order + [WRITE_COLUMN])
-        return base.join(touched, self.key, "left_anti").unionByName(merged).drop(WRITE_COLUMN)
-
-    def _stored(self, writes: list[Write]) -> DataFrame:
-        stored = T.StructType(self.schema.fields + [T.StructField(WRITE_COLUMN, T.LongType())])
-        return self.spark.read.schema(stored).parquet(*[w.path for w in writes])
-
-    # -- writing ------------------------------------------------------------
-    def _write(self, df: DataFrame, kind: str, name: str, partitions: int | None) -> None:
-        missing = [f.name for f in self.schema.fields if f.name not in df.columns]
-        if missing:
-            raise ValueError(f"missing columns for {self.path}: {missing}")
-        if not re.fullmatch(r"[\w.-]*", name):
-            raise ValueError(f"a write's name takes letters, digits, '_', '.' and '-' only, not {name!r}")
-        # A null key fails the write itself, so it never counts.
-        checked = {k: F.when(F.col(k).isNull(), F.raise_error(F.lit(f"{NULL_KEY}: {k} in {self.path}")))
-                      .otherwise(F.col(k)) for k in self.key}
-        rows = df.select([checked.get(f.name, F.col(f.name)).cast(f.dataType).alias(f.name)
-                          for f in self.schema.fields])
-        if partitions:
-            rows = rows.repartition(partitions, *self.key)
-        number = max((w.number for w in self._folders("*")), default=-1) + 1
+        self.fmt = fmt
+
+    def write(self, rows: DataFrame, batch: str) -> None:
+        """Write ``rows`` as the batch of that name, keeping the latest row of each key."""
+        latest = latest_by_key(rows.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields]),
+                               self.key, self.order, tie_break=[f.name for f in self.schema.fields
+                                                                if f.name not in self.key and f.name not in self.order])
+        _write(latest, f"{self.path}/batch={batch}", self.key, self.fmt)
+
+    def rows(self) -> DataFrame:
+        """All rows of all batches, with a column ``batch``. A table never written reads as empty."""
+        stored = T.StructType([*self.schema.fields, T.StructField("batch", T.StringType())])
         try:
-            (rows.withColumn(WRITE_COLUMN, F.lit(number).cast("long"))
-             .write.parquet(f"{self.path}/{number:08d}-{kind}-{name}"))
-        except Exception as exc:
-            if NULL_KEY in str(exc):
-                raise ValueError(f"null key in a write to {self.path}") from exc
-            raise
-
-    def upsert(self, df: DataFrame, name: str = "", partitions: int | None = None) -> bool:
-        """Add ``df``: its rows replace current rows of the same key.
-
-        A write with a ``name`` happens at most once, so replaying a stream
-        batch or rerunning a stopped job is harmless. Returns whether anything
-        was written.
-        """
-        if name and self.has_write(name):
-            return False
-        # A write carries every column anyway, so ties are broken on all of them.
-        rest = [f.name for f in self.schema.fields
-                if f.name not in self.key and f.name not in self.order
-                and f.dataType.typeName() not in ("map", "udt") and f.name in df.columns]
-        self._write(latest_by_key(df, self.key, self.order, tie_break=rest), "part", name, partitions)
-        return True
-
-    def replace(self, df: DataFrame, partitions: int | None = None) -> None:
-        """Write ``df`` as the whole table (one row per key is the caller's duty)."""
-        self._write(df, "full", "", partitions)
-
-    def compact(self, partitions: int | None = None) -> None:
-        """Write the current rows as the whole table, so that reading merges less."""
-        self._write(self.read(), "full", "", partitions)
+            return self.spark.read.schema(stored).format(self.fmt).load(self.path)
+        except AnalysisException as exc:
+            if exc.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], stored)
+
+    def read(self) -> DataFrame:
+        """Current rows: the latest of each key."""
+        return latest_by_key(self.rows().drop("batch"), self.key, self.order)

@@ -152,12 +152,10 @@ def test_shape_and_incremental_merge_match_batch(spark, tmp_path):
             review("r2", "b2", ingested=T0), review("r2", "b1", ingested=T1),
             review("r3", "b1", text="first", ingested=T1), review("r3", "b1", text="second", ingested=T0)]
     raw = spark.createDataFrame(rows, REVIEW_RAW)
-    table = curation.keyed_tables(spark, str(tmp_path / "out"))["review"]
+    table = curation.review_table(spark, str(tmp_path / "out"))
     cut = dt.datetime(2018, 3, 1)
-    assert curation.curate_reviews_incremental(spark, raw, business, income, table, until=cut)
-    assert not curation.curate_reviews_incremental(spark, raw, business, income, table, until=cut)
-    assert curation.curate_reviews_incremental(spark, raw, business, income, table)
-    assert not curation.curate_reviews_incremental(spark, raw, business, income, table)
+    for until in (cut, cut, None, None):
+        curation.curate_reviews_incremental(spark, raw, business, income, table, until=until)
     merged = sorted(curation.read_reviews(table).collect())
     batch = sorted(curation.curate_reviews(raw, business, income).collect())
     assert merged == batch
@@ -169,12 +167,24 @@ def test_failing_delivery_removes_a_stored_review(spark, tmp_path):
     business = curation.curate_business(spark.createDataFrame([biz("b1", postal="89101"), biz("b2")], BIZ_RAW))
     income = curation.curate_income(spark.createDataFrame(income_rows(), COUNTY_INCOME_RAW),
                                     spark.createDataFrame(zip_rows(), ZIP_COUNTY_RAW))
-    table = curation.keyed_tables(spark, str(tmp_path / "out"))["review"]
+    table = curation.review_table(spark, str(tmp_path / "out"))
     first = spark.createDataFrame([review("r1", "b1", ingested=T0), review("r2", "b2", ingested=T0)], REVIEW_RAW)
-    table.upsert(curation.review_changes(first, curation.review_targets(business, income), table))
-    # Only the curated review is stored; the failing one never was.
-    assert sorted(r.review_id for r in table.read().collect()) == ["r1"]
+    targets = curation.review_targets(business, income)
+    table.write(curation.reviews_to_store(first, targets), "1")
+    # Of the failing review only key and time are stored.
+    assert {r.review_id: r.review is None for r in table.read().collect()} == {"r1": False, "r2": True}
     later = spark.createDataFrame([review("r1", "b2", ingested=T1), review("r3", "b2", ingested=T1)], REVIEW_RAW)
-    table.upsert(curation.review_changes(later, curation.review_targets(business, income), table))
-    assert [r.review_id for r in table.read().collect()] == ["r1"]
+    table.write(curation.reviews_to_store(later, targets), "2")
     assert curation.read_reviews(table).count() == 0
+
+
+def test_runs_without_an_end_pick_up_later_deliveries(spark, tmp_path):
+    business = curation.curate_business(spark.createDataFrame([biz("b1", postal="89101")], BIZ_RAW))
+    income = curation.curate_income(spark.createDataFrame(income_rows(), COUNTY_INCOME_RAW),
+                                    spark.createDataFrame(zip_rows(), ZIP_COUNTY_RAW))
+    rows = [review("r1", "b1", ingested=T0), review("r2", "b1", ingested=T0), review("r3", "b1", ingested=T1)]
+    for n in (1, 2, 3, 3):  # r2 arrives at the very time up to which the first run read
+        curation.curate_reviews_incremental(spark, spark.createDataFrame(rows[:n], REVIEW_RAW), business, income,
+                                            curation.review_table(spark, str(tmp_path / "out")))
+        found = curation.read_reviews(curation.review_table(spark, str(tmp_path / "out"))).collect()
+        assert sorted(r.review_id for r in found) == [f"r{i + 1}" for i in range(n)]

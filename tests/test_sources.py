@@ -4,7 +4,8 @@ import datetime as dt
 import json
 
 from revlens.plans import curation
-from revlens.sources import lines, raw
+from revlens.plans.delivered import curate_files
+from revlens.sources import delivered, lines, raw
 
 
 def test_json_csv_and_text_readers(spark, tmp_path):
@@ -19,11 +20,11 @@ def test_json_csv_and_text_readers(spark, tmp_path):
     ]
     # Records made up for the test; the last line is deliberately corrupt JSON.
     biz.write_text("\n".join(json.dumps(r) for r in records) + "\n{not json\n")
-    df = raw.scan_json_lines(spark, str(biz), raw.BIZ_RAW)
-    out = {r.b_id: r for r in curation.curate_business(df.where("business_id IS NOT NULL")).collect()}
+    checked = delivered.with_ids(delivered.read_files(spark, str(biz), str(biz), str(biz)))
+    out = {r.b_id: r for r in curation.curate_business(delivered.current_records(checked, "business")).collect()}
     assert out["b1"].pricerange == 3 and out["b1"].name == "Café"
     assert out["b2"].pricerange == 0
-    assert df.count() == 3
+    assert checked.where("kind = 'business' and id is null").count() == 1
 
     inc = tmp_path / "income.csv"
     inc.write_text('GEO.id,x,GEO.display-label,a,b,c,d,HH.median\n'
@@ -57,18 +58,12 @@ def test_curation_from_delivered_files(spark, tmp_path):
     zips = tmp_path / "zips.csv"
     zips.write_text("zip_code,latitude,longitude,city,state,county\n89101,36.1,-115.1,Las Vegas,NV,Clark\n")
     out = str(tmp_path / "curated")
-    counts = curation.run_curation_from(spark, str(biz), str(user), str(rev), str(inc), str(zips), out,
-                                        source_format="delivered")
-    assert {r.table_name: r.n_rows for r in counts.collect()} == {
-        "business": 1, "user": 1, "review": 1, "income": 1,
-        "business malformed": 1, "user malformed": 1, "review malformed": 1}
-    again = curation.run_curation_from(spark, str(biz), str(user), str(rev), str(inc), str(zips), out,
-                                       source_format="delivered")
-    assert sorted(again.collect()) == sorted(counts.collect())
-    users = curation.keyed_tables(spark, out)["user"].read().collect()
-    assert [(u.user_id, u.member_since) for u in users] == [("u1", dt.date(2015, 1, 1))]
-    stored = curation.read_reviews(curation.keyed_tables(spark, out)["review"]).collect()
-    assert [(r.review_id, r.r_stars) for r in stored] == [("r1", 5)]
+    for _ in range(2):  # running again changes nothing
+        found = curate_files(spark, str(biz), str(user), str(rev), str(inc), str(zips), out, fmt="json")
+        assert {name: df.count() for name, df in found.items()} == {
+            "business": 1, "user": 1, "review": 1, "income": 1, "malformed": 3, "malformed_counts": 3}
+    assert [(u.user_id, u.member_since) for u in found["user"].collect()] == [("u1", dt.date(2015, 1, 1))]
+    assert [(r.review_id, r.r_stars) for r in found["review"].collect()] == [("r1", 5)]
 
 
 def test_command_line_runs_an_analysis(spark, tmp_path, capsys):

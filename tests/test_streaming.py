@@ -50,13 +50,13 @@ def land(spark, folder, rows):
 def test_curation_stream_survives_a_restart_and_equals_batch(spark, tmp_path):
     business, income = setup(spark)
     landing, check = str(tmp_path / "landing"), str(tmp_path / "check")
-    table = curation.keyed_tables(spark, str(tmp_path / "tables"))["review"]
+    table = curation.review_table(spark, str(tmp_path / "tables"))
     land(spark, landing, FIRST)
     streams.curate_stream(streams.review_stream(spark, landing), business, income, table, check)
     assert {r.review_id for r in curation.read_reviews(table).collect()} == {"r1", "r2", "r3"}
     land(spark, landing, SECOND)
     land(spark, landing, THIRD)
-    streams.curate_stream(streams.review_stream(spark, landing), business, income, table, check, compact_every=2)
+    streams.curate_stream(streams.review_stream(spark, landing), business, income, table, check)
     streamed = sorted(tuple(r) for r in curation.read_reviews(table).collect())
     everything = spark.createDataFrame(FIRST + SECOND + THIRD, REVIEW_RAW)
     batch = sorted(tuple(r) for r in curation.curate_reviews(everything, business, income).collect())
@@ -68,10 +68,10 @@ def test_a_new_checkpoint_loses_no_deliveries(spark, tmp_path):
     business, income = setup(spark)
     for landing, rows in (("one", FIRST), ("two", SECOND)):
         land(spark, str(tmp_path / landing), rows)
-        table = curation.keyed_tables(spark, str(tmp_path / "tables"))["review"]
+        table = curation.review_table(spark, str(tmp_path / "tables"))
         streams.curate_stream(streams.review_stream(spark, str(tmp_path / landing)), business, income, table,
                               str(tmp_path / f"check-{landing}"))
-    table = curation.keyed_tables(spark, str(tmp_path / "tables"))["review"]
+    table = curation.review_table(spark, str(tmp_path / "tables"))
     assert {r.review_id: r.review for r in curation.read_reviews(table).collect()} == {
         "r1": "good, edited", "r2": "moved", "r3": "fine", "r5": "bad"}
 
