@@ -28,10 +28,10 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from revlens.plans import deception, delivered, network, quality, ratings, reviewers, tables, terms, training
+from revlens.plans import deception, delivered, network, quality, ratings, reviewers, tables, taste, terms, training
 from revlens.sources import lines, raw
 
-MODULES = (tables, delivered, ratings, reviewers, quality, terms, training, network, deception)
+MODULES = (tables, delivered, taste, ratings, reviewers, quality, terms, training, network, deception)
 
 
 def analyses() -> dict:

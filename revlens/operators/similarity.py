@@ -19,6 +19,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from revlens.operators.graph import connected_components
 from revlens.session import work_dir
 
 
@@ -28,17 +29,11 @@ def size_band(size: str, threshold: float) -> Column:
     return F.floor(F.log(F.col(size).cast("double")) / width)
 
 
-def similar_pairs(docs: DataFrame, id_col: str, words_col: str, threshold: float = 0.9,
-                  min_words: int = 1, carry: tuple[str, ...] = ()) -> DataFrame:
-    """Pairs (``id_a`` < ``id_b``) of documents with Jaccard(words) >= ``threshold``.
-
-    ``words_col`` holds each document's words; repeats are ignored. Documents
-    with fewer than ``min_words`` distinct words are skipped. Columns named in
-    ``carry`` are returned for both sides with ``_a`` / ``_b`` suffixes.
+def similar_sets(docs: DataFrame, id_col: str, words_col: str, threshold: float = 0.9, min_words: int = 1,
+                 carry: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
+    """Documents with the key ``g`` of their word set, and pairs (``g_a``, ``g_b``, jaccard) of different similar sets.
 
-    Documents with identical word sets (copies) are collapsed to one set
-    first, so the prefix join and its verification run once per distinct
-    set; the pairs are then expanded back to documents.
+    Copies share a key, so a text that is copied k times costs k rows here, not k * k.
     """
     t = Fraction(threshold).limit_denominator(1_000_000)
     num, den = t.numerator, t.denominator
@@ -71,10 +66,25 @@ def similar_pairs(docs: DataFrame, id_col: str, words_col: str, threshold: float
     words_b = sets.select(F.col("g").alias("g_b"), F.col("w").alias("w_b"))
     inter = F.size(F.array_intersect("w_a", "w_b"))
     union = F.size(F.array_union("w_a", "w_b"))
-    close = (cand.join(words_a, "g_a").join(words_b, "g_b").where(inter * den >= union * num)
+    return members, (cand.join(words_a, "g_a").join(words_b, "g_b").where(inter * den >= union * num)
              .select("g_a", "g_b", (inter / union).alias("jaccard")))
+
+
+def similar_pairs(docs: DataFrame, id_col: str, words_col: str, threshold: float = 0.9,
+                  min_words: int = 1, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Pairs (``id_a`` < ``id_b``) of documents with Jaccard(words) >= ``threshold``.
+
+    ``words_col`` holds each document's words; repeats are ignored. Documents
+    with fewer than ``min_words`` distinct words are skipped. Columns named in
+    ``carry`` are returned for both sides with ``_a`` / ``_b`` suffixes.
+
+    Documents with identical word sets (copies) are collapsed to one set
+    first, so the prefix join and its verification run once per distinct
+    set; the pairs are then expanded back to documents.
+    """
+    members, close = similar_sets(docs, id_col, words_col, threshold, min_words, carry)
     # Identical sets are pairs of their own (Jaccard 1).
-    same = sets.select(F.col("g").alias("g_a"), F.col("g").alias("g_b"), F.lit(1.0).alias("jaccard"))
+    same = members.select(F.col("g").alias("g_a"), F.col("g").alias("g_b"), F.lit(1.0).alias("jaccard")).distinct()
     set_pairs = close.unionByName(same)
     left = members.select(F.col("id").alias("id_a"), F.col("g").alias("g_a"),
                           *[F.col(c).alias(f"{c}_a") for c in carry])
@@ -93,3 +103,17 @@ def similar_pairs(docs: DataFrame, id_col: str, words_col: str, threshold: float
             .select(F.col("lo").alias("id_a"), F.col("hi").alias("id_b"),
                     *[F.col(f"{c}_{s}").alias(f"{c}_{o}") for c in carry for s, o in (("lo", "a"), ("hi", "b"))],
                     "jaccard"))
+
+
+def similar_groups(docs: DataFrame, id_col: str, words_col: str, threshold: float = 0.9, min_words: int = 1,
+                   carry: tuple[str, ...] = ()) -> DataFrame:
+    """``id``, ``carry`` and ``group`` of each document that is similar to another one.
+
+    Groups are connected: a chain of similar documents is one group, named by
+    its smallest id. Parameters are those of ``similar_pairs``.
+    """
+    members, close = similar_sets(docs, id_col, words_col, threshold, min_words, carry)
+    labels = connected_components(close, "g_a", "g_b").withColumnRenamed("node", "g")
+    placed = members.join(labels, "g", "left").select("id", *carry, F.coalesce("component", "g").alias("g"))
+    groups = placed.groupBy("g").agg(F.min("id").alias("group"), F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+    return placed.join(groups, "g").select("id", *carry, "group")

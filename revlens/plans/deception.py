@@ -10,6 +10,8 @@ per row.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -18,12 +20,16 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.config import DECEPTIVE, GENUINE, MAX_ITER, MIN_DOC_FREQ, NUM_HASH_FEATURES
+from revlens.config import DECEPTIVE, GENUINE, MAX_ITER, MIN_DOC_FREQ, NUM_HASH_FEATURES, SPLIT_BUCKETS
 from revlens.functions.columns import SANITIZE_DROP, sanitize
-from revlens.plans import ratings
-from revlens.plans.inputs import Curated
-from revlens.plans.training import Training, oversample
-from revlens.session import fresh_dir
+from revlens.plans import ratings, reviewers, terms
+from revlens.plans.inputs import Curated, curated_sql
+from revlens.plans.training import PARSED_LINES_SQL, Training, oversample, split_bucket
+from revlens.session import fresh_dir, work_dir
+
+# L2 penalties to choose from, and folds to judge them on.
+PENALTIES = (0.0, 0.001, 0.01, 0.1, 1.0)
+FOLDS = 5
 
 # The model reads review text from this column.
 TEXT = "text"
@@ -113,14 +119,14 @@ def export_csv(scored: DataFrame, path: str, ordered: bool = False) -> None:
      .csv(path))
 
 
-def read_export(spark: SparkSession, path: str) -> DataFrame:
-    """Read a scored-review CSV folder back with its schema.
+def read_export(spark: SparkSession, path: str, schema: str = SCORED_SCHEMA) -> DataFrame:
+    """Read an exported CSV folder back with its schema, that of scored reviews by default.
 
     An unquoted empty field is null and a quoted one the empty string: the
     reader's null marker is set to a character no exported value contains,
     so only truly missing fields map to it.
     """
-    return (spark.read.schema(SCORED_SCHEMA).option("header", True).option("multiLine", True)
+    return (spark.read.schema(schema).option("header", True).option("multiLine", True)
             .option("escape", '"').option("nullValue", "\u0000").option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False).csv(path))
 
@@ -146,6 +152,76 @@ def evaluate(predictions: DataFrame, n_train: int) -> DataFrame:
                                  "n_train bigint, n_test bigint, auc double, accuracy double")
 
 
+def roc_auc(predictions: DataFrame) -> float | None:
+    """Exact area under the ROC curve (ties count one half), or null when a class is missing."""
+    if predictions.select("label").distinct().count() < 2:
+        return None
+    return float(BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="label", metricName="areaUnderROC",
+                                               numBins=0).evaluate(predictions))
+
+
+def tune(split: DataFrame, model_path: str, penalties: Sequence[float] = PENALTIES, folds: int = FOLDS) -> DataFrame:
+    """Choose the L2 penalty by cross-validation over the train users, refit with it on all of them and save the model.
+
+    Copies of deceptive examples and document frequencies come from the other
+    folds alone, so nothing of a fold is known to the model that it judges.
+    Returns reg_param, n_folds, mean_auc and chosen.
+    """
+    spark = split.sparkSession
+    work_dir(spark)
+    fold = (F.floor(split_bucket("user_id") / SPLIT_BUCKETS) % folds).cast("int")
+    train_rows = split.where(F.col("split") == "train").withColumn("fold", fold).checkpoint()
+    scores: dict[float, list[float]] = {p: [] for p in penalties}
+    for i in range(folds):
+        rest, own = train_rows.where(F.col("fold") != i), train_rows.where(F.col("fold") == i)
+        if min(rest.select("label").distinct().count(), own.select("label").distinct().count()) < 2:
+            continue
+        *shaping, _ = deception_pipeline().getStages()
+        fitted = Pipeline(stages=shaping).fit(training_rows(rest))
+        seen = fitted.transform(training_rows(rest)).select("features", "label").persist()
+        unseen = fitted.transform(own.select(F.col("text").alias(TEXT), "label")).select("features", "label").persist()
+        for penalty in penalties:
+            model = deception_pipeline(reg_param=penalty).getStages()[-1].fit(seen)
+            scores[penalty].append(roc_auc(model.transform(unseen)))
+        seen.unpersist()
+        unseen.unpersist()
+    means = {p: sum(s) / len(s) if s else None for p, s in scores.items()}
+    chosen = max(penalties, key=lambda p: (means[p] is not None, means[p] or 0.0, p))
+    train(split, model_path, reg_param=chosen)
+    return spark.createDataFrame([(float(p), len(scores[p]), means[p], p == chosen) for p in penalties],
+                                 "reg_param double, n_folds int, mean_auc double, chosen boolean")
+
+
+def deceptive_terms(examples: DataFrame, min_docs: int = MIN_DOC_FREQ) -> DataFrame:
+    """Words of the training reviews with the documents of each label that hold them, and their log odds."""
+    totals = examples.agg(*[F.count_if(F.col("label") == v).cast("double").alias(n) for v, n in ((DECEPTIVE, "_d"), (GENUINE, "_g"))])
+    words = F.array_distinct(F.split(F.lower(sanitize("text")), r"\s+"))
+    counted = (examples.select("label", F.explode(words).alias("term")).where(F.col("term") != "").groupBy("term").agg(
+                   F.count_if(F.col("label") == DECEPTIVE).alias("n_deceptive"), F.count_if(F.col("label") == GENUINE).alias("n_genuine"))
+               .where(F.col("n_deceptive") + F.col("n_genuine") >= min_docs))
+    n = totals.first()
+
+    def odds(count: str, total: float):
+        return F.log((F.col(count) + 0.5) / (F.lit(total) - F.col(count) + 0.5))
+
+    return counted.withColumn("log_odds", odds("n_deceptive", n["_d"]) - odds("n_genuine", n["_g"]))
+
+
+DECEPTIVE_TERMS_SQL = curated_sql(PARSED_LINES_SQL + r"""
+, words AS (
+  SELECT DISTINCT user_id, label,
+         unnest(regexp_split_to_array(lower(regexp_replace(text, '[^0-9A-Za-z ,]', '', 'g')), '\s+')) AS term
+  FROM examples
+), totals AS (SELECT count(*) FILTER (label = 0) AS d_all, count(*) FILTER (label = 1) AS g_all FROM examples),
+counts AS (
+  SELECT term, count(*) FILTER (label = 0) AS d, count(*) FILTER (label = 1) AS g FROM words WHERE term <> '' GROUP BY term
+)
+SELECT term, d AS n_deceptive, g AS n_genuine,
+       ln((d + 0.5) / (d_all - d + 0.5)) - ln((g + 0.5) / (g_all - g + 0.5)) AS log_odds
+FROM counts, totals WHERE d + g >= 5
+""")
+
+
 # -- analyses of scored reviews -------------------------------------------------
 def business_deception_rate(scored: DataFrame) -> DataFrame:
     """Share of each restaurant's scored reviews predicted deceptive."""
@@ -197,6 +273,36 @@ def hashed_tfidf(reviews: DataFrame, num_features: int = NUM_HASH_FEATURES,
     return out.select("review_id", F.size("words").alias("n_words"), "features")
 
 
+def dashboard_extract(scored: DataFrame, business: DataFrame, income: DataFrame, users: DataFrame) -> DataFrame:
+    """One wide row for each scored review: its restaurant, local income and reviewer beside its stars and prediction.
+
+    Reviews without a reviewer, or whose reviewer has no profile, stay with nulls.
+    """
+    places = business.select(F.col("b_id").alias("business_id"), "name", "city", "state", "categories", "pricerange", "b_stars")
+    people = users.select("user_id", "member_since", "average_stars")
+    wide = (scored.drop("review").join(places, "business_id", "left").join(income.select("zip_code", "avg_income"), "zip_code", "left")
+            .join(people, "user_id", "left"))
+    return wide.select([c.split()[0] for c in DASHBOARD_SCHEMA.split(", ")])
+
+
+DASHBOARD_SCHEMA = ("review_id string, business_id string, name string, city string, state string, categories string, "
+                    "pricerange int, b_stars float, zip_code string, avg_income int, user_id string, member_since date, "
+                    "average_stars float, r_stars int, r_date date, prediction double")
+
+
+def reviewer_risk_profile(scored: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Every sign of fake reviewing in one row per reviewer; reviewers without any sign are listed too."""
+    copies = reviews.join(terms.copied_review_groups(reviews).select("review_id"), "review_id", "left_semi")
+    signs = {"n_deceptive": scored.where(F.col("prediction") == DECEPTIVE), "n_burst_days": reviewers.same_day_reviewers(reviews),
+             "n_copied": copies, "n_repeat_restaurants": reviewers.repeat_reviewers(reviews)}
+    rows = reviews.select("user_id", F.lit("n_reviews").alias("sign"))
+    for name, found in signs.items():
+        rows = rows.unionByName(found.select("user_id", F.lit(name).alias("sign")))
+    counted = rows.where("user_id is not null").groupBy("user_id").agg(
+        *[F.count_if(F.col("sign") == n).alias(n) for n in ("n_reviews", *signs)])
+    return counted.withColumn("n_signs", sum((F.col(n) > 0).cast("int") for n in signs))
+
+
 # -- runners -------------------------------------------------------------------
 _MODELS: dict[tuple[str, str], str] = {}
 
@@ -238,6 +344,14 @@ def score_reviews_at(spark: SparkSession, root: str, out: str | None = None,
     return read_export(spark, out)
 
 
+def tune_deception_model_at(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
+    return tune(Training(spark, root).split, model_path or fresh_dir(spark, "tuned-model"))
+
+
+def deceptive_terms_at(spark: SparkSession, root: str) -> DataFrame:
+    return deceptive_terms(Training(spark, root).examples)
+
+
 def deception_model_eval_at(spark: SparkSession, root: str) -> DataFrame:
     split = Training(spark, root).split
     model = load_model(trained_model_path(spark, root))
@@ -245,6 +359,17 @@ def deception_model_eval_at(spark: SparkSession, root: str) -> DataFrame:
     return evaluate(test_predictions(model, split), n_train)
 
 
+def dashboard_extract_at(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Export the wide table as CSV to ``out`` and read it back."""
+    c, out = Curated(spark, root), out or fresh_dir(spark, "dashboard")
+    export_csv(dashboard_extract(scored_reviews(spark, root), c.business, c.income, c.users), out)
+    return read_export(spark, out, DASHBOARD_SCHEMA)
+
+
+def reviewer_risk_profile_at(spark: SparkSession, root: str) -> DataFrame:
+    return reviewer_risk_profile(scored_reviews(spark, root), Curated(spark, root).reviews)
+
+
 def business_deception_rate_at(spark: SparkSession, root: str) -> DataFrame:
     return business_deception_rate(scored_reviews(spark, root))
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from revlens.config import RESTAURANT_MARK, SERVED_STATES
 from revlens.functions.columns import event_time, iso_date_prefix, whole_stars
 from revlens.plans import curation
+from revlens.operators.geo import nearest_site
 from revlens.plans.inputs import Curated, curated_sql
 from revlens.sources.tables import quarantined
 
@@ -236,6 +237,66 @@ WHERE postal_code IS NULL OR postal_code NOT IN (SELECT zip_code FROM income)
 """)
 
 
+def repair_restaurant_zips(business: DataFrame, zip_county_raw: DataFrame, income: DataFrame,
+                           reviews: DataFrame) -> DataFrame:
+    """A ZIP code for restaurants that lack a usable one, and the reviews that it would bring back.
+
+    A ZIP+4 code gives its first five digits, if those are a known ZIP code.
+    Other restaurants take the nearest ZIP code of their state. ``reviews`` are
+    the latest reviews, curated or not.
+    """
+    lost = (unmatched_restaurant_zips(business, zip_county_raw, income).where("reason <> 'no_income'").select("b_id")
+            .join(business.select("b_id", "postal_code", F.lower("state").alias("region"), F.col("latitude").alias("lat"),
+                                  F.col("longitude").alias("lon")), "b_id"))
+    zips = zip_county_raw.select(F.col("zip_code").alias("zip4")).distinct()
+    short = F.when(F.col("postal_code").rlike("^[0-9]{5}-[0-9]{4}$"), F.substring("postal_code", 1, 5))
+    lost = lost.withColumn("_short", short).join(zips, F.col("_short") == F.col("zip4"), "left").checkpoint()
+    by_code = lost.where("zip4 is not null").select("b_id", "postal_code", F.col("zip4").alias("zip_code"),
+                                                    F.lit("zip4").alias("method"), F.lit(None).cast("double").alias("distance_km"))
+    place = {c: F.when(F.trim(n).rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"), F.trim(n).try_cast("double")).alias(c)
+             for c, n in (("lat", "latitude"), ("lon", "longitude"))}
+    sites = (zip_county_raw.select(F.col("zip_code").alias("site"), F.lower("state").alias("region"), *place.values())
+             .where("lat is not null and lon is not null"))
+    points = lost.where("zip4 is null and lat is not null and lon is not null and not (lat = 0 and lon = 0)")
+    found = nearest_site(points.select(F.col("b_id").alias("id"), "lat", "lon", "region"), sites)
+    by_place = found.join(lost, found["id"] == lost["b_id"]).select(
+        "b_id", "postal_code", F.col("site").alias("zip_code"), F.lit("nearest").alias("method"), "distance_km")
+    known = income.select("zip_code", F.lit(True).alias("_known"))
+    repaired = by_code.unionByName(by_place).join(known, "zip_code", "left").withColumn("has_income", F.col("_known").isNotNull())
+    counts = (reviews.select(F.col("business_id").alias("b_id")).join(repaired.where("has_income").select("b_id"), "b_id", "left_semi")
+              .groupBy("b_id").agg(F.count(F.lit(1)).alias("n")))
+    return repaired.join(counts, "b_id", "left").select(
+        "b_id", "postal_code", "zip_code", "method", "distance_km", "has_income",
+        F.coalesce("n", F.lit(0)).cast("long").alias("n_reviews"))
+
+
+REPAIR_RESTAURANT_ZIPS_SQL = curated_sql(r"""
+, lost AS (
+  SELECT *, CASE WHEN regexp_full_match(postal_code, '[0-9]{5}-[0-9]{4}') THEN substr(postal_code, 1, 5) END AS short
+  FROM business
+  WHERE postal_code IS NULL OR postal_code NOT IN (SELECT zip_code FROM zip_county_raw)
+), by_code AS (
+  SELECT b_id, postal_code, short AS zip_code, 'zip4' AS method, CAST(NULL AS DOUBLE) AS distance_km
+  FROM lost WHERE short IN (SELECT zip_code FROM zip_county_raw)
+), sites AS (
+  SELECT zip_code, lower(state) AS state, TRY_CAST(latitude AS DOUBLE) AS lat, TRY_CAST(longitude AS DOUBLE) AS lon
+  FROM zip_county_raw WHERE TRY_CAST(latitude AS DOUBLE) IS NOT NULL AND TRY_CAST(longitude AS DOUBLE) IS NOT NULL
+), by_place AS (
+  SELECT b_id, postal_code, zip_code, 'nearest' AS method,
+         2 * 6371.0 * asin(least(1.0, sqrt(pow(sin(radians(lat - latitude) / 2), 2)
+           + cos(radians(latitude)) * cos(radians(lat)) * pow(sin(radians(lon - longitude) / 2), 2)))) AS distance_km
+  FROM lost JOIN sites ON lower(lost.state) = sites.state
+  WHERE b_id NOT IN (SELECT b_id FROM by_code) AND latitude IS NOT NULL AND longitude IS NOT NULL
+    AND NOT (latitude = 0 AND longitude = 0)
+  QUALIFY row_number() OVER (PARTITION BY b_id ORDER BY distance_km, zip_code) = 1
+), repaired AS (SELECT * FROM by_code UNION ALL SELECT * FROM by_place)
+SELECT r.*, zip_code IN (SELECT zip_code FROM income) AS has_income,
+       CASE WHEN zip_code IN (SELECT zip_code FROM income)
+            THEN (SELECT count(*) FROM review_latest v WHERE v.business_id = r.b_id) ELSE 0 END AS n_reviews
+FROM repaired r
+""")
+
+
 def county_income_collisions(income_full: DataFrame, income_first_word: DataFrame) -> DataFrame:
     """ZIPs whose income differs between full-name and first-word county matching."""
     full = income_full.select("zip_code", F.col("avg_income").alias("income_full"), F.lit(True).alias("in_full"))
@@ -297,6 +358,11 @@ def unmatched_restaurant_zips_at(spark: SparkSession, root: str) -> DataFrame:
     return unmatched_restaurant_zips(c.business, c.raw.zip_county_raw, c.income)
 
 
+def repair_restaurant_zips_at(spark: SparkSession, root: str) -> DataFrame:
+    c = Curated(spark, root)
+    return repair_restaurant_zips(c.business, c.raw.zip_county_raw, c.income, c.latest_reviews)
+
+
 def county_income_collisions_at(spark: SparkSession, root: str) -> DataFrame:
     c = Curated(spark, root)
     return county_income_collisions(c.income, c.income_first_word)

@@ -11,13 +11,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revlens.config import ENGLISH_STOP_WORDS, MIN_DOC_FREQ, TOP_TERMS
 from revlens.functions.columns import sanitize, whitespace_words, word_runs
 from revlens.operators import text
-from revlens.operators.similarity import similar_pairs
+from revlens.operators.similarity import similar_groups, similar_pairs
 from revlens.plans.inputs import Curated, curated_sql
 from revlens.session import work_dir
 from revlens.sources import lines
@@ -165,10 +165,31 @@ def approx_top_terms(reviews: DataFrame, dictionary: DataFrame, support: float =
     return counts.where(F.col("n") >= F.lit(support) * total).select("term", F.col("n").alias("n_est"))
 
 
+def compared_words() -> Column:
+    """Words by which reviews are compared."""
+    return word_runs(F.lower(sanitize("review"))).alias("words")
+
+
+def copied_review_groups(reviews: DataFrame, threshold: float = 0.9, min_words: int = 5) -> DataFrame:
+    """Reviews with nearly the same text as another one, in connected groups with their reviews, users and restaurants.
+
+    Links are those of ``near_duplicate_reviews``, but pairs of copies are never listed.
+    """
+    docs = reviews.select("review_id", "user_id", "business_id", compared_words())
+    members = similar_groups(docs, "review_id", "words", threshold, min_words, ("user_id", "business_id")).checkpoint()
+    # Distinct users and restaurants are counted from distinct pairs, so a huge group is not gathered in one task.
+    kinds = F.explode(F.array(*[F.struct(F.lit(c).alias("kind"), F.col(c).alias("value")) for c in ("user_id", "business_id")]))
+    distinct = (members.select("group", kinds.alias("k")).select("group", "k.*").where("value is not null").distinct()
+                .groupBy("group").agg(F.count_if(F.col("kind") == "user_id").alias("n_users"),
+                                      F.count_if(F.col("kind") == "business_id").alias("n_businesses")))
+    sizes = members.groupBy("group").agg(F.count(F.lit(1)).alias("n_reviews")).join(distinct, "group")
+    return members.select(F.col("id").alias("review_id"), "group").join(sizes, "group").select(
+        "review_id", F.col("group").alias("group_id"), "n_reviews", "n_users", "n_businesses")
+
+
 def near_duplicate_reviews(reviews: DataFrame, threshold: float = 0.9, min_words: int = 5) -> DataFrame:
     """Pairs of different reviews whose lower-cased word sets have Jaccard similarity >= ``threshold``."""
-    docs = reviews.select("review_id", "business_id",
-                          word_runs(F.lower(sanitize("review"))).alias("words"))
+    docs = reviews.select("review_id", "business_id", compared_words())
     pairs = similar_pairs(docs, "review_id", "words", threshold, min_words, carry=("business_id",))
     return pairs.select(F.col("id_a").alias("review_id_a"), F.col("id_b").alias("review_id_b"),
                         "business_id_a", "business_id_b", "jaccard")
@@ -332,5 +353,9 @@ def approx_top_terms_at(spark: SparkSession, root: str) -> DataFrame:
     return approx_top_terms(c.reviews, _dictionary(c))
 
 
+def copied_review_groups_at(spark: SparkSession, root: str) -> DataFrame:
+    return copied_review_groups(Curated(spark, root).reviews)
+
+
 def near_duplicate_reviews_at(spark: SparkSession, root: str) -> DataFrame:
     return near_duplicate_reviews(Curated(spark, root).reviews)

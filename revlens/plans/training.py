@@ -86,7 +86,7 @@ def label_rating_profile(labels: DataFrame) -> DataFrame:
 
 
 # -- reference queries ---------------------------------------------------------
-_PARSED_SQL = """
+PARSED_LINES_SQL = """
 , label_f AS (
   SELECT line, regexp_split_to_array(regexp_replace(line, '^[ \\t]+|[ \\t]+$', '', 'g'), '[ \\t]+') AS f
   FROM label_lines
@@ -134,9 +134,9 @@ _PARSED_SQL = """
 )
 """
 
-PARSE_LABEL_LINES_SQL = curated_sql(_PARSED_SQL + "SELECT * FROM labels")
-PARSE_CONTENT_LINES_SQL = curated_sql(_PARSED_SQL + "SELECT * FROM texts")
-TRAINING_LINE_REJECTS_SQL = curated_sql(_PARSED_SQL + """
+PARSE_LABEL_LINES_SQL = curated_sql(PARSED_LINES_SQL + "SELECT * FROM labels")
+PARSE_CONTENT_LINES_SQL = curated_sql(PARSED_LINES_SQL + "SELECT * FROM texts")
+TRAINING_LINE_REJECTS_SQL = curated_sql(PARSED_LINES_SQL + """
 SELECT 'label' AS source, line, count(*) AS n FROM label_typed
 WHERE NOT coalesce(enough AND user_id IS NOT NULL AND prod_id IS NOT NULL AND rating IS NOT NULL
                    AND label IS NOT NULL AND date IS NOT NULL, false)
@@ -146,17 +146,17 @@ SELECT 'content', line, count(*) FROM content_typed
 WHERE NOT coalesce(enough AND user_id IS NOT NULL AND prod_id IS NOT NULL AND date IS NOT NULL, false)
 GROUP BY line
 """)
-TRAINING_EXAMPLES_SQL = curated_sql(_PARSED_SQL + "SELECT * FROM examples")
-TRAINING_EXAMPLES_BY_PRODUCT_SQL = curated_sql(_PARSED_SQL + """
+TRAINING_EXAMPLES_SQL = curated_sql(PARSED_LINES_SQL + "SELECT * FROM examples")
+TRAINING_EXAMPLES_BY_PRODUCT_SQL = curated_sql(PARSED_LINES_SQL + """
 SELECT user_id, prod_id, date, t.text, CASE WHEN l.label = -1 THEN 0.0 ELSE 1.0 END AS label
 FROM labels l JOIN texts t USING (user_id, prod_id, date)
 """)
-TRAIN_TEST_SPLIT_SQL = curated_sql(_PARSED_SQL + "SELECT * FROM splits")
-OVERSAMPLE_TRAIN_SQL = curated_sql(_PARSED_SQL + """
+TRAIN_TEST_SPLIT_SQL = curated_sql(PARSED_LINES_SQL + "SELECT * FROM splits")
+OVERSAMPLE_TRAIN_SQL = curated_sql(PARSED_LINES_SQL + """
 SELECT user_id, split, label, CAST(c AS INTEGER) AS copy
 FROM splits, range(1, CASE WHEN split = 'train' AND label = 0.0 THEN 5 ELSE 2 END) AS r(c)
 """)
-LABEL_JOIN_CONFLICTS_SQL = curated_sql(_PARSED_SQL + """
+LABEL_JOIN_CONFLICTS_SQL = curated_sql(PARSED_LINES_SQL + """
 , lab AS (SELECT user_id, date, count(*) AS n_labels, count(DISTINCT label) > 1 AS labels_disagree
           FROM labels GROUP BY 1, 2),
   txt AS (SELECT user_id, date, count(*) AS n_texts FROM texts GROUP BY 1, 2),
@@ -166,7 +166,7 @@ LABEL_JOIN_CONFLICTS_SQL = curated_sql(_PARSED_SQL + """
 SELECT lab.user_id, lab.date, n_labels, n_texts, n_labels * n_texts AS n_pairs, n_crossed, labels_disagree
 FROM lab JOIN txt USING (user_id, date) JOIN crossed USING (user_id, date)
 """)
-LABEL_RATING_PROFILE_SQL = curated_sql(_PARSED_SQL + """
+LABEL_RATING_PROFILE_SQL = curated_sql(PARSED_LINES_SQL + """
 SELECT label, count(*) AS n, avg(rating) AS avg_rating,
        count(*) FILTER (WHERE floor(rating + 0.5) = 1) AS n_1, count(*) FILTER (WHERE floor(rating + 0.5) = 2) AS n_2,
        count(*) FILTER (WHERE floor(rating + 0.5) = 3) AS n_3, count(*) FILTER (WHERE floor(rating + 0.5) = 4) AS n_4,

@@ -3,7 +3,7 @@
 import pytest
 
 from compare import assert_same, data_root
-from revlens.plans import quality, ratings, reviewers, tables, terms, training
+from revlens.plans import deception, quality, ratings, reviewers, tables, taste, terms, training
 
 CASES = {
     "curate_income": (tables.curate_income_at, tables.CURATE_INCOME_SQL),
@@ -64,6 +64,9 @@ CASES = {
     "lemmatize_terms": (terms.lemmatize_terms_at, terms.LEMMATIZE_TERMS_SQL),
     "top_terms_by_state": (terms.top_terms_by_state_at, terms.TOP_TERMS_BY_STATE_SQL),
     "approx_top_terms": (terms.approx_top_terms_at, terms.APPROX_TOP_TERMS_SQL),
+    "deceptive_terms": (deception.deceptive_terms_at, deception.DECEPTIVE_TERMS_SQL),
+    "rating_turning_points": (taste.rating_turning_points_at, taste.RATING_TURNING_POINTS_SQL),
+    "repair_restaurant_zips": (quality.repair_restaurant_zips_at, quality.REPAIR_RESTAURANT_ZIPS_SQL),
     "near_duplicate_reviews": (terms.near_duplicate_reviews_at, terms.NEAR_DUPLICATE_REVIEWS_SQL),
 }
 
