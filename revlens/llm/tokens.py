@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Words remembered by a Python worker; the memory is emptied when it is full.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 200_000
 # Text bytes handled at a time; a longer text is handled alone.
 SLICE_BYTES = 8 << 20
 
