@@ -63,10 +63,13 @@ class WordMemory(dict):
             ids += known
         return ids
 
+    def forget(self) -> None:
+        self.clear()
+        self.pieces.clear()
+
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= self.limit:
-            self.clear()
-            self.pieces.clear()
+            self.forget()
         text = word.decode()
         plain = self.direct and PLAIN_WORD.fullmatch(text)
         ids = self[word] = self.by_piece(text) if plain else self.whole(text)
@@ -126,6 +129,7 @@ def with_token_ids(docs: DataFrame, tokenizer_path: str, end_id: int, key: str =
                 packed = pa.Array.from_buffers(pa.binary(), len(part), [
                     None, pa.py_buffer((offsets * 4).astype(np.int32)), pa.py_buffer(np.ascontiguousarray(ids, "<u4"))])
                 yield pa.RecordBatch.from_arrays([part.column(0), packed], names=["key", "ids"])
+        memory.forget()  # workers outlive their tasks, and later jobs need the memory
 
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     return rows.mapInArrow(encode, f"key {rows.schema['key'].dataType.simpleString()}, ids binary")
