@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -157,14 +157,17 @@ SPAN = "key {kind}, start long, stop long"
 ITEM = "key {kind}, first long, last long, at long"
 
 
-def find_anchors(rows: DataFrame, kind: str, window: int) -> DataFrame:
-    """(group, mark, item) for every anchor: its gram, a digest of the text that its windows cover, and its place."""
+def find_anchors(rows: DataFrame, kind: str, window: int, codes: Callable[[pa.Array], list[bytes]] | None = None) -> DataFrame:
+    """(group, mark, item) for every anchor: its gram, a digest of the text that its windows cover, and its place.
+
+    ``codes`` makes the bytes that are searched from the column ``raw``, which holds them itself by default.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, 1):
-                for i, raw in enumerate(part.column(1)):
-                    raw = raw.as_py()
+                raws = (r.as_py() for r in part.column(1)) if codes is None else codes(part.column(1))
+                for i, raw in enumerate(raws):
                     for at, first, last, gram in anchors(raw, window):
                         marks = [digest(raw[a:b]) for a, b in zip(first.tolist(), (last + window).tolist())]
                         key = part.column(0).take(pa.array(np.full(len(at), i)))
@@ -234,10 +237,15 @@ def compare_groups(items: DataFrame, kind: str, window: int) -> DataFrame:
     return groups.select("items").mapInArrow(run, SPAN.format(kind=kind))
 
 
-def repeated(rows: DataFrame, window: int = WINDOW) -> DataFrame:
-    """(key, start, stop) of stretches of ``raw`` that consist of repeated windows; they may overlap."""
+def repeated(rows: DataFrame, window: int = WINDOW, texts: DataFrame | None = None) -> DataFrame:
+    """(key, start, stop) of stretches of ``raw`` that consist of repeated windows; they may overlap.
+
+    If ``raw`` holds word codes, ``texts`` (key, raw) may give the texts that they
+    come from: their first reading then takes one Python step a task, not two.
+    """
     kind = rows.schema["key"].dataType.simpleString()
-    spans, different = settle(stored(find_anchors(rows, kind, window), "anchors"), window)
+    anchored = find_anchors(rows, kind, window) if texts is None else find_anchors(texts, kind, window, word_codes)
+    spans, different = settle(stored(anchored, "anchors"), window)
     found = [stored(spans, "repeated-spans")]
     live = different.join(rows, "key").select(
         "group", "key", "first", "last", "at", F.lit(0).cast("long").alias("low"),
@@ -359,7 +367,7 @@ def without_passages(docs: DataFrame, words: int = 51, key: str = "doc_id", text
                                                  names=["rest", "left", "cut"])
 
     coded = rows.select("key", "text").mapInArrow(code, f"key {kind}, raw binary")
-    spans = repeated(coded, WORD * words).groupBy("key").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
+    spans = repeated(coded, WORD * words, rows.select("key", F.col("text").alias("raw"))).groupBy("key").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
     whole = rows.schema["rest"].dataType.simpleString()
     return (rows.join(spans, "key", "left").select("rest", "text", "spans")
             .mapInArrow(cut, f"rest {whole}, left string, cut boolean")
