@@ -12,6 +12,11 @@ Commands:
                                 score the review table that an earlier curation stored in TABLES, export CSV to OUT
   run-files BUSINESS USER REVIEW INCOME ZIPS LABELS TEXTS OUT
                                 all of it from files: curated tables, model and scored reviews, in sub-folders of OUT
+  run-new BUSINESS USER REVIEW INCOME ZIPS MODEL FOLDER STEP
+                                one scheduled run over newly delivered files only; FOLDER keeps tables and scores between
+                                runs, which STEP numbers upwards
+  store LANDING STORE           keep LANDING's users and reviews, delivered and curated, in STORE, without anyone erased from it
+  erase STORE ID...             erase the users with these ids, and their reviews, from STORE
   terms LANDING OUT ID...       the most frequent terms of the restaurants with these ids, as Parquet
   score LANDING MODEL OUT       score curated reviews with the model at MODEL, export CSV to OUT
   run NAME LANDING OUT          run the analysis NAME (e.g. top_terms_all) and write it as Parquet to OUT
@@ -28,10 +33,14 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from revlens.plans import deception, delivered, network, quality, ratings, reviewers, tables, taste, terms, training
+from revlens.plans import (curation, deception, delivered, network, pages, quality, ratings, reviewers, scheduled, tables, taste,
+                           terms, training)
+from revlens.plans.erasure import ErasableStore
+from revlens.plans.inputs import Curated
 from revlens.sources import lines, raw
+from revlens.sources.delivered import read_files
 
-MODULES = (tables, delivered, taste, ratings, reviewers, quality, terms, training, network, deception)
+MODULES = (tables, delivered, scheduled, taste, ratings, reviewers, quality, terms, training, network, deception, pages)
 
 
 def analyses() -> dict:
@@ -69,6 +78,16 @@ def main(argv: list[str] | None = None) -> int:
     p = sub.add_parser("run-files")
     for name in ("business", "user", "review", "income", "zips", "labels", "texts", "out"):
         p.add_argument(name)
+    p = sub.add_parser("run-new")
+    for name in ("business", "user", "review", "income", "zips", "model", "folder"):
+        p.add_argument(name)
+    p.add_argument("step", type=int)
+    p = sub.add_parser("store")
+    p.add_argument("landing")
+    p.add_argument("store")
+    p = sub.add_parser("erase")
+    p.add_argument("store")
+    p.add_argument("ids", nargs="+")
     p = sub.add_parser("terms")
     p.add_argument("landing")
     p.add_argument("out")
@@ -105,6 +124,15 @@ def main(argv: list[str] | None = None) -> int:
         delivered.curate_files(spark, args.business, args.user, args.review, args.income, args.zips, f"{args.out}/tables")
         delivered.score_files(spark, f"{args.out}/tables", split_of_files(spark, args.labels, args.texts, f"{args.out}/rejects"),
                               f"{args.out}/model", f"{args.out}/scored")
+    elif args.command == "run-new":
+        income = curation.curate_income(raw.scan_headerless_csv(spark, args.income), raw.scan_header_csv(spark, args.zips))
+        scheduled.run(read_files(spark, args.business, args.user, args.review), income, deception.load_model(args.model),
+                      args.folder, args.step).show()
+    elif args.command == "store":
+        c = Curated(spark, args.landing)
+        ErasableStore(spark, args.store).store(c.raw.member_raw, c.raw.review_raw, c.business, c.income)
+    elif args.command == "erase":
+        ErasableStore(spark, args.store).erase_users(spark.createDataFrame([(i,) for i in args.ids], "user_id string")).show()
     elif args.command == "terms":
         terms.top_terms_business_at(spark, args.landing, args.ids).write.mode("errorifexists").parquet(args.out)
     elif args.command == "train-files":

@@ -17,7 +17,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import IDF, HashingTF, SQLTransformer, Tokenizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revlens.config import DECEPTIVE, GENUINE, MAX_ITER, MIN_DOC_FREQ, NUM_HASH_FEATURES, SPLIT_BUCKETS
@@ -31,6 +31,9 @@ from revlens.session import fresh_dir, work_dir
 PENALTIES = (0.0, 0.001, 0.01, 0.1, 1.0)
 FOLDS = 5
 
+# Reviews that people are asked to label at a time.
+TO_LABEL = 1000
+
 # The model reads review text from this column.
 TEXT = "text"
 
@@ -303,6 +306,28 @@ def reviewer_risk_profile(scored: DataFrame, reviews: DataFrame) -> DataFrame:
     return counted.withColumn("n_signs", sum((F.col(n) > 0).cast("int") for n in signs))
 
 
+def reviews_to_label(reviews: DataFrame, model: PipelineModel, k: int = TO_LABEL) -> DataFrame:
+    """The ``k`` reviews on which the model is least sure, for people to label, closest to even odds first.
+
+    Of copies only the least sure one is taken: reviews of one group of
+    ``copied_review_groups``, or with the same cleaned text but for case.
+    Reviews without any letter or digit are left out.
+    """
+    clean = F.lower(sanitize("review"))
+    judged = (predict(model, reviews.select("review_id", F.col("review").alias(TEXT), clean.alias("_clean"))
+                      .where(F.col("_clean").rlike("[0-9a-z]")))
+              .select("review_id", "probability", F.abs(F.col("probability") - 0.5).alias("distance"), F.sha2("_clean", 256).alias("_same")))
+    # Equal texts of a group are in it together, so a review is a copy by its group or by its text, never by both.
+    groups = terms.copied_review_groups(reviews).select("review_id", "group_id")
+    alone = F.when(F.col("group_id").isNull(), F.col("_same"))
+    least = (judged.join(groups, "review_id", "left").groupBy("group_id", alone.alias("_alone"))
+             .agg(F.min(F.struct("distance", "review_id", "probability")).alias("r")).select("r.*")
+             .orderBy("distance", "review_id").limit(k))
+    ranked = least.withColumn("rank", F.row_number().over(Window.orderBy("distance", "review_id")))
+    return reviews.select("review_id", "review", "r_stars").join(ranked, "review_id").select(
+        "rank", "review_id", "review", "r_stars", "probability")
+
+
 # -- runners -------------------------------------------------------------------
 _MODELS: dict[tuple[str, str], str] = {}
 
@@ -370,6 +395,10 @@ def reviewer_risk_profile_at(spark: SparkSession, root: str) -> DataFrame:
     return reviewer_risk_profile(scored_reviews(spark, root), Curated(spark, root).reviews)
 
 
+def reviews_to_label_at(spark: SparkSession, root: str, k: int = TO_LABEL) -> DataFrame:
+    return reviews_to_label(Curated(spark, root).reviews, load_model(trained_model_path(spark, root)), k)
+
+
 def business_deception_rate_at(spark: SparkSession, root: str) -> DataFrame:
     return business_deception_rate(scored_reviews(spark, root))
 

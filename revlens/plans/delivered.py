@@ -140,6 +140,7 @@ class ReviewStore:
 
     def __init__(self, spark: SparkSession, folder: str, fmt: str = "parquet"):
         folder = folder.rstrip("/")
+        self.spark = spark
         self.malformed = f"{folder}/malformed"
         self.fmt = fmt
         self.listed = BatchTable(spark, f"{folder}/listed", "business_id", LISTED, ["_at", "_line"], fmt)
@@ -150,6 +151,10 @@ class ReviewStore:
         """The curated reviews as of the last step."""
         return self.curated.read().where("_keep").select(REVIEW_COLUMNS)
 
+    def rejected(self, step: int) -> DataFrame:
+        """The malformed lines that a step set aside, with their file."""
+        return self.spark.read.schema(delivered.DELIVERY_LINES).format(self.fmt).load(f"{self.malformed}/batch={step}")
+
     def add(self, lines: DataFrame, income: DataFrame, step: int) -> None:
         """Take in delivered lines and bring the curated reviews up to date.
 
