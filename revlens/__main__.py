@@ -38,7 +38,6 @@ from revlens.plans import (curation, deception, delivered, network, pages, quali
 from revlens.plans.erasure import ErasableStore
 from revlens.plans.inputs import Curated
 from revlens.sources import lines, raw
-from revlens.sources.delivered import read_files
 
 MODULES = (tables, delivered, scheduled, taste, ratings, reviewers, quality, terms, training, network, deception, pages)
 
@@ -126,8 +125,8 @@ def main(argv: list[str] | None = None) -> int:
                               f"{args.out}/model", f"{args.out}/scored")
     elif args.command == "run-new":
         income = curation.curate_income(raw.scan_headerless_csv(spark, args.income), raw.scan_header_csv(spark, args.zips))
-        scheduled.run(read_files(spark, args.business, args.user, args.review), income, deception.load_model(args.model),
-                      args.folder, args.step).show()
+        scheduled.run_files(spark, args.business, args.user, args.review, income, deception.load_model(args.model), args.folder,
+                            args.step).show()
     elif args.command == "store":
         c = Curated(spark, args.landing)
         ErasableStore(spark, args.store).store(c.raw.member_raw, c.raw.review_raw, c.business, c.income)

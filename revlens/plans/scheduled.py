@@ -16,7 +16,8 @@ from revlens.config import DECEPTIVE
 from revlens.operators.keyed import latest_by_key
 from revlens.plans import curation, deception
 from revlens.plans.delivered import CURATED, ReviewStore, income_of, read_lines
-from revlens.session import fresh_dir
+from revlens.session import fresh_dir, work_dir
+from revlens.sources.delivered import read_files
 from revlens.sources.tables import BatchTable
 
 SCORED = T.StructType([*curation.REVIEW.fields, T.StructField("prediction", T.DoubleType()),
@@ -63,6 +64,16 @@ def run(lines: DataFrame, income: DataFrame, model: PipelineModel, folder: str,
     return spark.createDataFrame([report], RUN_SCHEMA)
 
 
+def run_files(spark: SparkSession, business: str, user: str, review: str, income: DataFrame, model: PipelineModel, folder: str,
+              step: int, fmt: str = "parquet") -> DataFrame:
+    """``run`` from the locations of newly delivered JSON files."""
+    work_dir(spark)
+    lines = read_files(spark, business, user, review)
+    # Plain numbers in the order of the lines, fixed before any table is written.
+    numbered = lines.orderBy("line_id").withColumn("line_id", F.monotonically_increasing_id()).checkpoint()
+    return run(numbered, income, model, folder, step, fmt)
+
+
 def scored_table(spark: SparkSession, folder: str, fmt: str = "parquet") -> BatchTable:
     """The scored reviews under the folder of the runs, with the step that scored or removed each."""
     return BatchTable(spark, f"{folder.rstrip('/')}/scored", "review_id", SCORED, ["_step"], fmt)

@@ -47,6 +47,16 @@ def test_runs_report_changes_and_keep_the_scores_of_one_whole_run(spark, model,
             assert sorted(deception.read_export(spark, f"{folder}/export").collect()) == sorted(deception.score_reviews(whole, model).collect())
 
 
+def test_a_run_from_files_takes_the_last_line_of_each_review(spark, model, tmp_path):
+    files = {"business": [listing("b1")], "user": [], "review": [review("r1", "b1", f"{n} a") for n in range(60, 10, -1)] + ["junk"]}
+    for name, content in files.items():
+        (tmp_path / name).write_text("\n".join(content))
+    income = spark.createDataFrame([("89101", "nv", "clark", 1)], curation.INCOME)
+    report = scheduled.run_files(spark, *[str(tmp_path / n) for n in files], income, model, str(tmp_path / "runs"), 1)
+    assert [tuple(r) for r in report.collect()] == [(52, 1, 1, 0, 0, 1, 1)]
+    assert [r["review"] for r in scheduled.read_scored(scheduled.scored_table(spark, str(tmp_path / "runs"))).collect()] == ["11 a"]
+
+
 def test_reviews_to_label_are_the_least_sure_of_their_copies(spark, model):
     same = "the very same long text about noodles"
     texts = {"a": "52 Hm", "b": "52, hm", "c": "52 hm", "d": f"40 {same} soup and rice", "e": f"45 {same} soup and rice", "f": "?!", "g": None,
