@@ -86,6 +86,7 @@ def read_scored(table: BatchTable) -> DataFrame:
 
 def scheduled_runs_at(spark: SparkSession, root: str, folder: str | None = None, fmt: str = "parquet") -> DataFrame:
     """One run for each calendar quarter (UTC) in which lines were delivered, oldest first; one row for each."""
+    work_dir(spark)
     lines, folder = read_lines(spark, root), folder or fresh_dir(spark, "scheduled")
     income = income_of(spark, root).checkpoint()
     model = deception.load_model(deception.trained_model_path(spark, root))

@@ -47,6 +47,18 @@ def test_runs_report_changes_and_keep_the_scores_of_one_whole_run(spark, model,
             assert sorted(deception.read_export(spark, f"{folder}/export").collect()) == sorted(deception.score_reviews(whole, model).collect())
 
 
+def test_runs_follow_calendar_quarters(spark, model, tmp_path, monkeypatch):
+    # Months of 30 days from New Year's Day: the fourth delivery comes at midnight of 1 April.
+    delivery_lines(spark, [(0, "business", listing("b1")), (0, "review", review("r1", "b1", "10 a")), (2, "review", "junk"),
+                           (3, "review", review("r1", "b1", "90 b"))]).write.parquet(str(tmp_path / "delivery_lines.parquet"))
+    income = spark.createDataFrame([("89101", "nv", "clark", 1)], curation.INCOME)
+    monkeypatch.setattr(scheduled, "income_of", lambda *_: income)
+    monkeypatch.setattr(deception, "trained_model_path", lambda *_: None)
+    monkeypatch.setattr(deception, "load_model", lambda _: model)
+    assert sorted(tuple(r) for r in scheduled.scheduled_runs_at(spark, str(tmp_path)).collect()) == [
+        (dt.date(2017, 1, 1), 3, 1, 1, 0, 0, 1, 1), (dt.date(2017, 4, 1), 1, 0, 0, 1, 0, 1, 0)]
+
+
 def test_a_run_from_files_takes_the_last_line_of_each_review(spark, model, tmp_path):
     files = {"business": [listing("b1")], "user": [], "review": [review("r1", "b1", f"{n} a") for n in range(60, 10, -1)] + ["junk"]}
     for name, content in files.items():
