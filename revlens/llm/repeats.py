@@ -1,12 +1,14 @@
 """Passages that occur more than once, found by sorting suffixes.
 
 A string of ``WINDOW`` bytes repeats if it also starts anywhere else. Each such
-window has an anchor, the 16-byte gram in it with the least hash, so equal
-windows have equal anchors at the same place. Only the text around anchors that
-occur more than once is compared: the suffixes that begin there are put in
-order by multikey quicksort to a shallow depth and by blind tries where they
-agree for longer. In that order, suffixes with a long common prefix are
-neighbours, and how far they also agree to the left tells which windows repeat.
+window has an anchor, the gram in it with the least hash, so equal windows have
+equal anchors at the same place. A gram is about a sixth of a window long, as
+shorter ones are common phrases and bring together texts with little else in
+common. Only the text around anchors that occur more than once is compared: the
+suffixes that begin there are put in order by multikey quicksort to a shallow
+depth and by blind tries where they agree for longer. In that order, suffixes
+with a long common prefix are neighbours, and how far they also agree to the
+left tells which windows repeat.
 
 A gram that very many texts share is divided: its windows are split by where
 the anchor lies in them, which gives them a longer text in common to group by.
@@ -32,7 +34,6 @@ from revlens.llm.inputs import stored, table
 from revlens.llm.tokens import slices
 
 WINDOW = 400
-GRAM = 16
 SHALLOW = 32  # bytes ordered by quicksort before tries take over
 GROUP = 256  # contexts that one group may hold
 CHUNK = 1 << 16  # windows scanned at a time
@@ -41,19 +42,21 @@ WORD = 8  # bytes that stand for a word
 # Letters of scripts that put no spaces between words: Thai to Lao, Burmese, Khmer, kana and Han.
 UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
 WORDS = re.compile(f"[{UNSPACED}]|[^ \t\n\v\f\r{UNSPACED}]+")
-MIX = [np.uint64(m) for m in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93)]
+MIX = [np.uint64(m) for m in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93,
+                              0xBF58476D1CE4E5B9, 0x94D049BB133111EB)]
 
 
 def anchors(raw: bytes, window: int = WINDOW) -> Iterator[tuple[np.ndarray, ...]]:
     """Arrays (at, first, last, gram): each anchor, the first and last window it belongs to, and its gram's hash."""
     data = np.frombuffer(raw, np.uint8)
+    doublings = min(len(MIX), max(0, (window // 6).bit_length() - 1))
     for begin in range(0, len(data) - window + 1, CHUNK):
         gram = data[begin:begin + CHUNK + window - 1].astype(np.uint64) + np.uint64(1)
-        for i, factor in enumerate(MIX):
+        for i, factor in enumerate(MIX[:doublings]):
             gram = (gram[:-(1 << i)] ^ (gram[:-(1 << i)] >> np.uint64(31))) * factor + gram[1 << i:]
         gram = (gram ^ (gram >> np.uint64(29))) * MIX[1]
         least = (gram & ~PLACE) | np.arange(len(gram), dtype=np.uint64)
-        width, span = window - GRAM + 1, 1
+        width, span = window - (1 << doublings) + 1, 1
         windows = len(gram) - width + 1
         while 2 * span <= width:
             least = np.minimum(least[:-span], least[span:])
