@@ -32,7 +32,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from revlens.llm.inputs import stored, table
+from revlens.llm.inputs import discard, stored, table
 from revlens.llm.tokens import slices
 from revlens.operators.graph import connected_components
 
@@ -246,7 +246,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8, ke
         F.min("key.id").alias("key"), F.min("key").alias("source"), F.first("hashes").alias("hashes"),
         F.first("sketch").alias("sketch")).withColumn("node", F.monotonically_increasing_id()), "nodes")
     members, crowds = regions(nodes)
-    members = stored(members.join(nodes.select("node", "sketch"), "node"), "forest-members")
+    members = forest = stored(members.join(nodes.select("node", "sketch"), "node"), "forest-members")
     wanted = members.select("node").unionByName(crowds.select("node")).distinct()
     sources = nodes.select("node", F.col("source").alias("key")).join(wanted, "node")
     texts = stored(rows.join(sources, "key").dropDuplicates(["node"]).select("node", "text"), "candidate-texts")
@@ -271,10 +271,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8, ke
         "component", F.coalesce("component", "node"))
     least = placed.groupBy("component").agg(F.min("key").alias("component_id"))
     found = placed.join(least, "component").select("mark", "component_id")
-    return (signed.select("key.id", "n", "mark").join(found, "mark", "left")
-            .select(F.col("id").alias(key), F.col("n").alias("n_shingles"),
-                    F.when(F.col("mark").isNull(), F.col("id")).otherwise(F.col("component_id")).alias("component_id"))
-            .withColumn("kept", F.col(key).eqNullSafe(F.col("component_id"))))
+    out = stored(signed.select("key.id", "n", "mark").join(found, "mark", "left")
+                 .select(F.col("id").alias(key), F.col("n").alias("n_shingles"),
+                         F.when(F.col("mark").isNull(), F.col("id")).otherwise(F.col("component_id")).alias("component_id"))
+                 .withColumn("kept", F.col(key).eqNullSafe(F.col("component_id"))), "near-groups")
+    discard(signed, nodes, forest, texts)
+    return out
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:

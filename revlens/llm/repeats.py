@@ -30,7 +30,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.llm.inputs import stored, table
+from revlens.llm.inputs import discard, stored, table
 from revlens.llm.tokens import slices
 
 WINDOW = 400
@@ -248,7 +248,8 @@ def repeated(rows: DataFrame, window: int = WINDOW, texts: DataFrame | None = No
     """
     kind = rows.schema["key"].dataType.simpleString()
     anchored = find_anchors(rows, kind, window) if texts is None else find_anchors(texts, kind, window, word_codes)
-    spans, different = settle(stored(anchored, "anchors"), window)
+    items = stored(anchored, "anchors")
+    spans, different = settle(items, window)
     found = [stored(spans, "repeated-spans")]
     live = different.join(rows, "key").select(
         "group", "key", "first", "last", "at", F.lit(0).cast("long").alias("low"),
@@ -256,13 +257,17 @@ def repeated(rows: DataFrame, window: int = WINDOW, texts: DataFrame | None = No
         F.expr(f"substring(raw, cast(first + 1 as int), cast(last - first + {window} as int))").alias("context"))
     while True:
         live = stored(live, "contexts")
+        discard(items)
         sizes = live.groupBy("group").agg(F.count("*").alias("n"))
         crowded = sizes.where(F.col("n") > GROUP).select("group")
         found.append(stored(compare_groups(live.join(crowded, "group", "left_anti"), kind, window), "repeated-spans"))
         large = live.join(crowded, "group", "left_semi")
         if large.isEmpty():
+            discard(live)
             break
-        spans, live = settle(stored(halve(large, kind, window), "halves"), window)
+        items = stored(halve(large, kind, window), "halves")
+        discard(live)
+        spans, live = settle(items, window)
         found.append(stored(spans, "repeated-spans"))
     out = found[0]
     for more in found[1:]:
