@@ -1,12 +1,12 @@
 """Set-similarity self-join: all pairs of documents whose word sets have Jaccard >= t.
 
-Exact prefix filtering (the MapReduce set-similarity join of Vernica, Carey
-and Li, SIGMOD 2010): order each set's words by global document frequency,
-rarest first, and keep a prefix of |W| - ceil(t |W|) + 1 words. Two sets with
-Jaccard >= t always share a word in their prefixes, so candidates are only
-pairs that meet on a prefix word, and rare words make those groups small.
-Frequent words are split by set size, since similar sets have similar sizes,
-and a meeting counts only if enough words follow it in both sets.
+Exact search by parts of sets (after Deng, Li, Wen and Feng, "An Efficient
+Partition Based Method for Exact Set Similarity Joins", PVLDB 2015). Similar
+sets of a given size differ in at most d words. Words are dealt by hash into
+d + 1 parts, so at least one part is the same in both sets. Candidates are only
+pairs that have a part in common, and a part holds several words: even where
+all words are frequent, few unlike sets meet. Of those, most are told apart by
+64 bits that sum up each set.
 Candidates are then verified exactly with array functions; no pair of the
 whole corpus is ever enumerated, and nothing leaves the executors.
 """
@@ -16,17 +16,38 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revlens.operators.graph import connected_components
-from revlens.session import work_dir
+from revlens.session import fresh_dir
 
 
-def size_band(size: str, threshold: float) -> Column:
+def size_band(size: Column, threshold: float) -> Column:
     """Number of a set's size band; sets with Jaccard >= ``threshold`` are in the same band or in adjacent ones."""
-    width = max(math.log(1 / threshold) * 1.001, 1e-6)  # a little wider than needed, against rounding
-    return F.floor(F.log(F.col(size).cast("double")) / width)
+    return F.floor(F.log(size.cast("double")) / band_width(threshold))
+
+
+def band_width(threshold: float) -> float:
+    return max(math.log(1 / threshold) * 1.001, 1e-6)  # a little wider than needed, against rounding
+
+
+def parts_of(hashes: str, band: str, threshold: float) -> Column:
+    """The words of each part of a set, as text, for pairs whose smaller set is in ``band``."""
+    largest = F.exp((F.col(band) + 1) * band_width(threshold)) * (1 + 1e-9)
+    parts = F.floor(largest * ((1 - threshold) / threshold) + 1e-6).cast("int") + 1
+    # Sorted by part, with a null before each part, at which the joined text is cut.
+    starts = F.transform(F.sequence(F.lit(0), parts - 1), lambda p: F.struct(p.cast("long").alias("p"), F.lit(None).cast("long").alias("h")))
+    words = F.transform(hashes, lambda h: F.struct(F.pmod(h, parts.cast("long")).alias("p"), h.alias("h")))
+    joined = F.array_join(F.transform(F.array_sort(F.concat(starts, words)), lambda x: x["h"].cast("string")), " ", "|")
+    return F.split(F.substr(joined, F.lit(2)), r"\|")
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet to the shared work folder and read it back; unlike a checkpoint, columns are packed."""
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def similar_sets(docs: DataFrame, id_col: str, words_col: str, threshold: float = 0.9, min_words: int = 1,
@@ -37,37 +58,38 @@ def similar_sets(docs: DataFrame, id_col: str, words_col: str, threshold: float
     """
     t = Fraction(threshold).limit_denominator(1_000_000)
     num, den = t.numerator, t.denominator
-    work_dir(docs.sparkSession)
     # Documents keyed by a SHA-256 digest of their sorted word set (collisions
-    # are not a practical concern at 256 bits); checkpointed because both the
-    # set-level join and the expansion read them.
+    # are not a practical concern at 256 bits); written once, because the
+    # search, the verification and the expansion read them.
     sorted_words = F.array_sort(F.array_distinct(words_col))
-    members = (docs.select(F.col(id_col).alias("id"), sorted_words.alias("w"), *carry)
-               .where(F.size("w") >= min_words)
-               .withColumn("g", F.sha2(F.array_join("w", "\u0001"), 256))).checkpoint()
-    sets = members.groupBy("g").agg(F.first("w").alias("w")).withColumn("n", F.size("w"))
-    tokens = sets.select("g", "n", F.explode("w").alias("tok"))
-    freq = tokens.groupBy("tok").agg(F.count(F.lit(1)).alias("df"))
-    # Overlap needed for Jaccard >= t given |a| = n is ceil(t n); keep n - ceil(t n) + 1 words.
-    need = F.expr(f"CAST((n * {num} + {den} - 1) DIV {den} AS INT)")
-    ranked = tokens.join(freq, "tok").withColumn(
-        "pos", F.row_number().over(Window.partitionBy("g").orderBy("df", "tok")))
-    prefix = ranked.where(F.col("pos") <= F.col("n") - need + 1).select(
-        "g", "n", "tok", (F.col("n") - F.col("pos") + 1).alias("left"), size_band("n", num / den).alias("band"))
-    near = F.explode(F.array(*[F.col("band") + i for i in (-1, 0, 1)])).alias("band")
-    a, b = prefix.alias("a"), prefix.select("g", "n", "tok", "left", near).alias("b")
-    # Two sets first meet on a prefix word; from there on they must share this many words.
-    enough = F.least("a.left", "b.left") * (num + den) >= (F.col("a.n") + F.col("b.n")) * num
-    cand = (a.join(b, (F.col("a.tok") == F.col("b.tok")) & (F.col("a.band") == F.col("b.band"))
-                   & (F.col("a.g") < F.col("b.g")) & enough
-                   & (F.col("b.n") * den >= F.col("a.n") * num) & (F.col("a.n") * den >= F.col("b.n") * num))
-            .select(F.col("a.g").alias("g_a"), F.col("b.g").alias("g_b")).distinct())
+    # Filtered when read back: before, the filter would make the words a second time.
+    members = written(docs.select(F.col(id_col).alias("id"), sorted_words.alias("w"), *carry)
+                      .withColumn("g", F.sha2(F.array_join("w", "\u0001"), 256)), "word-sets").where(F.size("w") >= min_words)
+    # The smallest set that can be similar to a different one is a word short of its partner.
+    n = F.size("w")
+    hashed = (members.where(n * den >= (n + 1) * num).select("g", n.alias("n"), F.transform("w", lambda x: F.xxhash64(x)).alias("h"))
+              .withColumn("bits", F.expr("aggregate(h, 0L, (s, x) -> s ^ shiftleft(1L, cast(x & 63 as int)))")))
+    # A set is compared as the smaller one in its own band, and as the larger one in the band of its smallest partner too.
+    own, least = size_band(F.col("n"), num / den), size_band(F.ceil(F.col("n") * num / den), num / den)
+    banded = hashed.withColumn("band", F.explode(F.array_distinct(F.array(own, least))))
+    keys = (banded.select("g", "n", "bits", "band", F.posexplode(parts_of("h", "band", num / den)).alias("part", "held"))
+            .select("g", "n", "bits", F.xxhash64("band", "part", "held").alias("key")))
+    a, b = keys.alias("a"), keys.alias("b")
+    both = F.col("a.n") + F.col("b.n")
+    # Each bit tells whether the number of words with that hash is odd, so every bit that differs needs a word that differs.
+    close = F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits"))) * (num + den) <= both * (den - num)
+    cand = written(a.join(b.hint("merge"), (F.col("a.key") == F.col("b.key")) & (F.col("a.g") < F.col("b.g")) & close
+                          & (F.col("b.n") * den >= F.col("a.n") * num) & (F.col("a.n") * den >= F.col("b.n") * num))
+                   .select(F.col("a.g").alias("g_a"), F.col("b.g").alias("g_b")).distinct(), "similar-candidates")
+    # Only the words of candidates are moved.
+    asked = cand.select(F.explode(F.array("g_a", "g_b")).alias("g")).distinct()
+    sets = written(members.select("g", "w").join(asked, "g", "left_semi").dropDuplicates(["g"]), "candidate-sets")
     words_a = sets.select(F.col("g").alias("g_a"), F.col("w").alias("w_a"))
     words_b = sets.select(F.col("g").alias("g_b"), F.col("w").alias("w_b"))
     inter = F.size(F.array_intersect("w_a", "w_b"))
     union = F.size(F.array_union("w_a", "w_b"))
-    return members, (cand.join(words_a, "g_a").join(words_b, "g_b").where(inter * den >= union * num)
-             .select("g_a", "g_b", (inter / union).alias("jaccard")))
+    return members.drop("w"), (cand.join(words_a, "g_a").join(words_b, "g_b").where(inter * den >= union * num)
+                               .select("g_a", "g_b", (inter / union).alias("jaccard")))
 
 
 def similar_pairs(docs: DataFrame, id_col: str, words_col: str, threshold: float = 0.9,
@@ -84,7 +106,8 @@ def similar_pairs(docs: DataFrame, id_col: str, words_col: str, threshold: float
     """
     members, close = similar_sets(docs, id_col, words_col, threshold, min_words, carry)
     # Identical sets are pairs of their own (Jaccard 1).
-    same = members.select(F.col("g").alias("g_a"), F.col("g").alias("g_b"), F.lit(1.0).alias("jaccard")).distinct()
+    same = (members.groupBy("g").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+            .select(F.col("g").alias("g_a"), F.col("g").alias("g_b"), F.lit(1.0).alias("jaccard")))
     set_pairs = close.unionByName(same)
     left = members.select(F.col("id").alias("id_a"), F.col("g").alias("g_a"),
                           *[F.col(c).alias(f"{c}_a") for c in carry])

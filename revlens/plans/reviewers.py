@@ -195,7 +195,7 @@ def reviewer_overlap(reviews: DataFrame, threshold: float = 0.8, min_restaurants
     """Pairs of reviewers whose sets of reviewed restaurants have Jaccard similarity >= ``threshold``.
 
     Review rings often post to the same handful of restaurants; this finds
-    them with the exact prefix-filtered similarity join, never comparing all
+    them with the exact similarity join, never comparing all
     pairs of reviewers.
     """
     from revlens.operators.similarity import similar_pairs

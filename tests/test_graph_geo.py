@@ -8,6 +8,7 @@ import numpy as np
 
 from revlens.operators.geo import pairs_within
 from revlens.operators.graph import connected_components, hits_hubs
+from revlens.operators import similarity
 from revlens.operators.similarity import similar_pairs
 
 
@@ -121,3 +122,19 @@ def test_similar_pairs_match_all_pairs(spark):
                 expected[(ia, ib)] = j
     assert got == expected
     assert expected
+
+
+def test_unlike_sets_of_frequent_words_are_no_candidates(spark, monkeypatch):
+    rng = random.Random(9)
+    docs = [set(rng.sample(range(150), rng.randint(20, 90))) for _ in range(300)]
+    docs += [d - set(rng.sample(sorted(d), 2)) | {200 + i} for i, d in enumerate(docs[:60])]
+    df = spark.createDataFrame([(i, [str(w) for w in d]) for i, d in enumerate(docs)], "id long, words array<string>")
+    kept, write = {}, similarity.written
+    monkeypatch.setattr(similarity, "written", lambda rows, name: kept.setdefault(name, write(rows, name)))
+    for threshold, per_cent in ((0.9, 90), (0.8, 80)):
+        kept.clear()
+        got = {(r.id_a, r.id_b) for r in similar_pairs(df, "id", "words", threshold).collect()}
+        assert got == {(i, j) for i, j in itertools.combinations(range(len(docs)), 2)
+                       if 100 * len(docs[i] & docs[j]) >= per_cent * len(docs[i] | docs[j])}
+        assert len(got) > 20
+        assert kept["similar-candidates"].count() < 200
