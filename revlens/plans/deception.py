@@ -34,6 +34,13 @@ FOLDS = 5
 # Reviews that people are asked to label at a time.
 TO_LABEL = 1000
 
+# Each step of a fit sums up a gradient of all features. Executors merge those of the
+# partitions in so many levels, which leaves a handful for Spark's driver however many there are.
+AGGREGATION_DEPTH = 5
+
+# Training rows in a partition, at least, if there are enough.
+FIT_ROWS = 10_000
+
 # The model reads review text from this column.
 TEXT = "text"
 
@@ -50,7 +57,7 @@ def deception_pipeline(num_features: int = NUM_HASH_FEATURES, min_doc_freq: int
         HashingTF(inputCol="words", outputCol="tf", numFeatures=num_features),
         IDF(inputCol="tf", outputCol="features", minDocFreq=min_doc_freq),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter, regParam=reg_param,
-                           fitIntercept=True, threshold=0.5),
+                           fitIntercept=True, threshold=0.5, aggregationDepth=AGGREGATION_DEPTH),
     ])
 
 
@@ -66,7 +73,7 @@ def fit_model(split: DataFrame, **params) -> PipelineModel:
     """
     rows = training_rows(split).persist()
     try:
-        return deception_pipeline(**params).fit(rows)
+        return deception_pipeline(**params).fit(rows.coalesce(-(-rows.count() // FIT_ROWS) or 1))
     finally:
         rows.unpersist()
 

@@ -107,3 +107,18 @@ def test_no_python_evaluation_in_scoring_plan(spark, fitted):
     plan = deception.score_reviews(reviews, model)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "Join" not in plan
+
+
+def test_few_gradients_reach_the_driver(spark, monkeypatch):
+    """A fit over many nearly empty partitions would send a gradient for each of many to Spark's driver, at every step."""
+    seen = []
+
+    class Fit:
+        def fit(self, rows):
+            seen.append((rows.count(), rows.rdd.getNumPartitions()))
+
+    monkeypatch.setattr(deception, "deception_pipeline", lambda **_: Fit())
+    deception.fit_model(corpus(spark).repartition(40))
+    assert seen == [(120, 1)]
+    monkeypatch.undo()
+    assert deception.deception_pipeline().getStages()[-1].getAggregationDepth() > 2
