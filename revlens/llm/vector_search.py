@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from revlens.llm.inputs import stored, table
 
 BUCKET_VECTORS = 4096
+CELL_BUCKETS = 16  # buckets that a block of queries is sent to at once
 BLOCK_QUERIES = 256
 LENGTH_STEP = 1.05  # lengths in a bucket differ by this factor at most
 COORDINATE_COSINE = 0.4  # local thresholds from here on prune by coordinates
@@ -128,9 +129,10 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     if not dims:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
     buckets = stored(
-        sound.withColumn("bucket", first + F.pmod(F.xxhash64("vec_id"), parts)).groupBy("bucket")
+        sound.withColumn("bucket", first + F.pmod(F.xxhash64("vec_id"), parts)).groupBy("dim", "bucket")
         .agg(F.collect_list(F.struct("vec_id", "vector")).alias("rows"))
-        .select("bucket", F.col("rows.vec_id").alias("ids"), F.col("rows.vector").alias("vectors")), "vector-buckets")
+        .select("dim", "bucket", F.floor(F.col("bucket") / CELL_BUCKETS).alias("cell"), F.col("rows.vec_id").alias("ids"),
+                F.col("rows.vector").alias("vectors")), "vector-buckets")
 
     asked = one_each(queries).select("vec_id", "vector", size)
     blocks = max(1, -(-asked.count() // BLOCK_QUERIES))
@@ -146,11 +148,13 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     nothing = F.lit(float("-inf"))
     start = in_blocks(asked.withColumn("threshold", nothing)).withColumn("bucket", span[0].cast("long"))
     by_query = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    known = (compare(start.join(buckets, "bucket"), k).withColumn("rank", F.row_number().over(by_query))
+    known = (compare(start.join(buckets, ["dim", "bucket"]), k).withColumn("rank", F.row_number().over(by_query))
              .where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").cast("double").alias("threshold")))
     ready = in_blocks(asked.join(known, "vec_id", "left").withColumn("threshold", F.coalesce("threshold", nothing)))
-    everywhere = ready.withColumn("bucket", F.explode(F.sequence(span[0].cast("long"), span[1].cast("long"))))
-    return (compare(everywhere.join(buckets, "bucket"), k).withColumn("rank", F.row_number().over(by_query))
+    first_cell, last_cell = (F.floor(span[i].cast("long") / CELL_BUCKETS) for i in (0, 1))
+    everywhere = ready.withColumn("cell", F.explode(F.sequence(first_cell, last_cell)))
+    # Sort-merge: Spark takes the queries for as small as they were before they were repeated for each cell, and would broadcast them.
+    return (compare(everywhere.hint("merge").join(buckets, ["dim", "cell"]), k).withColumn("rank", F.row_number().over(by_query))
             .where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score"))
 
 

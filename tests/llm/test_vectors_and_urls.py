@@ -26,6 +26,30 @@ def test_search_equals_all_products(spark, monkeypatch):
     assert vector_search.top_products(nothing, nothing, 5).isEmpty()
 
 
+def test_repeated_queries_are_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "BUCKET_VECTORS", 10)
+    table = spark.range(400).select(F.col("id").alias("vec_id"), F.array(F.col("id") % 7, F.col("id") % 11, F.lit(5).cast("long")).alias("vector"))
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "6000")  # above the size of the queries, below that of all vectors
+    try:
+        found = vector_search.top_products(table, table.where("vec_id % 50 = 0"), 5)
+        assert len(found.collect()) == 40
+    finally:
+        spark.conf.set(threshold, before)
+    lines = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0].split("\n")
+    repeated = [i for i, line in enumerate(lines) if "Generate explode" in line]
+    assert repeated
+    for i in repeated:
+        depth, above = len(lines[i]) - len(lines[i].lstrip(" :+-*()0123456789")), []
+        for line in reversed(lines[:i]):
+            at = len(line) - len(line.lstrip(" :+-*()0123456789"))
+            if at < depth:
+                depth = at
+                above.append(line)
+        assert not [line for line in above if "BroadcastExchange" in line]
+
+
 def test_rules_come_before_links(spark):
     link = '<a href="https://{}/x">x</a>'.format
     pages = spark.createDataFrame([
