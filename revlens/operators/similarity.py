@@ -64,31 +64,33 @@ def similar_sets(docs: DataFrame, id_col: str, words_col: str, threshold: float
     sorted_words = F.array_sort(F.array_distinct(words_col))
     # Filtered when read back: before, the filter would make the words a second time.
     members = written(docs.select(F.col(id_col).alias("id"), sorted_words.alias("w"), *carry)
-                      .withColumn("g", F.sha2(F.array_join("w", "\u0001"), 256)), "word-sets").where(F.size("w") >= min_words)
+                      .withColumn("g", F.unhex(F.sha2(F.array_join("w", "\u0001"), 256))), "word-sets").where(F.size("w") >= min_words)
     # The smallest set that can be similar to a different one is a word short of its partner.
     n = F.size("w")
-    hashed = (members.where(n * den >= (n + 1) * num).select("g", n.alias("n"), F.transform("w", lambda x: F.xxhash64(x)).alias("h"))
+    # Every set has many parts, so the search knows it by 64 bits of its key. Sets that share these are all verified.
+    short = F.xxhash64("g")
+    hashed = (members.where(n * den >= (n + 1) * num).select(short.alias("s"), n.alias("n"), F.transform("w", lambda x: F.xxhash64(x)).alias("h"))
               .withColumn("bits", F.expr("aggregate(h, 0L, (s, x) -> s ^ shiftleft(1L, cast(x & 63 as int)))")))
     # A set is compared as the smaller one in its own band, and as the larger one in the band of its smallest partner too.
     own, least = size_band(F.col("n"), num / den), size_band(F.ceil(F.col("n") * num / den), num / den)
     banded = hashed.withColumn("band", F.explode(F.array_distinct(F.array(own, least))))
-    keys = (banded.select("g", "n", "bits", "band", F.posexplode(parts_of("h", "band", num / den)).alias("part", "held"))
-            .select("g", "n", "bits", F.xxhash64("band", "part", "held").alias("key")))
+    keys = (banded.select("s", "n", "bits", "band", F.posexplode(parts_of("h", "band", num / den)).alias("part", "held"))
+            .select("s", "n", "bits", F.xxhash64("band", "part", "held").alias("key")))
     a, b = keys.alias("a"), keys.alias("b")
     both = F.col("a.n") + F.col("b.n")
     # Each bit tells whether the number of words with that hash is odd, so every bit that differs needs a word that differs.
     close = F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits"))) * (num + den) <= both * (den - num)
-    cand = written(a.join(b.hint("merge"), (F.col("a.key") == F.col("b.key")) & (F.col("a.g") < F.col("b.g")) & close
+    cand = written(a.join(b.hint("merge"), (F.col("a.key") == F.col("b.key")) & (F.col("a.s") < F.col("b.s")) & close
                           & (F.col("b.n") * den >= F.col("a.n") * num) & (F.col("a.n") * den >= F.col("b.n") * num))
-                   .select(F.col("a.g").alias("g_a"), F.col("b.g").alias("g_b")).distinct(), "similar-candidates")
+                   .select(F.col("a.s").alias("s_a"), F.col("b.s").alias("s_b")).distinct(), "similar-candidates")
     # Only the words of candidates are moved.
-    asked = cand.select(F.explode(F.array("g_a", "g_b")).alias("g")).distinct()
-    sets = written(members.select("g", "w").join(asked, "g", "left_semi").dropDuplicates(["g"]), "candidate-sets")
-    words_a = sets.select(F.col("g").alias("g_a"), F.col("w").alias("w_a"))
-    words_b = sets.select(F.col("g").alias("g_b"), F.col("w").alias("w_b"))
+    asked = cand.select(F.explode(F.array("s_a", "s_b")).alias("s")).distinct()
+    sets = written(members.select("g", "w", short.alias("s")).join(asked, "s", "left_semi").dropDuplicates(["g"]), "candidate-sets")
+    words_a = sets.select(F.col("s").alias("s_a"), F.col("g").alias("g_a"), F.col("w").alias("w_a"))
+    words_b = sets.select(F.col("s").alias("s_b"), F.col("g").alias("g_b"), F.col("w").alias("w_b"))
     inter = F.size(F.array_intersect("w_a", "w_b"))
     union = F.size(F.array_union("w_a", "w_b"))
-    return members.drop("w"), (cand.join(words_a, "g_a").join(words_b, "g_b").where(inter * den >= union * num)
+    return members.drop("w"), (cand.join(words_a, "s_a").join(words_b, "s_b").where(inter * den >= union * num)
                                .select("g_a", "g_b", (inter / union).alias("jaccard")))
 
 

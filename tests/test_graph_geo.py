@@ -138,3 +138,13 @@ def test_unlike_sets_of_frequent_words_are_no_candidates(spark, monkeypatch):
                        if 100 * len(docs[i] & docs[j]) >= per_cent * len(docs[i] | docs[j])}
         assert len(got) > 20
         assert kept["similar-candidates"].count() < 200
+
+
+def test_search_moves_few_bytes_for_each_part_of_a_set(spark, monkeypatch):
+    df = spark.createDataFrame([(i, [f"w{j}" for j in range(i, i + 40)]) for i in range(5)], "id long, words array<string>")
+    kept, write = {}, similarity.written
+    monkeypatch.setattr(similarity, "written", lambda rows, name: kept.setdefault(name, write(rows, name)))
+    members, pairs = similarity.similar_sets(df, "id", "words", 0.9)
+    assert pairs.count() == 7  # neighbours share 39 of 41 words, those two apart 38 of 42
+    assert {t for _, t in kept["similar-candidates"].dtypes} == {"bigint"}
+    assert {len(r.g) for r in members.collect()} == {32}
