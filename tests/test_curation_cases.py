@@ -129,6 +129,17 @@ def test_reviews_latest_and_parsing(spark):
     assert out["r7"].review == "edited" and out["r7"].r_stars == 3
 
 
+def test_versions_are_compared_without_texts_of_other_places(spark, monkeypatch):
+    business = curation.curate_business(spark.createDataFrame([biz("b1", postal="89101"), biz("b2", postal="00000")], BIZ_RAW))
+    income = curation.curate_income(spark.createDataFrame(income_rows(), COUNTY_INCOME_RAW),
+                                    spark.createDataFrame(zip_rows(), ZIP_COUNTY_RAW))
+    raw = spark.createDataFrame([review("r1", "b1", text="ours"), review("r2", "b2", text="theirs"), review("r3", "gone")], REVIEW_RAW)
+    compared, latest = [], curation.latest_by_key
+    monkeypatch.setattr(curation, "latest_by_key", lambda rows, *a, **k: compared.append(rows) or latest(rows, *a, **k))
+    assert [r.review for r in curation.curate_reviews(raw, business, income).collect()] == ["ours"]
+    assert sorted(tuple(r) for r in compared[-1].select("review_id", "review").collect()) == [("r1", "ours"), ("r2", None), ("r3", None)]
+
+
 def test_users_latest_profile(spark):
     rows = [
         ("u1", "A", 3, "2014-03-03 21:21:16", 4.0, T0),
