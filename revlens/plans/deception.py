@@ -330,8 +330,11 @@ def reviews_to_label(reviews: DataFrame, model: PipelineModel, k: int = TO_LABEL
     least = (judged.join(groups, "review_id", "left").groupBy("group_id", alone.alias("_alone"))
              .agg(F.min(F.struct("distance", "review_id", "probability")).alias("r")).select("r.*")
              .orderBy("distance", "review_id").limit(k))
-    ranked = least.withColumn("rank", F.row_number().over(Window.orderBy("distance", "review_id")))
-    return reviews.select("review_id", "review", "r_stars").join(ranked, "review_id").select(
+    work_dir(reviews.sparkSession)
+    ranked = least.withColumn("rank", F.row_number().over(Window.orderBy("distance", "review_id"))).checkpoint()
+    # A list of the few ids, unlike a join, leaves other reviews out where they are read: their texts are not shuffled once more.
+    chosen = reviews.where(F.col("review_id").isin([r["review_id"] for r in ranked.select("review_id").collect()]))
+    return chosen.select("review_id", "review", "r_stars").join(ranked, "review_id").select(
         "rank", "review_id", "review", "r_stars", "probability")
 
 

@@ -7,6 +7,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.sql import functions as F
 
+from revlens.operators.keyed import latest_by_key
 from revlens.plans import curation, deception, delivered, scheduled
 from test_delivered import delivery_lines, listing, review
 
@@ -79,3 +80,12 @@ def test_reviews_to_label_are_the_least_sure_of_their_copies(spark, model):
     found = deception.reviews_to_label(spark.createDataFrame(rows, curation.REVIEW), model, 6).orderBy("rank").collect()
     assert [(r["rank"], r["review_id"]) for r in found] == list(enumerate(["a", "b", "i", "e", "d", "x1"], 1))
     assert found[0]["review"] == "52 Hm" and found[0]["probability"] == 0.52
+
+
+def test_only_reviews_to_label_are_read_for_their_texts(spark, model):
+    rows = [(f"r{i}", "b1", "z", "u", f"{50 + i} word", None, dt.date(2017, 1, 1)) for i in range(9)]
+    current = latest_by_key(spark.createDataFrame(rows, curation.REVIEW), "review_id", ["r_date"])
+    found = deception.reviews_to_label(current, model, 2)
+    assert sorted(r["review_id"] for r in found.collect()) == ["r0", "r1"]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert " IN (r" in plan.split("Window")[-1]
