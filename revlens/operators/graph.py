@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from revlens.operators.numbering import numbered
 from revlens.session import work_dir
 
 
@@ -63,8 +64,47 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
             .select("node", F.coalesce("component", "node").alias("component")))
 
 
-# Parts that the edges of one authority are spread over.
-AUTHORITY_PARTS = 16
+# Links of one right-hand node that are kept together.
+PART_LINKS = 20_000
+
+
+class Links:
+    """Distinct links between two kinds of nodes, along which numbers are summed up again and again.
+
+    Nodes are numbered. The links are cached twice, dealt by their left and by
+    their right node, so a sum shuffles numbers only, never links. A right-hand
+    node may hold a large share of all links, so those of a node are dealt over
+    parts of about ``PART_LINKS``. Links with a null node are left out.
+    """
+
+    def __init__(self, edges: DataFrame, left: str, right: str, partitions: int | None = None, part_links: int = PART_LINKS):
+        spark = edges.sparkSession
+        work_dir(spark)
+        n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        pairs = edges.select(left, right).where(F.col(left).isNotNull() & F.col(right).isNotNull()).distinct().checkpoint()
+        self.left = numbered(pairs, left, "left").checkpoint()
+        self.right = numbered(pairs, right, "right").checkpoint()
+        parts = pairs.groupBy(right).agg(F.ceil(F.count(F.lit(1)) / part_links).cast("int").alias("parts"))
+        links = pairs.join(self.left, left).join(self.right.join(parts, right), right).select("left", "right", "parts")
+        self.by_left = links.repartition(n, "left").persist()
+        self.by_right = (self.by_left.select("left", "right", F.pmod("left", "parts").alias("part"))
+                         .repartition(n, "right", "part").persist())
+        # Filled before the first sum, which is planned by how they are dealt.
+        self.by_right.count()
+
+    def right_sums(self, values: DataFrame) -> DataFrame:
+        """(right, parts, value): the sum of the ``value`` of each right-hand node's neighbours, given (left, value)."""
+        return (self.by_left.join(values.hint("shuffle_hash"), "left").groupBy("right")
+                .agg(F.sum("value").alias("value"), F.first("parts").alias("parts")))
+
+    def left_sums(self, values: DataFrame) -> DataFrame:
+        """(left, value): the sum of the ``value`` of each left-hand node's neighbours, given (right, parts, value)."""
+        every = values.select("right", "value", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+        return self.by_right.join(every.hint("shuffle_hash"), ["right", "part"]).groupBy("left").agg(F.sum("value").alias("value"))
+
+    def release(self) -> None:
+        self.by_right.unpersist()
+        self.by_left.unpersist()
 
 
 def hits_hubs(edges: DataFrame, hub: str = "hub", authority: str = "authority", rounds: int = 50,
@@ -77,29 +117,17 @@ def hits_hubs(edges: DataFrame, hub: str = "hub", authority: str = "authority",
     next vector, so scaling only every ``checkpoint_every`` rounds (when the
     hub vector is also checkpointed to cut the lineage, and its norm read as
     one scalar) and once at the end gives the same unit vectors, while
-    values stay far inside double range in between. The edge list is cached
-    twice, partitioned by hub and by authority, so each round shuffles only
-    scores and partial sums, never the edges. The edges of each authority are
-    spread over ``AUTHORITY_PARTS`` parts, since one may hold a large share.
+    values stay far inside double range in between.
     """
-    spark = edges.sparkSession
-    work_dir(spark)
-    e = edges.select(F.col(hub).alias("h"), F.col(authority).alias("a")).distinct()
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    by_hub = e.repartition(n, "h").persist()
-    by_auth = (e.withColumn("part", F.pmod(F.xxhash64("h"), F.lit(AUTHORITY_PARTS)))
-               .repartition(n, "a", "part").persist())
-    every_part = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(AUTHORITY_PARTS - 1).cast("long"))).alias("part")
-    scores = by_hub.select("h").distinct().withColumn("s", F.lit(1.0))
+    links = Links(edges, hub, authority, partitions)
+    scores = links.left.select("left", F.lit(1.0).alias("value"))
     try:
         for i in range(1, rounds + 1):
-            auth = by_hub.join(scores, "h").groupBy("a").agg(F.sum("s").alias("t"))
-            scores = by_auth.join(auth.select("a", "t", every_part), ["a", "part"]).groupBy("h").agg(F.sum("t").alias("s"))
+            scores = links.left_sums(links.right_sums(scores))
             if i % checkpoint_every == 0 or i == rounds:
                 raw = scores.checkpoint()
-                norm = raw.agg(F.sqrt(F.sum(F.col("s") * F.col("s")))).first()[0] or 1.0
-                scores = raw.select("h", (F.col("s") / F.lit(norm)).alias("s"))
-        return scores.select(F.col("h").alias(hub), F.col("s").alias("score"))
+                norm = raw.agg(F.sqrt(F.sum(F.col("value") * F.col("value")))).first()[0] or 1.0
+                scores = raw.select("left", (F.col("value") / F.lit(norm)).alias("value"))
+        return scores.join(links.left, "left").select(hub, F.col("value").alias("score"))
     finally:
-        by_hub.unpersist()
-        by_auth.unpersist()
+        links.release()

@@ -5,9 +5,10 @@ import math
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from revlens.operators.geo import pairs_within
-from revlens.operators.graph import connected_components, hits_hubs
+from revlens.operators.graph import Links, connected_components, hits_hubs
 from revlens.operators import similarity
 from revlens.operators.similarity import similar_pairs
 
@@ -148,3 +149,20 @@ def test_search_moves_few_bytes_for_each_part_of_a_set(spark, monkeypatch):
     assert pairs.count() == 7  # neighbours share 39 of 41 words, those two apart 38 of 42
     assert {t for _, t in kept["similar-candidates"].dtypes} == {"bigint"}
     assert {len(r.g) for r in members.collect()} == {32}
+
+
+def test_sums_along_links_shuffle_numbers_only(spark):
+    """One restaurant has most links, which are dealt over several parts."""
+    edges = {(f"u{u}", f"b{b}") for u in range(60) for b in (0, 1 + u % 7, 1 + u % 5)}
+    df = spark.createDataFrame([*edges, *edges, (None, "b1"), ("u1", None)], "user string, place string")
+    links = Links(df, "user", "place", part_links=9)
+    sums = links.right_sums(links.left.select("left", F.col("left").cast("double").alias("value")))
+    back = links.left_sums(sums)
+    plan = back._jdf.queryExecution().executedPlan().toString()
+    assert "Broadcast" not in plan.split("InMemoryRelation")[0]
+    number = {r.user: r.left for r in links.left.collect()}
+    place = {b: sum(number[u] for u, c in edges if c == b) for _, b in edges}
+    got = {r.user: r.value for r in back.join(links.left, "left").collect()}
+    assert got == {u: sum(place[b] for v, b in edges if v == u) for u in number}
+    assert max(r.parts for r in sums.collect()) == 7
+    links.release()
