@@ -6,6 +6,7 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from revlens.operators.graph import Links
 from revlens.operators.numbering import numbered
 from revlens.plans.inputs import Curated, curated_sql
 from revlens.session import work_dir
@@ -61,24 +62,31 @@ def fair_restaurant_stars(reviews: DataFrame, penalty: float = 1.0, tolerance: f
     if mean is None:
         return ratings.groupBy("business_id").agg(F.count(F.lit(1)).alias("n_users"), F.avg("rating").alias("mean_stars"),
                                                   F.avg("rating").alias("fair_stars"))
-    rest = ratings.select("user_id", "business_id", (F.col("rating") - F.lit(mean)).alias("rest")).persist()
-
-    def best(values: DataFrame, other: str, key: str, name: str):
-        """Best value of each ``key``, given the values of the other side."""
-        left = rest.join(values, other)
-        return left.groupBy(key).agg((F.sum(F.col("rest") - F.col("value")) / (F.count(F.lit(1)) + penalty)).alias(name))
-
-    places = rest.select("business_id").distinct().withColumn("value", F.lit(0.0)).checkpoint()
+    rest = ratings.select("user_id", "business_id", (F.col("rating") - F.lit(mean)).alias("rest"))
+    links = Links(rest, "user_id", "business_id")
+
+    def totals(nodes: DataFrame, key: str, name: str) -> DataFrame:
+        """What a node's best value needs besides its neighbours' values: the sum and number of its ratings."""
+        return (rest.groupBy(key).agg(F.sum("rest").alias("total"), (F.count(F.lit(1)) + penalty).alias("weight"))
+                .join(nodes, key).select(name, "total", "weight").checkpoint().hint("shuffle_hash"))
+
+    people, sites = totals(links.left, "user_id", "left"), totals(links.right, "business_id", "right")
+    best = ((F.col("total") - F.col("value")) / F.col("weight")).alias("value")
+    # Restaurants start at 0, so users start at the best values for that.
+    users = people.select("left", (F.col("total") / F.col("weight")).alias("value"))
+    old = sites.select("right", F.lit(0.0).alias("old"))
     for _ in range(max_rounds):
-        moved = places.withColumnRenamed("value", "old")
-        for _ in range(4):
-            people = best(places, "business_id", "user_id", "value")
-            places = best(people, "user_id", "business_id", "value")
-        # The last of the four rounds moves least, so the whole stretch bounds it.
-        places = places.checkpoint()
-        if places.join(moved, "business_id").agg(F.max(F.abs(F.col("value") - F.col("old")))).first()[0] < tolerance:
+        for i in range(4):
+            places = links.right_sums(users).join(sites, "right").select("right", "parts", best)
+            if i == 3:
+                # The last of the four rounds moves least, so the whole stretch bounds it.
+                places = places.checkpoint()
+            users = links.left_sums(places).join(people, "left").select("left", best)
+        if places.join(old, "right").agg(F.max(F.abs(F.col("value") - F.col("old")))).first()[0] < tolerance:
             break
-    rest.unpersist()
+        old = places.select("right", F.col("value").alias("old"))
+    links.release()
+    places = places.join(links.right, "right").select("business_id", "value")
     means = ratings.groupBy("business_id").agg(F.count(F.lit(1)).alias("n_users"), F.avg("rating").alias("mean_stars"))
     return means.join(places, "business_id").select("business_id", "n_users", "mean_stars", (F.lit(mean) + F.col("value")).alias("fair_stars"))
 
