@@ -29,7 +29,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.llm.inputs import discard, stored, table
@@ -40,6 +40,7 @@ TREES = 16
 DEPTHS = (3, 5, 7, 10)  # prefix lengths tried for a region
 REGION = 64  # documents in a region
 MARGIN = 0.1  # an estimate may miss the true similarity by this much: over three standard errors
+BUCKETS = 1 << 20  # hash buckets in which the texts with a shingle are counted
 
 HASHES = TREES * DEPTHS[-1]
 MULTIPLIERS = np.random.default_rng(11).integers(0, 1 << 31, HASHES, np.uint32) * np.uint32(2) + np.uint32(1)
@@ -162,35 +163,69 @@ def likely_pairs(members: DataFrame, similarity: float, tree_only: bool) -> Data
     return rows.select("rows").mapInArrow(run, "a long, b long").distinct()
 
 
+def rarity(texts: DataFrame, words: int) -> np.ndarray:
+    """How common the shingles of each of ``BUCKETS`` hash buckets are, as a number that grows with their texts.
+
+    It is 0 where all texts are of one component. ``texts`` has node, component
+    and text. The table has the same size whatever the number of texts.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        count = np.zeros(BUCKETS, np.int64)
+        low, high = np.full(BUCKETS, np.iinfo(np.int64).max), np.full(BUCKETS, -1)
+        for batch in batches:
+            for part in slices(batch, 2):
+                for component, shingles in zip(part.column(1).to_pylist(), shingle_sets(part.column(2), words)):
+                    at = bucket(shingles)
+                    count[at] += 1
+                    low[at] = np.minimum(low[at], component)
+                    high[at] = np.maximum(high[at], component)
+        at = np.flatnonzero(count)
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (at, count[at], low[at], high[at])],
+                                         names=["bucket", "texts", "low", "high"])
+
+    counted = (texts.select("node", "component", "text").mapInArrow(run, "bucket long, texts long, low long, high long")
+               .groupBy("bucket").agg(F.sum("texts").alias("texts"), F.min("low").alias("low"), F.max("high").alias("high")))
+    found = counted.where("low < high").select(
+        F.col("bucket").cast("int"), F.least(F.lit(255), F.floor(8 * F.log2("texts"))).cast("short").alias("rank")).toArrow()
+    ranks = np.zeros(BUCKETS, np.uint8)
+    ranks[found["bucket"].to_numpy()] = found["rank"].to_numpy()
+    return ranks
+
+
+def bucket(shingles: np.ndarray) -> np.ndarray:
+    return (shingles * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - BUCKETS.bit_length() + 1)).astype(np.int64)
+
+
 def crowd_pairs(texts: DataFrame, words: int, similarity: float) -> DataFrame:
     """All pairs (a, b) in different components that can be similar enough; ``texts`` has node, component and text.
 
-    Shingles are ordered by how many texts have them, rarest first. Two sets that
+    Shingles are put in one order for all texts, rare ones first. Two sets that
     are similar enough share one among the first few of each, and enough can
-    follow it in both. Of the texts with a shingle, those of its commonest
+    follow it in both. Only those few become rows, without the ones that no
+    other component has. Of the texts with a shingle, those of its commonest
     component are compared with the others only, never with each other.
     """
     t = Fraction(round(100 * similarity), 100)
     num, den = t.numerator, t.denominator
+    ranks = texts.sparkSession.sparkContext.broadcast(rarity(texts, words))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, 2):
                 for i, shingles in enumerate(shingle_sets(part.column(2), words)):
-                    row = part.select([0, 1]).take(pa.array(np.full(len(shingles), i)))
+                    n = len(shingles)
+                    rank = ranks.value[bucket(shingles)]
+                    order = np.lexsort((shingles, rank))
+                    left = np.arange(n, 0, -1)  # the shingles from this one on
+                    order, left = (x[(left * den >= n * num) & (rank[order] > 0)] for x in (order, left))
+                    row = part.select([0, 1]).take(pa.array(np.full(len(order), i)))
                     yield pa.RecordBatch.from_arrays(
-                        [*row.columns, pa.array(np.full(len(shingles), len(shingles))), pa.array(shingles.view(np.int64))],
-                        names=["node", "component", "n", "shingle"])
-
-    sets = stored(texts.select("node", "component", "text").mapInArrow(run, "node long, component long, n long, shingle long"),
-                  "crowd-shingles")
-    # A shingle of one text only comes before all others and cannot be shared.
-    common = sets.groupBy("shingle").agg(F.count("*").alias("texts")).where("texts > 1")
-    order = Window.partitionBy("node").orderBy("texts", "shingle")
-    whole = Window.partitionBy("node")
-    # ``left`` counts the shingles from this one on.
-    ranked = (sets.join(common, "shingle").withColumn("left", F.count("*").over(whole) - F.row_number().over(order) + 1)
-              .where(f"left * {den} >= n * {num}"))
+                        [*row.columns, pa.array(np.full(len(order), n)), pa.array(left), pa.array(shingles[order].view(np.int64))],
+                        names=["node", "component", "n", "left", "shingle"])
+
+    ranked = stored(texts.select("node", "component", "text").mapInArrow(
+        run, "node long, component long, n long, left long, shingle long"), "crowd-shingles")
     held = ranked.groupBy("shingle", "component").agg(F.count("*").alias("held"))
     main = held.groupBy("shingle").agg(F.max_by("component", F.struct("held", "component")).alias("main"),
                                        F.count("*").alias("components")).where("components > 1").drop("components")
@@ -263,7 +298,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8, ke
     parted = crowds.groupBy("crowd").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     open_nodes = crowds.join(parted, "crowd", "left_semi").select("node", "component").distinct()
     if not open_nodes.isEmpty():
-        pairs = crowd_pairs(texts.join(open_nodes, "node"), words, similarity)
+        pairs = crowd_pairs(stored(texts.join(open_nodes, "node"), "crowd-texts"), words, similarity)
         links = stored(links.unionByName(confirm(pairs, texts, words, similarity)), "links")
         joined = connected_components(links, "a", "b")
 

@@ -187,6 +187,19 @@ def test_near_duplicates_in_a_crowd(spark, monkeypatch):
     assert [rows[i]["component_id"] for i in range(190)] == [*range(150), *range(40)]
 
 
+def test_crowded_texts_give_few_shingles(spark, monkeypatch):
+    """Invented texts: a large group of near copies and one other text that is alike enough to one of them."""
+    words = [f"w{i}" for i in range(100)]
+    texts = [[*words, f"own{i}"] for i in range(40)]
+    other = [*texts[7][4:], "new"]
+    rows = [(i, 0, " ".join(t)) for i, t in enumerate(texts)] + [(40, 40, " ".join(other)), (41, 41, "quite another text")]
+    tables = {}
+    monkeypatch.setattr(near_dedup, "stored", lambda df, name: tables.setdefault(name, df.localCheckpoint()))
+    pairs = near_dedup.crowd_pairs(spark.createDataFrame(rows, "node long, component long, text string").repartition(3), 1, 0.9)
+    assert (7, 40) in {tuple(r) for r in pairs.collect()}
+    assert tables["crowd-shingles"].count() < 12 * len(rows)  # of about 100 in each text
+
+
 def test_byte_bpe_equals_tiktoken(documents, made_documents):
     import tiktoken
 
